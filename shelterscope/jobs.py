@@ -57,3 +57,141 @@ def arrived_trajectories(spark: SparkSession, folder: str) -> DataFrame:
         _t(spark, folder, "trajectory_files"),
         _t(spark, folder, "shelter_edges"),
     )
+
+
+def _traj_inputs(spark: SparkSession, folder: str):
+    return (
+        _t(spark, folder, "trajectories"),
+        _t(spark, folder, "trajectory_files"),
+        _t(spark, folder, "shelter_edges"),
+    )
+
+
+def run_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every simulation output file with its key and status."""
+    from .operators import runs
+
+    return runs.run_manifest(_t(spark, folder, "trajectories"), _t(spark, folder, "trajectory_files"))
+
+
+def rerun_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Counted against superseded run for scenarios simulated more than once."""
+    from .operators import runs
+
+    return runs.rerun_consistency(*_traj_inputs(spark, folder))
+
+
+def retention_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per scenario, rows and vehicles kept by the arrived filter."""
+    return scenario.retention_report(*_traj_inputs(spark, folder))
+
+
+def approx_travel_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per scenario, approximate travel-time quantiles of arrived vehicles."""
+    return scenario.approx_travel_time_quantiles(*_traj_inputs(spark, folder))
+
+
+def scenario_preview(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """The first scenarios in key order with their core metrics."""
+    return scenario.scenario_preview(scenario_metrics(spark, folder), n)
+
+
+def coverage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How complete the scenario metrics are."""
+    from .operators import runs
+
+    return runs.coverage_report(
+        _t(spark, folder, "trajectories"),
+        _t(spark, folder, "trajectory_files"),
+        _t(spark, folder, "demand_states"),
+        _t(spark, folder, "shelter_policies"),
+    )
+
+
+def sort_scenario_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each scenario's rows with their route-order position."""
+    from .operators import route_order
+
+    return route_order.sort_scenario_runs(_t(spark, folder, "trajectories"), _t(spark, folder, "trajectory_files"))
+
+
+def _features():
+    from .operators import features
+
+    return features
+
+
+def policy_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Policy columns renamed with a policy_ prefix."""
+    return _features().policy_features(_t(spark, folder, "shelter_policies"))
+
+
+def policy_share_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per policy: shelter shares, their entropy and largest share."""
+    return _features().policy_share_stats(_t(spark, folder, "shelter_policies"))
+
+
+def alloc_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Per scenario: planned vehicles per shelter, spread and zone load statistics."""
+    return _features().alloc_features(_t(spark, folder, "zone_allocations"))
+
+
+def allocation_vs_policy(spark: SparkSession, folder: str) -> DataFrame:
+    """Planned shelter shares against policy shares per scenario."""
+    return _features().allocation_vs_policy(
+        _t(spark, folder, "zone_allocations"), _t(spark, folder, "shelter_policies")
+    )
+
+
+def distance_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Per scenario: vehicles assigned and mean distance to the assigned shelter."""
+    return _features().distance_features(
+        _t(spark, folder, "zone_allocations"), _t(spark, folder, "zone_distances")
+    )
+
+
+def unmatched_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """Allocated zones lacking a full row of shelter distances."""
+    return _features().unmatched_zones(
+        _t(spark, folder, "zone_allocations"), _t(spark, folder, "zone_distances")
+    )
+
+
+def sector_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per state: vehicles in each compass sector."""
+    return _features().sector_totals(_t(spark, folder, "demand_states"))
+
+
+def state_zone_alloc(spark: SparkSession, folder: str) -> DataFrame:
+    """Per state: vehicles per zone as compact training-table columns."""
+    return _features().state_zone_alloc(_t(spark, folder, "demand_states"))
+
+
+def policy_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per policy: outcomes across simulated states."""
+    from .plans import reports
+
+    return reports.policy_summary(scenario_metrics(spark, folder))
+
+
+def best_policy_per_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Per state: the simulated policy with the shortest mean route."""
+    from .plans import reports
+
+    return reports.best_policy_per_state(scenario_metrics(spark, folder))
+
+
+def tradeoff_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean assigned distance against route length and arrivals."""
+    from .plans import reports
+
+    return reports.tradeoff_table(
+        scenario_metrics(spark, folder), _t(spark, folder, "zone_allocations"), _t(spark, folder, "zone_distances")
+    )
+
+
+def shelter_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per scenario and shelter: vehicles reached against vehicles planned."""
+    from .plans import reports
+
+    return reports.shelter_arrivals(*_traj_inputs(spark, folder), _t(spark, folder, "zone_allocations"))

@@ -45,15 +45,15 @@ def terminal_link_ids(edges: DataFrame) -> DataFrame:
     return terminal_link_shelters(edges).select("link_id").distinct()
 
 
-def vehicle_summaries(rows: DataFrame) -> DataFrame:
-    """One row per vehicle of keyed trajectory rows, in one hash aggregate.
+def vehicle_summaries(rows: DataFrame, keys=tuple(VEHICLE)) -> DataFrame:
+    """One row per vehicle (``keys``, by default state_id, policy_id, vehID), in one hash aggregate.
 
     depart/arrive are min enterTime / max leaveTime, links counts rows
     (repeats included), max_seq is the greatest seq and last_link the link of
     the last row.
     """
     return (
-        rows.groupBy(*VEHICLE)
+        rows.groupBy(*keys)
         .agg(
             F.min("enterTime").alias("depart"),
             F.max("leaveTime").alias("arrive"),

@@ -108,3 +108,48 @@ def scenario_metrics(
     catalog = run_catalog(trajectories, files)
     outcomes = scenario_outcomes(healthy_vehicles(trajectories, catalog, edges))
     return assemble_metrics(scenario_grid(states, policies), catalog, outcomes)
+
+
+def retention_report(trajectories: DataFrame, files: DataFrame, edges: DataFrame) -> DataFrame:
+    """Per healthy counted run with rows: rows and vehicles in total and kept by the arrived filter.
+
+    One aggregate over the per-vehicle summaries; no row is joined back.
+    """
+    catalog = run_catalog(trajectories, files)
+    v = healthy_vehicles(trajectories, catalog, edges)
+    return v.groupBy(*KEY).agg(
+        F.sum("links").cast("bigint").alias("rows_total"),
+        F.coalesce(F.sum(F.when(F.col("arrived"), F.col("links"))), F.lit(0)).cast("bigint").alias("rows_kept"),
+        F.count(F.lit(1)).alias("vehicles_total"),
+        F.count_if("arrived").alias("vehicles_arrived"),
+    ).withColumn("kept_share", F.col("rows_kept") / F.col("rows_total"))
+
+
+# Quantile levels reported by the dashboard job and the rank accuracy asked of them.
+DASHBOARD_QUANTILES = [0.25, 0.5, 0.75, 0.9, 0.99]
+QUANTILE_ACCURACY = 1000
+
+
+def approx_travel_time_quantiles(trajectories: DataFrame, files: DataFrame, edges: DataFrame) -> DataFrame:
+    """Per run with arrivals: exact count and approximate travel-time quantiles.
+
+    ``percentile_approx`` keeps a bounded sketch per scenario (rank error
+    1/accuracy of n) and merges sketches across tasks, for dashboards that do
+    not need the exact statistics of the metrics table.
+    """
+    catalog = run_catalog(trajectories, files)
+    a = healthy_vehicles(trajectories, catalog, edges).where("arrived")
+    q = F.percentile_approx(F.col("arrive") - F.col("depart"), DASHBOARD_QUANTILES, QUANTILE_ACCURACY)
+    out = a.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_arrived"), q.alias("q"))
+    names = [f"tt_q{round(p * 100)}" for p in DASHBOARD_QUANTILES]
+    return out.select(*KEY, "n_arrived", *[F.col("q")[i].cast("bigint").alias(n) for i, n in enumerate(names)])
+
+
+def scenario_preview(metrics: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` scenarios with a counted file in key order, with core metrics."""
+    return (
+        metrics.where(F.col("src_file").isNotNull())
+        .orderBy(*KEY)
+        .limit(n)
+        .select(*KEY, "n_evac_arrived", "arrival_rate", "tt_mean", "links_mean")
+    )
