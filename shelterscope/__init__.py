@@ -7,3 +7,12 @@ without simulating each one.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions of this package that run in Python workers (Arrow-batched model
+# fitting and scoring) are shipped by value, so executors need only PySpark,
+# NumPy and pandas, not an installed copy of the package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

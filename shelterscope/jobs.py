@@ -195,3 +195,205 @@ def shelter_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     from .plans import reports
 
     return reports.shelter_arrivals(*_traj_inputs(spark, folder), _t(spark, folder, "zone_allocations"))
+
+
+def _eval(name: str, spark: SparkSession, folder: str) -> DataFrame:
+    from .plans import evaluation
+
+    return getattr(evaluation, name)(scenario_metrics(spark, folder))
+
+
+def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per target: RMSE, MAE, R², MAPE and WAPE of the state-mean stand-in prediction."""
+    return _eval("regression_metrics", spark, folder)
+
+
+def spearman_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Per target: rank correlation of outcome and stand-in prediction, with p-value."""
+    return _eval("spearman_rank", spark, folder)
+
+
+def average_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Per target and scenario: average ranks of outcome and stand-in prediction."""
+    return _eval("average_rank", spark, folder)
+
+
+def top_k_recall(spark: SparkSession, folder: str) -> DataFrame:
+    """Per target and share: recall of the true top set by the stand-in prediction."""
+    return _eval("top_k_recall", spark, folder)
+
+
+def normalize_by_actual(spark: SparkSession, folder: str) -> DataFrame:
+    """Per target and scenario: outcome and stand-in prediction scaled by the outcome range."""
+    return _eval("normalize_by_actual", spark, folder)
+
+
+def top_fraction(spark: SparkSession, folder: str, target: str = "links_mean", ratio: float = 0.1) -> DataFrame:
+    """The scenarios with the largest values of a target, as a share of all scenarios."""
+    from .plans import evaluation
+
+    return evaluation.top_fraction(scenario_metrics(spark, folder), target, ratio)
+
+
+def _planning(spark: SparkSession, folder: str):
+    from .plans.training import PlanningInputs
+
+    return PlanningInputs(
+        states=_t(spark, folder, "demand_states"),
+        policies=_t(spark, folder, "shelter_policies"),
+        alloc=_t(spark, folder, "zone_allocations"),
+        dist=_t(spark, folder, "zone_distances"),
+    )
+
+
+def _training(spark: SparkSession, folder: str, prefixes=None):
+    from .plans import training
+
+    return training.training_frame(
+        scenario_metrics(spark, folder), _planning(spark, folder), prefixes or training.SURROGATE_PREFIXES
+    )
+
+
+def build_training_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Scenario outcomes joined with policy, allocation, distance, state and matrix features."""
+    from .plans import training
+
+    return training.build_training_table(scenario_metrics(spark, folder), _planning(spark, folder))
+
+
+def model_input_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Ordered neural-surrogate inputs selected by prefix from the training table."""
+    from .plans import training
+
+    return training.model_input_matrix(build_training_table(spark, folder))
+
+
+def align_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Planning features of every state x policy pair aligned to the surrogate input list."""
+    from .plans import training
+
+    inp = _planning(spark, folder)
+    grid, _ = training.grid_features(inp)
+    inputs = training.select_features(grid, training.MLP_PREFIXES)
+    aligned, _missing = training.align_features(grid, inputs)
+    return aligned
+
+
+def holdout_split(spark: SparkSession, folder: str, test_size: float = 0.1, seed: int = 43) -> DataFrame:
+    """Seeded train/test split of the labelled scenarios."""
+    from .models import split
+    from .plans import training
+
+    return split.holdout_split(training.labelled(scenario_metrics(spark, folder)), test_size, seed)
+
+
+def assign_folds(spark: SparkSession, folder: str, k: int = 5, seed: int = 43) -> DataFrame:
+    """Seeded folds over the training part of the hold-out split."""
+    from .models import split
+
+    flags = holdout_split(spark, folder, 0.1, seed)
+    return split.assign_folds(flags.where(~flags["is_test"]), k, seed)
+
+
+def feature_scaler(spark: SparkSession, folder: str) -> DataFrame:
+    """Standardisation statistics of the allocation features."""
+    from .models.scaler import scaler_stats
+
+    a = _features().alloc_features(_t(spark, folder, "zone_allocations"))
+    return scaler_stats(a, [c for c in a.columns if c not in ("state_id", "policy_id")])
+
+
+def target_transform(spark: SparkSession, folder: str) -> DataFrame:
+    """Route-length targets of labelled scenarios on the ln(1 + y) scale."""
+    from pyspark.sql import functions as F
+
+    from .plans import training
+
+    lab = training.labelled(scenario_metrics(spark, folder))
+    return lab.select(
+        "state_id", "policy_id",
+        F.log1p("links_mean").alias("log_links_mean"),
+        F.log1p("links_p90").alias("log_links_p90"),
+    )
+
+
+def mean_baseline(spark: SparkSession, folder: str) -> DataFrame:
+    """Training-mean predictions of the fourteen outcomes on the test scenarios."""
+    from .models import baselines
+    from .operators.scenario import TARGETS
+
+    frame, _ = _training(spark, folder)
+    return baselines.mean_baseline(frame, TARGETS, 0.2, 42)
+
+
+def linear_surrogate(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares predictions of four outcomes on the test scenarios."""
+    from .models import baselines
+    from .plans import training
+
+    frame, cols = _training(spark, folder)
+    return baselines.linear_surrogate(frame, cols, training.LINEAR_TARGETS, 0.2, 42)
+
+
+def _screen(name: str, spark: SparkSession, folder: str, **kw) -> DataFrame:
+    from .plans import screening
+
+    return getattr(screening, name)(scenario_metrics(spark, folder), _planning(spark, folder), **kw)
+
+
+def forest_surrogate(spark: SparkSession, folder: str) -> DataFrame:
+    """Random-forest predictions of the fourteen outcomes on the test scenarios."""
+    from .models import trees
+    from .operators.scenario import TARGETS
+
+    frame, cols = _training(spark, folder)
+    return trees.forest_surrogate(frame, cols, TARGETS)
+
+
+def boosted_surrogate(spark: SparkSession, folder: str) -> DataFrame:
+    """Gradient-boosted predictions of the fourteen outcomes on the test scenarios."""
+    from .models import trees
+    from .operators.scenario import TARGETS
+
+    frame, cols = _training(spark, folder)
+    return trees.boosted_surrogate(frame, cols, TARGETS)
+
+
+def mlp_surrogate(spark: SparkSession, folder: str) -> DataFrame:
+    """Neural route-length surrogate: test-scenario predictions (the fitted model is stored)."""
+    return _screen("mlp_surrogate", spark, folder)
+
+
+def mlp_training_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-epoch training and validation loss of the neural surrogate."""
+    return _screen("mlp_training_history", spark, folder)
+
+
+def cross_validate_mlp(spark: SparkSession, folder: str) -> DataFrame:
+    """Five-fold validation of the neural surrogate."""
+    return _screen("cross_validate_mlp", spark, folder)
+
+
+def predict_surrogate(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted route lengths for every state x policy pair."""
+    return _screen("predict_grid", spark, folder)
+
+
+def screen_policies(spark: SparkSession, folder: str, k: int = 5, target: str = "links_mean") -> DataFrame:
+    """Per state, the policies predicted to give the shortest routes."""
+    return _screen("screen_policies", spark, folder, k=k, target=target)
+
+
+def parity_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Actual against predicted route length per test scenario."""
+    return _screen("parity_table", spark, folder)
+
+
+def improvement_over_baseline(spark: SparkSession, folder: str) -> DataFrame:
+    """RMSE improvement of linear over mean and of neural over linear."""
+    return _screen("improvement_over_baseline", spark, folder)
+
+
+def compare_models(spark: SparkSession, folder: str) -> DataFrame:
+    """R² and WAPE of mean, linear, forest and boosted surrogates."""
+    return _screen("compare_models", spark, folder)

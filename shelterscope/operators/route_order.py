@@ -1,55 +1,25 @@
-"""Route-order positions for export, without putting a whole scenario in one task.
-
-A window ``row_number() OVER (PARTITION BY scenario ORDER BY ...)`` would send
-every row of a scenario to a single task.  Instead the rows are range
-partitioned on (scenario, vehID, seq, ...) so a large scenario spreads over
-many partitions, each partition is sorted locally, and a row's position is its
-offset inside its partition plus the row counts of the same scenario in all
-earlier partitions.  Those counts form a table of at most
-(partitions + scenarios) rows.
-"""
+"""Route-order positions of each scenario's rows, for export in route order."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from ..sources.runs import KEY, counted_rows, run_catalog
-from ..session import broadcast_if_small
+from .positions import ordered_positions
 
 ROUTE_ORDER = ["vehID", "seq", "enterTime", "linkID", "leaveTime"]
 
 
 def route_positions(rows: DataFrame, num_partitions: int | None = None) -> DataFrame:
-    """Add ``route_pos``, 1-based within each scenario in route order, gap-free."""
-    spark = rows.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [*KEY, *ROUTE_ORDER]
-    placed = (
-        rows.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_row", F.monotonically_increasing_id())
-    )
-    # Both branches below read the same range shuffle.  Which rows land in a
-    # partition is deterministic (the range bounds come from a seeded sample),
-    # and the rows of one scenario occupy one contiguous run of ids inside a
-    # partition, so positions are the same even if tied identical rows are
-    # visited in another order when a task is recomputed.
-    blocks = placed.groupBy("_part", *KEY).agg(
-        F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n")
-    )
-    before = Window.partitionBy(*KEY).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    blocks = broadcast_if_small(blocks.select("_part", *KEY, "_first", "_offset"))
-    return (
-        placed.join(blocks, ["_part", *KEY])
-        .withColumn("route_pos", F.col("_offset") + F.col("_row") - F.col("_first") + 1)
-        .drop("_part", "_row", "_first", "_offset")
-    )
+    """Add ``route_pos``, 1-based within each scenario in route order, gap-free.
+
+    Uses range partitioning, so a scenario holding a large share of all rows
+    is spread over many tasks (see :mod:`shelterscope.operators.positions`).
+    """
+    return ordered_positions(rows, KEY, ROUTE_ORDER, "route_pos", num_partitions)
 
 
 def sort_scenario_runs(trajectories: DataFrame, files: DataFrame) -> DataFrame:
     """Every row of every healthy counted run with its route position in the scenario."""
     rows = counted_rows(trajectories, run_catalog(trajectories, files)).drop("src_file")
-    return route_positions(rows).select(*KEY, "route_pos", *["vehID", "linkID", "seq", "enterTime", "leaveTime"])
+    return route_positions(rows).select(*KEY, "route_pos", "vehID", "linkID", "seq", "enterTime", "leaveTime")

@@ -17,18 +17,20 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The shared checkpoint folder of the session.
 
-    A cluster names a shared folder in that setting and it is used as is.
-    Only when it is unset (a local test session) a fresh folder is created
-    under the system temp directory and recorded in the session.
+    A cluster names a shared folder in ``spark.checkpoint.dir``; Spark then
+    uses it for checkpoints and so does this library.  Only when nothing is
+    set (a local test session) a fresh folder is created under the system
+    temp directory.
     """
-    current = spark.conf.get(CHECKPOINT_CONF, None)
-    if not current:
-        current = tempfile.mkdtemp(prefix="shelterscope-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, current)
-    spark.sparkContext.setCheckpointDir(current)
-    return current
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = sc.getConf().get(CHECKPOINT_CONF, None)
+    sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="shelterscope-ckpt-"))
+    return sc.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -35,10 +35,10 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.driver.memory", "6g")
+        .config("spark.ui.showConsoleProgress", "false")
     )
-    session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="shelterscope-test-ckpt-"))
+    session = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="shelterscope-test-ckpt-")).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
@@ -59,8 +59,9 @@ def _norm(v, places=6):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        r = round(v, places)
-        return 0.0 if r == 0 else r
+        if abs(v) < 10.0 ** -places:
+            return 0.0
+        return float(f"{v:.{places + 3}g}")
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, places) for x in v)
     return v
