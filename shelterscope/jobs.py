@@ -397,3 +397,48 @@ def improvement_over_baseline(spark: SparkSession, folder: str) -> DataFrame:
 def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     """R² and WAPE of mean, linear, forest and boosted surrogates."""
     return _screen("compare_models", spark, folder)
+
+
+def ingest_trajectories(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of counted, healthy runs keyed by scenario."""
+    from .operators import ingest
+
+    return ingest.ingest_trajectories(_t(spark, folder, "trajectories"), _t(spark, folder, "trajectory_files"))
+
+
+def _state_path(spark: SparkSession, folder: str, name: str) -> str:
+    import hashlib
+
+    from .session import checkpoint_dir
+
+    tag = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:12]
+    return f"{checkpoint_dir(spark)}/state/{name}-{tag}"
+
+
+def refresh_scenario_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the stored metrics table from the folder's current files and return it."""
+    from .streaming.refresh import refresh_metrics, stored_metrics
+
+    path = _state_path(spark, folder, "refresh")
+    refresh_metrics(path, *_traj_inputs(spark, folder), _t(spark, folder, "demand_states"),
+                    _t(spark, folder, "shelter_policies"))
+    return stored_metrics(spark, path)
+
+
+def stream_scenario_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the metrics stream over the folder's rows and manifest until caught up; return the table."""
+    from .streaming.scenario_stream import run_metrics_stream, streamed_metrics
+
+    path = _state_path(spark, folder, "stream")
+    base = folder.rstrip("/")
+    run_metrics_stream(
+        spark,
+        f"{base}/trajectories*.parquet",
+        f"{base}/trajectory_files*.parquet",
+        _t(spark, folder, "shelter_edges"),
+        _t(spark, folder, "demand_states"),
+        _t(spark, folder, "shelter_policies"),
+        path,
+        f"{path}/_checkpoint",
+    )
+    return streamed_metrics(spark, path)
