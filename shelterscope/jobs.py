@@ -442,3 +442,10 @@ def stream_scenario_metrics(spark: SparkSession, folder: str) -> DataFrame:
         f"{path}/_checkpoint",
     )
     return streamed_metrics(spark, path)
+
+
+def validate_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Per input table and documented column: presence, rows, NULL cells and invalid ids."""
+    from .operators import validation
+
+    return validation.validate_inputs(spark, folder)

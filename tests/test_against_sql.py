@@ -33,6 +33,15 @@ CASES = {
     "best_policy_per_state": "plans",
     "tradeoff_table": "plans",
     "shelter_arrivals": "plans",
+    "regression_metrics": "plans",
+    "average_rank": "plans",
+    "top_k_recall": "plans",
+    "normalize_by_actual": "plans",
+    "top_fraction": "plans",
+    "ingest_trajectories": "operators",
+    "validate_inputs": "operators",
+    "refresh_scenario_metrics": "streaming",
+    "stream_scenario_metrics": "streaming",
 }
 
 
