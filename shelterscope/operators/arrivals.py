@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.keys import clean_edge_id, edge_as_link
-from ..functions.ordering import key_link, last_row_key
+from ..functions.ordering import compact_key, last_link, wide_key
 from ..session import broadcast_if_small
 from ..sources.runs import KEY, counted_rows, run_catalog
 
@@ -59,10 +59,11 @@ def vehicle_summaries(rows: DataFrame, keys=tuple(VEHICLE)) -> DataFrame:
             F.max("leaveTime").alias("arrive"),
             F.count(F.lit(1)).alias("links"),
             F.max("seq").alias("max_seq"),
-            F.max(last_row_key()).alias("last_key"),
+            F.max(compact_key()).alias("_kc"),
+            F.max(wide_key()).alias("_kw"),
         )
-        .withColumn("last_link", key_link("last_key"))
-        .drop("last_key")
+        .withColumn("last_link", last_link("_kc", "_kw"))
+        .drop("_kc", "_kw")
     )
 
 
@@ -73,7 +74,7 @@ def mark_arrived(vehicles: DataFrame, edges: DataFrame) -> DataFrame:
     row-count check, so the per-vehicle side is never shuffled for this join.
     """
     terminals = broadcast_if_small(
-        terminal_link_ids(edges).withColumn("is_terminal", F.lit(True))
+        terminal_link_ids(edges).withColumn("is_terminal", F.lit(True)), bound=edges
     )
     joined = vehicles.join(terminals, vehicles["last_link"] == terminals["link_id"], "left")
     return joined.withColumn("arrived", F.coalesce(F.col("is_terminal"), F.lit(False))).drop(
@@ -82,19 +83,19 @@ def mark_arrived(vehicles: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def healthy_vehicles(
-    trajectories: DataFrame, catalog: DataFrame, edges: DataFrame
+    trajectories: DataFrame, files: DataFrame, edges: DataFrame, catalog: DataFrame | None = None
 ) -> DataFrame:
     """Vehicle summaries of counted, non-failed runs with the ``arrived`` flag.
 
-    ``catalog`` is :func:`~shelterscope.sources.runs.run_catalog` of the inputs.
+    ``catalog`` is :func:`~shelterscope.sources.runs.run_catalog` of the
+    inputs when the caller already has it.
     """
-    return mark_arrived(vehicle_summaries(counted_rows(trajectories, catalog)), edges)
+    return mark_arrived(vehicle_summaries(counted_rows(trajectories, files, catalog)), edges)
 
 
 def vehicle_last_link(trajectories: DataFrame, files: DataFrame, edges: DataFrame) -> DataFrame:
     """Per vehicle of counted, non-failed runs: last seq, last link and whether it is a shelter edge."""
-    catalog = run_catalog(trajectories, files)
-    return healthy_vehicles(trajectories, catalog, edges).select(
+    return healthy_vehicles(trajectories, files, edges).select(
         *VEHICLE,
         F.col("max_seq").alias("last_seq"),
         "last_link",
@@ -104,9 +105,8 @@ def vehicle_last_link(trajectories: DataFrame, files: DataFrame, edges: DataFram
 
 def vehicle_trips(trajectories: DataFrame, files: DataFrame, edges: DataFrame) -> DataFrame:
     """Per arrived vehicle: depart, arrive, travel time, route length (rows) and greatest seq."""
-    catalog = run_catalog(trajectories, files)
     return (
-        healthy_vehicles(trajectories, catalog, edges)
+        healthy_vehicles(trajectories, files, edges)
         .where("arrived")
         .select(
             *VEHICLE,
@@ -128,8 +128,8 @@ def keep_arrived(trajectories: DataFrame, files: DataFrame, edges: DataFrame) ->
     another.  Applying it to its own output changes nothing.
     """
     catalog = run_catalog(trajectories, files)
-    arrived = healthy_vehicles(trajectories, catalog, edges).where("arrived").select(*VEHICLE)
-    rows = counted_rows(trajectories, catalog)
+    arrived = healthy_vehicles(trajectories, files, edges, catalog).where("arrived").select(*VEHICLE)
+    rows = counted_rows(trajectories, files, catalog)
     return rows.join(arrived, VEHICLE, "left_semi").select(
         *KEY, "vehID", "linkID", "seq", "enterTime", "leaveTime"
     )

@@ -11,7 +11,7 @@ from ..sources.sinks import write_runs, write_table
 
 def ingest_trajectories(trajectories: DataFrame, files: DataFrame) -> DataFrame:
     """Every row (repeats included) of every counted, healthy run, keyed by scenario."""
-    rows = counted_rows(trajectories, run_catalog(trajectories, files))
+    rows = counted_rows(trajectories, files)
     return rows.select(*KEY, *LOG_COLUMNS, "src_file")
 
 

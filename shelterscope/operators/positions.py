@@ -23,12 +23,15 @@ def ordered_positions(
     order_cols: list[Column | str],
     pos_col: str = "pos",
     num_partitions: int | None = None,
+    max_groups: DataFrame | int | None = None,
 ) -> DataFrame:
     """Add ``pos_col``: 1 ... n within each group in ``order_cols`` order, gap-free.
 
     ``order_cols`` should make the order total (add key tie-breakers); rows
     that tie on every order column receive consecutive positions in either
-    order.
+    order.  ``max_groups`` bounds the number of groups (a count, or a table
+    with at least one row per group); with it the per-partition offsets table
+    is broadcast without evaluating it first.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -49,7 +52,15 @@ def ordered_positions(
     )
     before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    blocks = broadcast_if_small(blocks.select("_part", *group_cols, "_first", "_offset"))
+    blocks = blocks.select("_part", *group_cols, "_first", "_offset")
+    if not group_cols:
+        max_groups = 1
+    if isinstance(max_groups, DataFrame):
+        max_groups = max_groups.count()
+    if max_groups is not None:
+        blocks = broadcast_if_small(blocks, bound=n + int(max_groups))
+    else:
+        blocks = broadcast_if_small(blocks)
     join_cols = ["_part", *group_cols]
     return (
         placed.join(blocks, join_cols)

@@ -106,7 +106,7 @@ def scenario_metrics(
 ) -> DataFrame:
     """The per-scenario metrics table keyed by (state_id, policy_id)."""
     catalog = run_catalog(trajectories, files)
-    outcomes = scenario_outcomes(healthy_vehicles(trajectories, catalog, edges))
+    outcomes = scenario_outcomes(healthy_vehicles(trajectories, files, edges, catalog))
     return assemble_metrics(scenario_grid(states, policies), catalog, outcomes)
 
 
@@ -115,8 +115,7 @@ def retention_report(trajectories: DataFrame, files: DataFrame, edges: DataFrame
 
     One aggregate over the per-vehicle summaries; no row is joined back.
     """
-    catalog = run_catalog(trajectories, files)
-    v = healthy_vehicles(trajectories, catalog, edges)
+    v = healthy_vehicles(trajectories, files, edges)
     return v.groupBy(*KEY).agg(
         F.sum("links").cast("bigint").alias("rows_total"),
         F.coalesce(F.sum(F.when(F.col("arrived"), F.col("links"))), F.lit(0)).cast("bigint").alias("rows_kept"),
@@ -137,8 +136,7 @@ def approx_travel_time_quantiles(trajectories: DataFrame, files: DataFrame, edge
     1/accuracy of n) and merges sketches across tasks, for dashboards that do
     not need the exact statistics of the metrics table.
     """
-    catalog = run_catalog(trajectories, files)
-    a = healthy_vehicles(trajectories, catalog, edges).where("arrived")
+    a = healthy_vehicles(trajectories, files, edges).where("arrived")
     q = F.percentile_approx(F.col("arrive") - F.col("depart"), DASHBOARD_QUANTILES, QUANTILE_ACCURACY)
     out = a.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_arrived"), q.alias("q"))
     names = [f"tt_q{round(p * 100)}" for p in DASHBOARD_QUANTILES]

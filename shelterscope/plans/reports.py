@@ -56,8 +56,8 @@ def shelter_arrivals(
     after a size check; an edge listed for two shelters counts for both.
     """
     catalog = run_catalog(trajectories, files)
-    vehicles = healthy_vehicles(trajectories, catalog, edges).where("arrived")
-    pairs = broadcast_if_small(terminal_link_shelters(edges))
+    vehicles = healthy_vehicles(trajectories, files, edges, catalog).where("arrived")
+    pairs = broadcast_if_small(terminal_link_shelters(edges), bound=edges)
     reached = (
         vehicles.join(pairs, vehicles["last_link"] == pairs["link_id"])
         .groupBy(*KEY, "shelter_id")

@@ -49,12 +49,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking its row count.
-
-    The count runs one cheap job over a small table.  Above the bound the
-    frame is returned unchanged and Spark plans a shuffle join instead (and
-    adaptive execution may still pick a broadcast from runtime sizes).
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, bound: DataFrame | int | None = None
+) -> DataFrame:
+    """Mark ``df`` for broadcast only when its size is known to be small.
+
+    ``bound`` is a row count, or a (source) table with at least as many rows
+    as ``df``, e.g. the file manifest for a list of chosen files; counting
+    that small table is cheaper than evaluating ``df``.  Without a bound the
+    frame itself is counted.  Above ``max_rows`` the frame is returned
+    unchanged and Spark plans a shuffle join (adaptive execution may still
+    switch to a broadcast from runtime sizes).
     """
-    n = df.count()
+    if isinstance(bound, int):
+        n = bound
+    else:
+        n = (bound if bound is not None else df).count()
     return F.broadcast(df) if n <= max_rows else df

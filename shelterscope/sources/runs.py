@@ -81,18 +81,22 @@ def run_catalog(trajectories: DataFrame, files: DataFrame) -> DataFrame:
 
 def counted_rows(
     trajectories: DataFrame,
-    catalog: DataFrame,
+    files: DataFrame,
+    catalog: DataFrame | None = None,
     include_failed: bool = False,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Trajectory rows of counted files, keyed by scenario; rows of other files are dropped.
 
-    ``catalog`` is :func:`run_catalog`.  Failed runs are dropped too unless
-    ``include_failed``.  The chosen-file list is broadcast after a row-count
-    check, so the filter runs inside the scan stage and superseded or stray
-    files never reach a shuffle; above the bound the join is a shuffle join.
+    ``catalog`` is :func:`run_catalog` of the inputs (computed when not
+    given).  Failed runs are dropped too unless ``include_failed``.  The
+    chosen-file list is broadcast when the manifest, which has a row for every
+    counted file, is within ``max_broadcast_rows``; the filter then runs inside
+    the scan stage and superseded or stray files never reach a shuffle.
+    Otherwise the join is a shuffle join.
     """
+    catalog = catalog if catalog is not None else run_catalog(trajectories, files)
     if not include_failed:
         catalog = catalog.where(~F.col("failed"))
-    chosen = broadcast_if_small(catalog.select("src_file", *KEY), max_broadcast_rows)
+    chosen = broadcast_if_small(catalog.select("src_file", *KEY), max_broadcast_rows, bound=files)
     return trajectories.select("src_file", *LOG_COLUMNS).join(chosen, "src_file")
