@@ -55,7 +55,10 @@ def read_trajectory_logs(spark: SparkSession, root: str, glob: str = "*.csv") ->
     )
     cells = F.array(*[F.regexp_replace(F.trim(F.col(f"c{i}")), f"^{BOM}", "") for i in range(MAX_CELLS)])
     lines = raw.select("src_file", cells.alias("cells"))
-    is_header = F.array_contains("cells", "vehID") & F.array_contains("cells", "linkID")
+    # array_contains is NULL (not false) when the cells hold NULLs and no match.
+    is_header = F.coalesce(
+        F.array_contains("cells", "vehID") & F.array_contains("cells", "linkID"), F.lit(False)
+    )
     headers = lines.where(is_header).groupBy("src_file").agg(
         *[F.min(F.array_position("cells", c)).alias(f"p_{c}") for c in LOG_COLUMNS]
     )
