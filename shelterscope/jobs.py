@@ -449,3 +449,8 @@ def validate_inputs(spark: SparkSession, folder: str) -> DataFrame:
     from .operators import validation
 
     return validation.validate_inputs(spark, folder)
+
+
+def state_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Per state: sum, mean, sample std, max and min of every numeric demand column."""
+    return _features().state_features(_t(spark, folder, "demand_states"))

@@ -81,3 +81,16 @@ def require_columns(df: DataFrame, names, table: str = "input") -> DataFrame:
     if missing:
         raise MissingColumnsError(f"{table} lacks required columns: {', '.join(missing)}")
     return df
+
+
+def cast_columns(df: DataFrame, types: dict[str, str], keys=()) -> DataFrame:
+    """Strict casts (ANSI: an unparsable value fails the job) and a job error on NULL ``keys``."""
+    from pyspark.sql import functions as F
+
+    out = []
+    for c in df.columns:
+        col = F.col(c).cast(types[c]) if c in types else F.col(c)
+        if c in keys:
+            col = F.when(col.isNull(), F.raise_error(F.lit(f"NULL key in column {c}")).cast(types.get(c, "bigint"))).otherwise(col)
+        out.append(col.alias(c))
+    return df.select(*out)
