@@ -247,11 +247,15 @@ def _planning(spark: SparkSession, folder: str):
 
 
 def _training(spark: SparkSession, folder: str, prefixes=None):
+    """Labelled scenarios with features, checkpointed once: the split, the fits and the
+    scoring each read it, and none of them should recompute the trajectory aggregation."""
     from .plans import training
+    from .session import cut_lineage
 
-    return training.training_frame(
+    frame, cols = training.training_frame(
         scenario_metrics(spark, folder), _planning(spark, folder), prefixes or training.SURROGATE_PREFIXES
     )
+    return cut_lineage(frame), cols
 
 
 def build_training_table(spark: SparkSession, folder: str) -> DataFrame:
