@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.stats import entropy, gini, max_share
+from ..session import broadcast_if_small
 from ..sources.tables import SHELTER_COLUMNS, SHELTERS, ZONE_COLUMNS, ZONES
 
 KEY = ["state_id", "policy_id"]
@@ -233,7 +234,8 @@ def distance_features(alloc: DataFrame, dist: DataFrame, validate: bool = True)
         F.col("shelter_id").cast("bigint").alias("shelter_id"),
         F.col("assigned_vehicles").cast("double").alias("w"),
     )
-    j = rows.join(F.broadcast(distances_long(dist)), ["zone32_id", "shelter_id"], "left")
+    j = rows.join(broadcast_if_small(distances_long(dist), bound=dist.count() * len(SHELTERS)),
+                  ["zone32_id", "shelter_id"], "left")
     wd = F.col("w") * F.col("distance")
     out = j.groupBy(*KEY).agg(
         F.sum("w").alias("sw"),

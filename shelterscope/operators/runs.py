@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.keys import RUN_FILE_PATTERN
 from ..sources.runs import KEY, bad_row_counts, keyed_files, ranked_files, run_catalog
 from .arrivals import mark_arrived, vehicle_summaries
+from ..session import broadcast_if_small
 from .scenario import scenario_grid
 
 MANIFEST_COLUMNS = ["src_file", "state_id", "policy_id", "written_at", "status", "n_rows", "n_bad_rows"]
@@ -58,7 +59,7 @@ def rerun_consistency(trajectories: DataFrame, files: DataFrame, edges: DataFram
     ranked = ranked_files(files)
     rerun_keys = ranked.where(F.col("version") == 2).select(*KEY)
     pair = ranked.where(F.col("version") <= 2).join(rerun_keys, KEY, "left_semi")
-    chosen = F.broadcast(pair.select("src_file", *KEY, "version"))
+    chosen = broadcast_if_small(pair.select("src_file", *KEY, "version"), bound=files)
     rows = trajectories.join(chosen, "src_file")
     vehicles = mark_arrived(vehicle_summaries(rows, keys=(*KEY, "version", "vehID")), edges)
     per_file = vehicles.groupBy(*KEY, "version").agg(F.count_if("arrived").alias("arrived"))
@@ -92,7 +93,7 @@ def coverage_report(
     trajectories: DataFrame, files: DataFrame, states: DataFrame, policies: DataFrame
 ) -> DataFrame:
     """One row: files matched, grid size, and grid scenarios counted, failed and absent."""
-    matched = files.agg(F.count_if(F.col("src_file").rlike(RUN_FILE_PATTERN)).alias("files_matched"))
+    files_matched = files.agg(F.count_if(F.col("src_file").rlike(RUN_FILE_PATTERN))).first()[0]
     grid = scenario_grid(states, policies).select(*KEY)
     runs = run_catalog(trajectories, files).select(*KEY, "failed")
     cov = grid.join(runs, KEY, "left").agg(
@@ -101,7 +102,7 @@ def coverage_report(
         F.count_if(F.col("failed")).alias("scenarios_failed"),
         F.count_if(F.col("failed").isNull()).alias("scenarios_absent"),
     )
-    return matched.crossJoin(cov).select(
-        *[F.col(c).cast("bigint").alias(c) for c in
-          ["files_matched", "grid_size", "scenarios_counted", "scenarios_failed", "scenarios_absent"]]
+    return cov.select(
+        F.lit(files_matched).cast("bigint").alias("files_matched"),
+        *[F.col(c).cast("bigint").alias(c) for c in ["grid_size", "scenarios_counted", "scenarios_failed", "scenarios_absent"]],
     )

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import broadcast_if_small
 from ..sources.runs import KEY, run_catalog
 from .arrivals import healthy_vehicles
 
@@ -38,12 +39,13 @@ METRIC_COLUMNS = ["state_id", "policy_id", "n_evac_vehicles", *TARGETS, "src_fil
 def scenario_grid(states: DataFrame, policies: DataFrame) -> DataFrame:
     """Every demand state with every policy, carrying the state's fleet size N_total.
 
-    The output is by definition |states| x |policies| rows; the policy table is
-    a fixed list of a few dozen shares, so Spark broadcasts it.
+    The output is by definition |states| x |policies| rows, so this is the one
+    intended Cartesian product; the policy side is broadcast after a row-count
+    check (the policy table is a fixed list of a few dozen shares).
     """
     s = states.select("state_id", "N_total")
-    p = policies.select("policy_id").distinct()
-    return s.crossJoin(F.broadcast(p))
+    p = broadcast_if_small(policies.select("policy_id").distinct(), bound=policies)
+    return s.crossJoin(p)
 
 
 def scenario_outcomes(vehicles: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.scenario import METRIC_COLUMNS, scenario_grid, scenario_metrics
+from ..session import broadcast_if_small
 from ..sources.runs import KEY, counted_files, keyed_files
 
 
@@ -99,8 +100,9 @@ def refresh_metrics(
         return RefreshResult(v, 0)
     # Only the manifest rows of changed keys are considered, so the trajectory
     # scan reads only their counted files.
-    kf = keyed_files(files).join(F.broadcast(changed), KEY, "left_semi").select("src_file", "n_bytes", "written_at")
-    fresh = scenario_metrics(trajectories, kf, edges, states, policies).join(F.broadcast(changed), KEY, "left_semi")
+    changed_b = broadcast_if_small(changed, bound=n_changed)
+    kf = keyed_files(files).join(changed_b, KEY, "left_semi").select("src_file", "n_bytes", "written_at")
+    fresh = scenario_metrics(trajectories, kf, edges, states, policies).join(changed_b, KEY, "left_semi")
     if stored is None:
         merged = fresh
     else:
