@@ -458,3 +458,36 @@ def validate_inputs(spark: SparkSession, folder: str) -> DataFrame:
 def state_features(spark: SparkSession, folder: str) -> DataFrame:
     """Per state: sum, mean, sample std, max and min of every numeric demand column."""
     return _features().state_features(_t(spark, folder, "demand_states"))
+
+
+# ---------------------------------------------------------------- exports
+
+
+def export_arrived_trajectories(spark: SparkSession, folder: str, out: str) -> None:
+    """Write the rows of arrived vehicles, one folder per scenario, in route order."""
+    from .operators.route_order import ROUTE_ORDER
+    from .sources.sinks import write_runs
+
+    write_runs(arrived_trajectories(spark, folder), out, order=ROUTE_ORDER)
+
+
+def export_sorted_runs(spark: SparkSession, folder: str, out: str) -> None:
+    """Write each scenario's rows in route order, one folder per scenario, with route positions."""
+    from .sources.sinks import write_runs
+
+    write_runs(sort_scenario_runs(spark, folder), out, order=["route_pos"])
+
+
+def export_ingested(spark: SparkSession, folder: str, out: str, quarantine_out: str) -> None:
+    """Write healthy counted runs partitioned by scenario (replacing only rewritten scenarios)
+    and the failed runs with their reason."""
+    from .operators import ingest
+
+    ingest.ingest_to(_t(spark, folder, "trajectories"), _t(spark, folder, "trajectory_files"), out, quarantine_out)
+
+
+def export_scenario_metrics(spark: SparkSession, folder: str, out: str) -> None:
+    """Write the metrics table, one row per scenario key."""
+    from .sources.sinks import write_table
+
+    write_table(scenario_metrics(spark, folder).orderBy("state_id", "policy_id"), out)

@@ -57,3 +57,10 @@ def test_job_matches_sql(spark, name, folder):
             job(spark, d)
         return
     assert_same_rows(job(spark, d), expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_spearman_rho_matches_sql(spark, folder):
+    d = data_dir(folder)
+    expected = duck(d).execute(sql_text("plans/spearman_rho.sql")).fetchall()
+    assert_same_rows(jobs.spearman_rank(spark, d).select("target", "n_pairs", "rho"), expected)

@@ -114,3 +114,27 @@ def test_require_valid_stops_on_missing_column(spark):
     )
     with pytest.raises(validation.InvalidInputError, match="policy_id: missing"):
         validation.require_valid(report)
+
+
+def test_exports_write_one_folder_per_scenario(spark):
+    from shelterscope import jobs
+
+    folder = data_dir("sf0.001")
+    out = tempfile.mkdtemp(prefix="export-")
+    jobs.export_sorted_runs(spark, folder, f"{out}/sorted")
+    back = spark.read.parquet(f"{out}/sorted")
+    expected = jobs.sort_scenario_runs(spark, folder)
+    assert back.count() == expected.count()
+    scenarios = {(r.state_id, r.policy_id) for r in expected.select("state_id", "policy_id").distinct().collect()}
+    dirs = {d for d in os.listdir(f"{out}/sorted") if d.startswith("state_id=")}
+    assert len(dirs) == len({s for s, _ in scenarios})
+    # Within each written file, rows follow route order.
+    for root, _, names in os.walk(f"{out}/sorted"):
+        for n in names:
+            if n.endswith(".parquet"):
+                pos = [r.route_pos for r in spark.read.parquet(os.path.join(root, n)).collect()]
+                assert pos == sorted(pos)
+    jobs.export_ingested(spark, folder, f"{out}/ingested", f"{out}/quarantine")
+    assert spark.read.parquet(f"{out}/ingested").count() == jobs.ingest_trajectories(spark, folder).count()
+    q = spark.read.parquet(f"{out}/quarantine").collect()
+    assert all(r.reason.endswith("NULL enterTime or leaveTime") for r in q)
