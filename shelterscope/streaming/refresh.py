@@ -29,6 +29,10 @@ from ..session import broadcast_if_small
 from ..sources.runs import KEY, counted_files, keyed_files
 
 
+# Up to this many changed scenarios are turned into literal partition filters.
+MAX_PRUNING_KEYS = 10_000
+
+
 @dataclass
 class RefreshResult:
     version: int
@@ -71,7 +75,12 @@ def refresh_metrics(
     touched_keys: DataFrame | None = None,
 ) -> RefreshResult:
     """Bring the stored table up to date; ``touched_keys`` forces recomputing extra scenarios
-    (e.g. keys whose rows arrived after their manifest entry)."""
+    (e.g. keys whose rows arrived after their manifest entry).
+
+    When ``trajectories`` carries state_id and policy_id columns (rows stored
+    partitioned by the key parsed from their file name), only the changed
+    scenarios' rows are read.
+    """
     spark = files.sparkSession
     v = current_version(spark, state_path)
     now = _counted_runs(files)
@@ -101,6 +110,18 @@ def refresh_metrics(
     # Only the manifest rows of changed keys are considered, so the trajectory
     # scan reads only their counted files.
     changed_b = broadcast_if_small(changed, bound=n_changed)
+    if set(KEY) <= set(trajectories.columns):
+        # Rows stored partitioned by scenario key: read only the changed
+        # scenarios' partitions.  The changed states and policies (a counted,
+        # bounded set) become literal partition filters, pruned when files are
+        # listed; the semi-join then keeps exactly the changed pairs.
+        if n_changed <= MAX_PRUNING_KEYS:
+            ks = changed.collect()
+            trajectories = trajectories.where(
+                F.col("state_id").isin(sorted({r.state_id for r in ks}))
+                & F.col("policy_id").isin(sorted({r.policy_id for r in ks}))
+            )
+        trajectories = trajectories.join(changed_b, KEY, "left_semi").drop(*KEY)
     kf = keyed_files(files).join(changed_b, KEY, "left_semi").select("src_file", "n_bytes", "written_at")
     fresh = scenario_metrics(trajectories, kf, edges, states, policies).join(changed_b, KEY, "left_semi")
     if stored is None:

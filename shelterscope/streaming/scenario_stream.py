@@ -52,17 +52,19 @@ def run_metrics_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         b = batch.persist()
-        b.where("kind = 'rows'").select(*row_cols).write.mode("overwrite").parquet(
-            f"{state_path}/bronze/rows/batch={batch_id}"
-        )
+        s, p = run_key("src_file")
+        # Rows are stored by the scenario key in their file name, so a refresh
+        # reads only the partitions of the scenarios it recomputes.
+        b.where("kind = 'rows'").select(*row_cols, s.alias("state_id"), p.alias("policy_id")).write.mode(
+            "overwrite"
+        ).partitionBy("state_id", "policy_id").parquet(f"{state_path}/bronze/rows/batch={batch_id}")
         b.where("kind = 'file'").select(*file_cols).write.mode("overwrite").parquet(
             f"{state_path}/bronze/files/batch={batch_id}"
         )
-        s, p = run_key("src_file")
         touched = b.where("kind = 'rows'").select(s.alias("state_id"), p.alias("policy_id")).where(
             F.col("state_id").isNotNull()
         ).distinct()
-        all_rows = spark.read.parquet(f"{state_path}/bronze/rows").select(*row_cols)
+        all_rows = spark.read.parquet(f"{state_path}/bronze/rows").select(*row_cols, "state_id", "policy_id")
         all_files = spark.read.parquet(f"{state_path}/bronze/files").select(*file_cols)
         refresh_metrics(f"{state_path}/gold", all_rows, all_files, edges, states, policies, touched)
         b.unpersist()
