@@ -42,6 +42,7 @@ def test_last_link_decides_arrival(spark):
 
 
 def test_last_row_tie_breaks_and_wide_values(spark):
+    # Made-up rows that tie on seq, on seq and time, or fall outside the compact key range.
     f = "simrun_1_1_trajectory.csv"
     big = 2**40 + 5  # a link id beyond the compact range
     rows = [

@@ -11,6 +11,7 @@ ALLOC = "state_id bigint, policy_id bigint, zone32_id bigint, shelter_id bigint,
 
 
 def test_zone_std_and_truncation(spark):
+    # Made-up allocations: zone totals 10 and 30 in one scenario, a single zone in the other.
     rows = [(0, 0, 1, 0, 10.5), (0, 0, 2, 1, 30.0), (0, 1, 1, 0, 5.0), (0, 1, 1, 9, None)]
     out = {r.policy_id: r for r in features.alloc_features(spark.createDataFrame(rows, ALLOC)).collect()}
     assert out[0].alloc_zone_std == pytest.approx(14.142136, abs=1e-6)

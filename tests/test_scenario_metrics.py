@@ -46,8 +46,8 @@ def test_absent_empty_failed_and_percentiles(spark):
     empty = "run/simrun_0_1_trajectory.csv"
     bad = "run/simrun_0_2_trajectory.csv"
     files = _files(spark, [(ok, 10, 1), (empty, 1, 1), (bad, 10, 1)])
-    # Four arrived vehicles with travel times 10, 20, 40, 100 end on link 9;
-    # vehicle 5 only passes link 9.
+    # Made-up runs: four arrived vehicles with travel times 10, 20, 40, 100 end
+    # on link 9; vehicle 5 only passes link 9; the third run has a NULL time.
     rows = [
         (ok, 1, 9, 0, 0, 10),
         (ok, 2, 9, 0, 0, 20),
