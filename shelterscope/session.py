@@ -20,16 +20,25 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     A cluster names a shared folder in ``spark.checkpoint.dir``; Spark then
-    uses it for checkpoints and so does this library.  Only when nothing is
-    set (a local test session) a fresh folder is created under the system
-    temp directory.
+    uses it for checkpoints and so does this library.  Only a local session
+    (``local[...]`` master, as in tests) with nothing set gets a fresh folder
+    under the system temp directory; any other session without the setting
+    is refused.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get(CHECKPOINT_CONF, None)
-    sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="shelterscope-ckpt-"))
+    if not configured:
+        if not sc.master.startswith("local"):
+            # A folder on the driver's own disk is not visible to executors,
+            # and a checkpoint there does not survive a lost machine.
+            raise RuntimeError(
+                f"set {CHECKPOINT_CONF} to a folder shared by the cluster (e.g. on HDFS or object storage)"
+            )
+        configured = tempfile.mkdtemp(prefix="shelterscope-ckpt-")
+    sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
 

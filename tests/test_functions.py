@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,3 +57,43 @@ def test_p_value_matches_closed_forms():
     assert correlation_p_value(1.0, 10) == 0.0
     assert correlation_p_value(None, 10) is None and correlation_p_value(0.5, 2) is None
     assert incomplete_beta(2.0, 3.0, 0.4) == pytest.approx(0.5248, abs=1e-12)
+
+
+class _Conf:
+    def __init__(self, values):
+        self.values = values
+
+    def get(self, key, default=None):
+        return self.values.get(key, default)
+
+
+class _Context:
+    """Stands in for a SparkContext; records the folder it is given."""
+
+    def __init__(self, master, conf):
+        self.master, self.conf, self.folder = master, _Conf(conf), None
+
+    def getCheckpointDir(self):
+        return self.folder
+
+    def getConf(self):
+        return self.conf
+
+    def setCheckpointDir(self, folder):
+        self.folder = folder
+
+
+class _Session:
+    def __init__(self, master, conf):
+        self.sparkContext = _Context(master, conf)
+
+
+def test_checkpoint_folder_comes_from_the_session():
+    from shelterscope.session import checkpoint_dir
+
+    shared = _Session("yarn", {"spark.checkpoint.dir": "hdfs:///shared/ckpt"})
+    assert checkpoint_dir(shared) == "hdfs:///shared/ckpt"
+    # Without a shared folder, only a local session may use a temporary one.
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_dir(_Session("spark://cluster:7077", {}))
+    assert checkpoint_dir(_Session("local[2]", {})).startswith(tempfile.gettempdir())
