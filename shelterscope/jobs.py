@@ -197,10 +197,22 @@ def shelter_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return reports.shelter_arrivals(*_traj_inputs(spark, folder), _t(spark, folder, "zone_allocations"))
 
 
+def _checkpointed_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """The metrics table, checkpointed for jobs that read it more than once.
+
+    Ranking, splitting and pairing read the metrics several times (self-joins,
+    range-partitioned positions); from a checkpoint each read is a scan of one
+    row per scenario instead of another copy of the trajectory aggregation.
+    """
+    from .session import cut_lineage
+
+    return cut_lineage(scenario_metrics(spark, folder))
+
+
 def _eval(name: str, spark: SparkSession, folder: str) -> DataFrame:
     from .plans import evaluation
 
-    return getattr(evaluation, name)(scenario_metrics(spark, folder))
+    return getattr(evaluation, name)(_checkpointed_metrics(spark, folder))
 
 
 def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -232,7 +244,7 @@ def top_fraction(spark: SparkSession, folder: str, target: str = "links_mean", r
     """The scenarios with the largest values of a target, as a share of all scenarios."""
     from .plans import evaluation
 
-    return evaluation.top_fraction(scenario_metrics(spark, folder), target, ratio)
+    return evaluation.top_fraction(_checkpointed_metrics(spark, folder), target, ratio)
 
 
 def _planning(spark: SparkSession, folder: str):
@@ -288,7 +300,7 @@ def holdout_split(spark: SparkSession, folder: str, test_size: float = 0.1, seed
     from .models import split
     from .plans import training
 
-    return split.holdout_split(training.labelled(scenario_metrics(spark, folder)), test_size, seed)
+    return split.holdout_split(training.labelled(_checkpointed_metrics(spark, folder)), test_size, seed)
 
 
 def assign_folds(spark: SparkSession, folder: str, k: int = 5, seed: int = 43) -> DataFrame:
