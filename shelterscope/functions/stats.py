@@ -6,6 +6,8 @@ so they run inside whole-stage code generation with no Python worker.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,6 +52,25 @@ def gini(values: Column) -> Column:
     return F.when((n > 0) & (total > 0), g).otherwise(F.lit(0.0))
 
 
+def zero_if_missing_sql(name: str) -> str:
+    """SQL text of :func:`zero_if_missing` for column ``name``.
+
+    Wide expressions (a linear model over a hundred features) are sent to
+    Spark as one SQL string: built from Column objects they would cost
+    several JVM round trips per term.
+    """
+    quoted = "`" + name.replace("`", "``") + "`"
+    return f"coalesce(nanvl(cast({quoted} as double), 0D), 0D)"
+
+
+def double_literal_sql(value: float) -> str:
+    """A DOUBLE literal in Spark SQL text (a bare 0.5 would be DECIMAL)."""
+    v = float(value)
+    if math.isnan(v) or math.isinf(v):
+        return f"CAST('{v}' AS DOUBLE)"
+    return f"({v!r}D)"
+
+
 def zero_if_missing(c: Column | str) -> Column:
     """NULL and NaN as 0.0 (features for learners)."""
     col = F.col(c) if isinstance(c, str) else c

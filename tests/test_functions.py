@@ -97,3 +97,15 @@ def test_checkpoint_folder_comes_from_the_session():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_dir(_Session("spark://cluster:7077", {}))
     assert checkpoint_dir(_Session("local[2]", {})).startswith(tempfile.gettempdir())
+
+
+def test_double_literals_in_sql_text(spark):
+    from shelterscope.functions.stats import double_literal_sql, zero_if_missing_sql
+
+    values = [0.5, -0.5, 1e-05, -3.25e17, 7.0, float("nan"), float("inf")]
+    row = spark.range(1).select(*[F.expr(double_literal_sql(v)).alias(f"v{i}") for i, v in enumerate(values)]).first()
+    assert [type(x) for x in row] == [float] * len(values)
+    assert list(row)[:5] == values[:5] and math.isnan(row[5]) and row[6] == float("inf")
+    df = spark.createDataFrame([(None,), (float("nan"),), (2.5,)], "`odd name` double")
+    got = [r[0] for r in df.select(F.expr(zero_if_missing_sql("odd name"))).collect()]
+    assert got == [0.0, 0.0, 2.5]
