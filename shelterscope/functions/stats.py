@@ -52,6 +52,20 @@ def gini(values: Column) -> Column:
     return F.when((n > 0) & (total > 0), g).otherwise(F.lit(0.0))
 
 
+def quoted(name: str) -> str:
+    """A column name as a back-quoted SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def zero_filled(df, keep, cols):
+    """``keep`` columns as they are, then ``cols`` with NULL and NaN as 0.0, in one projection.
+
+    Sent as SQL text in a single call, so a selection of a few hundred
+    features costs one JVM round trip rather than several per column.
+    """
+    return df.selectExpr(*[quoted(c) for c in keep], *[f"{zero_if_missing_sql(c)} AS {quoted(c)}" for c in cols])
+
+
 def zero_if_missing_sql(name: str) -> str:
     """SQL text of :func:`zero_if_missing` for column ``name``.
 
@@ -59,8 +73,7 @@ def zero_if_missing_sql(name: str) -> str:
     Spark as one SQL string: built from Column objects they would cost
     several JVM round trips per term.
     """
-    quoted = "`" + name.replace("`", "``") + "`"
-    return f"coalesce(nanvl(cast({quoted} as double), 0D), 0D)"
+    return f"coalesce(nanvl(cast({quoted(name)} as double), 0D), 0D)"
 
 
 def double_literal_sql(value: float) -> str:

@@ -163,9 +163,9 @@ def allocation_matrix(alloc: DataFrame, zones, shelters=SHELTERS) -> DataFrame:
         .pivot("pair", labels)
         .agg(F.sum("w"))
     )
-    return wide.select(
-        *[F.col(k).cast("bigint").alias(k) for k in KEY],
-        *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in labels],
+    return wide.selectExpr(
+        *[f"CAST({k} AS BIGINT) AS {k}" for k in KEY],
+        *[f"coalesce({c}, 0D) AS {c}" for c in labels],
     )
 
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.stats import zero_if_missing
+from ..functions.stats import quoted, zero_filled, zero_if_missing_sql
 from ..operators import features as feat
 from ..operators.scenario import TARGETS
 from ..sources.tables import SHELTERS, ZONES
@@ -61,9 +61,10 @@ def policy_columns(policies: DataFrame) -> DataFrame:
 def build_training_table(metrics: DataFrame, inp: PlanningInputs, zones=None) -> DataFrame:
     """One row per scenario of the metrics grid: outcomes, then policy and scenario features."""
     f = scenario_features(inp, zones)
-    return metrics.join(policy_columns(inp.policies), "policy_id", "left").join(f, KEY, "left").select(
+    p = policy_columns(inp.policies)
+    return metrics.join(p, "policy_id", "left").join(f, KEY, "left").select(
         *KEY, *[c for c in metrics.columns if c not in KEY],
-        *[c for c in policy_columns(inp.policies).columns if c != "policy_id"],
+        *[c for c in p.columns if c != "policy_id"],
         *[c for c in f.columns if c not in KEY],
     )
 
@@ -82,7 +83,7 @@ def select_features(df: DataFrame, prefixes, exclude=()) -> list[str]:
 def model_input_matrix(table: DataFrame, prefixes=MLP_PREFIXES, exclude=()) -> DataFrame:
     """The ordered model inputs chosen by prefix, NULL and NaN as 0, keyed by scenario."""
     cols = select_features(table, prefixes, exclude)
-    return table.select(*KEY, *[zero_if_missing(c).alias(c) for c in cols])
+    return zero_filled(table, KEY, cols)
 
 
 def align_features(df: DataFrame, inputs) -> tuple[DataFrame, list[str]]:
@@ -92,9 +93,9 @@ def align_features(df: DataFrame, inputs) -> tuple[DataFrame, list[str]]:
     """
     present = set(df.columns)
     missing = [c for c in inputs if c not in present]
-    cols = [zero_if_missing(c).alias(c) if c in present else F.lit(0.0).alias(c) for c in inputs]
-    keys = [k for k in KEY if k in present]
-    return df.select(*keys, *cols), missing
+    cols = [f"{zero_if_missing_sql(c)} AS {quoted(c)}" if c in present else f"0D AS {quoted(c)}" for c in inputs]
+    keys = [quoted(k) for k in KEY if k in present]
+    return df.selectExpr(*keys, *cols), missing
 
 
 def labelled(metrics: DataFrame) -> DataFrame:
@@ -111,7 +112,7 @@ def training_frame(metrics: DataFrame, inp: PlanningInputs, prefixes=SURROGATE_P
     lab = labelled(metrics).select(*KEY, *TARGETS)
     joined = lab.join(f, KEY, "left")
     cols = select_features(joined, prefixes)
-    return joined.select(*KEY, *TARGETS, *[zero_if_missing(c).alias(c) for c in cols]), cols
+    return zero_filled(joined, [*KEY, *TARGETS], cols), cols
 
 
 def grid_features(inp: PlanningInputs, prefixes=SURROGATE_PREFIXES, zones=None):
@@ -122,4 +123,4 @@ def grid_features(inp: PlanningInputs, prefixes=SURROGATE_PREFIXES, zones=None):
     f = scenario_features(inp, zones)
     g = grid.join(f, KEY, "left").join(policy_columns(inp.policies), "policy_id", "left")
     cols = select_features(g, prefixes)
-    return g.select(*KEY, *[zero_if_missing(c).alias(c) for c in cols]), cols
+    return zero_filled(g, KEY, cols), cols
