@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import broadcast_if_small
 from ..sources.runs import KEY, run_catalog
 from .arrivals import healthy_vehicles
 
@@ -36,16 +35,30 @@ STAT_COLUMNS = TARGETS[2:]
 METRIC_COLUMNS = ["state_id", "policy_id", "n_evac_vehicles", *TARGETS, "src_file", "error"]
 
 
-def scenario_grid(states: DataFrame, policies: DataFrame) -> DataFrame:
+# Policy lists up to this many ids are handed to every task as one array.
+GRID_ARRAY_MAX = 100_000
+
+
+def scenario_grid(states: DataFrame, policies: DataFrame, max_array: int = GRID_ARRAY_MAX) -> DataFrame:
     """Every demand state with every policy, carrying the state's fleet size N_total.
 
-    The output is by definition |states| x |policies| rows, so this is the one
-    intended Cartesian product; the policy side is broadcast after a row-count
-    check (the policy table is a fixed list of a few dozen shares).
+    The policy table is a short fixed list, so its sorted ids become one
+    array (a scalar subquery, evaluated once) that each state row explodes:
+    no join and no shuffle of the states.  A policy table with more than
+    ``max_array`` rows is instead split into hash buckets of about that size;
+    each state row is repeated once per bucket and equi-joined to the
+    bucket's policies, which gives the same pairs with no single array.
     """
     s = states.select("state_id", "N_total")
-    p = broadcast_if_small(policies.select("policy_id").distinct(), bound=policies)
-    return s.crossJoin(p)
+    ids = policies.select("policy_id").distinct()
+    n = policies.count()
+    if n <= max_array:
+        arr = ids.agg(F.array_sort(F.collect_list("policy_id")).alias("ids"))
+        return s.select("state_id", "N_total", F.explode(arr.scalar()).alias("policy_id"))
+    buckets = -(-n // max_array)
+    pb = ids.withColumn("_b", F.pmod(F.xxhash64("policy_id"), F.lit(buckets)))
+    sb = s.withColumn("_b", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)).cast("array<bigint>")))
+    return sb.join(pb, "_b").select("state_id", "N_total", "policy_id")
 
 
 def scenario_outcomes(vehicles: DataFrame) -> DataFrame:

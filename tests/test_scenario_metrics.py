@@ -72,3 +72,15 @@ def test_absent_empty_failed_and_percentiles(spark):
     assert f.n_evac_vehicles == 10 and f.n_evac_arrived is None and f.error and f.src_file == bad
     a = out[3]
     assert all(a[c] is None for c in scenario.METRIC_COLUMNS[2:])
+
+
+def test_grid_is_every_state_with_every_policy(spark):
+    states = spark.createDataFrame([(1, 10), (2, 20), (3, 30)], "state_id bigint, N_total bigint")
+    # Policy 7 is listed twice; the grid still has one row per pair.
+    policies = spark.createDataFrame([(5,), (7,), (7,), (9,), (11,)], "policy_id bigint")
+    expected = sorted((s, n, p) for s, n in [(1, 10), (2, 20), (3, 30)] for p in [5, 7, 9, 11])
+    as_array = scenario.scenario_grid(states, policies)
+    in_buckets = scenario.scenario_grid(states, policies, max_array=2)
+    for grid in (as_array, in_buckets):
+        assert sorted(tuple(r) for r in grid.collect()) == expected
+    assert scenario.scenario_grid(states, policies.limit(0)).count() == 0
