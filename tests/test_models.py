@@ -114,3 +114,18 @@ def test_positions_span_partitions(spark):
     out = ordered_positions(df, ["g"], ["a", "b"], "pos", num_partitions=6).where("g = 0")
     got = [r.pos for r in out.orderBy("a", "b").collect()]
     assert got == list(range(1, 2001))
+
+
+def test_hot_group_is_spread_over_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from shelterscope.operators.positions import ordered_positions
+
+    # One group holds almost every row, as one scenario can in real logs.
+    rows = [(0, i, i % 13) for i in range(3000)] + [(g, 0, 0) for g in range(1, 6)]
+    df = spark.createDataFrame(rows, "g bigint, a bigint, b bigint").repartition(5)
+    out = ordered_positions(df, ["g"], ["a", "b"], "pos", num_partitions=8)
+    hot = out.where("g = 0").withColumn("task", F.spark_partition_id())
+    assert hot.select("task").distinct().count() >= 4
+    assert sorted(r.pos for r in hot.collect()) == list(range(1, 3001))
+    assert {r.pos for r in out.where("g > 0").collect()} == {1}
