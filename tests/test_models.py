@@ -129,3 +129,24 @@ def test_hot_group_is_spread_over_tasks(spark):
     assert hot.select("task").distinct().count() >= 4
     assert sorted(r.pos for r in hot.collect()) == list(range(1, 3001))
     assert {r.pos for r in out.where("g > 0").collect()} == {1}
+
+
+def test_positions_match_a_plain_sort(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from shelterscope.operators.positions import ordered_positions
+
+    row = st.tuples(st.integers(0, 3), st.one_of(st.none(), st.integers(-3, 3)), st.integers(0, 1000))
+
+    @settings(max_examples=8, deadline=None)
+    @given(st.lists(row, min_size=1, max_size=60, unique_by=lambda r: r[2]))
+    def check(rows):
+        df = spark.createDataFrame(rows, "g bigint, a bigint, b bigint")
+        got = {r.b: r.pos for r in ordered_positions(df, ["g"], ["a", "b"], "pos", num_partitions=4).collect()}
+        # Ascending order puts NULL first; b is unique, so the order is total.
+        for g in {r[0] for r in rows}:
+            ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (r[1] is not None, r[1] or 0, r[2]))
+            assert [got[r[2]] for r in ordered] == list(range(1, len(ordered) + 1))
+
+    check()
