@@ -259,23 +259,24 @@ def distance_features(alloc: DataFrame, dist: DataFrame, validate: bool = True)
 
 
 def sector_totals(states: DataFrame) -> DataFrame:
-    """Per state: vehicles in each of the eight compass sectors (NULL zones count as 0)."""
-    def zone(z):
-        return F.coalesce(F.col(f"zone{z}"), F.lit(0))
+    """Per state: vehicles in each of the eight compass sectors (NULL zones count as 0).
 
-    return states.select(
-        F.col("state_id").cast("bigint").alias("state_id"),
-        *[
-            reduce(lambda a, b: a + b, [zone(i + 8 * k) for k in range(4)]).cast("bigint").alias(f"sector_{name}_total")
-            for i, name in enumerate(SECTOR_NAMES)
-        ],
+    Sector i sums zones i, i + 8, i + 16 and i + 24; the projection is sent as
+    SQL text in one call.
+    """
+    def total(i: int) -> str:
+        return " + ".join(f"coalesce(zone{i + 8 * k}, 0)" for k in range(4))
+
+    return states.selectExpr(
+        "CAST(state_id AS BIGINT) AS state_id",
+        *[f"CAST({total(i)} AS BIGINT) AS sector_{name}_total" for i, name in enumerate(SECTOR_NAMES)],
     )
 
 
 def state_zone_alloc(states: DataFrame) -> DataFrame:
     """Per state: the vehicles in each zone as ``state_zone{z}_alloc`` (NULL if every value is NULL)."""
     return states.groupBy(F.col("state_id").cast("bigint").alias("state_id")).agg(
-        *[F.sum(F.col(c)).cast("bigint").alias(f"state_zone{z}_alloc") for z, c in zip(ZONES, ZONE_COLUMNS)]
+        *[F.expr(f"CAST(sum({c}) AS BIGINT) AS state_zone{z}_alloc") for z, c in zip(ZONES, ZONE_COLUMNS)]
     )
 
 
