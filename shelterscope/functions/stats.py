@@ -76,6 +76,11 @@ def zero_if_missing_sql(name: str) -> str:
     return f"coalesce(nanvl(cast({quoted(name)} as double), 0D), 0D)"
 
 
+def string_literal_sql(text: str) -> str:
+    """A STRING literal in Spark SQL text (backslashes and quotes escaped)."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def double_literal_sql(value: float) -> str:
     """A DOUBLE literal in Spark SQL text (a bare 0.5 would be DECIMAL)."""
     v = float(value)

@@ -109,3 +109,11 @@ def test_double_literals_in_sql_text(spark):
     df = spark.createDataFrame([(None,), (float("nan"),), (2.5,)], "`odd name` double")
     got = [r[0] for r in df.select(F.expr(zero_if_missing_sql("odd name"))).collect()]
     assert got == [0.0, 0.0, 2.5]
+
+
+def test_string_literals_in_sql_text(spark):
+    from shelterscope.functions.stats import string_literal_sql
+
+    names = ["plain", "it's", "back\\slash", "quote\"d", "ünïcode"]
+    row = spark.range(1).select(*[F.expr(string_literal_sql(n)).alias(f"s{i}") for i, n in enumerate(names)]).first()
+    assert list(row) == names
