@@ -1,7 +1,9 @@
-"""Array statistics used for shelter-share features, as native Spark expressions.
+"""Array statistics for shelter-share features, and missing-value handling for model inputs.
 
-Each function takes an ``array<double>`` column and returns a double column,
-so they run inside whole-stage code generation with no Python worker.
+The statistics take an ``array<double>`` column and return a double column,
+so they run inside whole-stage code generation with no Python worker.  The
+``*_sql`` helpers write the same kind of expressions as SQL text, for
+projections over hundreds of feature columns.
 """
 
 from __future__ import annotations
