@@ -117,3 +117,15 @@ def test_string_literals_in_sql_text(spark):
     names = ["plain", "it's", "back\\slash", "quote\"d", "ünïcode"]
     row = spark.range(1).select(*[F.expr(string_literal_sql(n)).alias(f"s{i}") for i, n in enumerate(names)]).first()
     assert list(row) == names
+
+
+def test_zero_filled_keeps_keys_and_zeroes_missing_features(spark):
+    from shelterscope.functions.stats import zero_filled
+
+    df = spark.createDataFrame(
+        [(1, None, float("nan"), 3), (2, 1.5, 2.0, None)], "`key` bigint, `a b` double, `c``d` double, e bigint"
+    )
+    out = zero_filled(df, ["key"], ["a b", "c`d", "e"])
+    assert out.columns == ["key", "a b", "c`d", "e"]
+    assert dict(out.dtypes)["e"] == "double"
+    assert sorted(tuple(r) for r in out.collect()) == [(1, 0.0, 0.0, 3.0), (2, 1.5, 2.0, 0.0)]
