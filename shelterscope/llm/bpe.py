@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 # Characters of text whose words share one list; a longer text has a block of its own.
 BLOCK_CHARS = 6_000_000
 # Below this code point, white space, case and letters are settled by the short rules in ``Splitter``.
-_SIMPLE = "ɐ"
+_SIMPLE = "\u0180"
 
 
 def read_tokenizer(path: str | None = None) -> str:

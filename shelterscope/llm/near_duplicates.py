@@ -7,7 +7,8 @@ it when most of their runs are equal and stand in the same order.  Texts with a
 common signature are candidates, and an alignment of the two texts decides.
 
 A bucket of candidates is never paired up.  Its members are compared with one
-leader; further rounds give buckets that still hold separate groups another
+leader, the one that shares most buckets: among edited copies of a text that is
+the text itself.  Further rounds let another group of the bucket put up its
 leader, until a round finds no new link.
 """
 
@@ -160,8 +161,12 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     placed = sketches.join(first, "content")
     copies = placed.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct()
     buckets = placed.where("doc_id = first").select("doc_id", F.posexplode("signatures").alias("n", "signature"))
-    shared = buckets.groupBy("n", "signature").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    buckets = cut_lineage(buckets.join(shared.where("low < high").select("n", "signature"), ["n", "signature"]))
+    shared = buckets.groupBy("n", "signature").agg(
+        F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count(F.lit(1)).alias("members")
+    )
+    buckets = cut_lineage(buckets.join(shared.where("low < high").select("n", "signature", "members"), ["n", "signature"]))
+    company = buckets.groupBy("doc_id").agg(F.sum("members").alias("company"))
+    buckets = cut_lineage(buckets.drop("members").join(company, "doc_id"))
     words = cut_lineage(
         known.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi").mapInPandas(
             _read_words, "doc_id long, words binary"
@@ -173,7 +178,8 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
         members = buckets.withColumn("group_id", F.col("doc_id"))
         if groups is not None:
             members = buckets.join(groups, "doc_id", "left").withColumn("group_id", F.coalesce("group_id", "doc_id"))
-        order = F.col("doc_id") if turn == 0 else F.xxhash64("doc_id", F.lit(turn))
+        group = F.lit(0) if turn == 0 else F.xxhash64("group_id", F.lit(turn))
+        order = F.struct(group.alias("group"), (-F.col("company")).alias("alone"))
         leaders = members.groupBy("n", "signature").agg(
             F.min(F.struct(order.alias("order"), F.col("doc_id").alias("leader"), F.col("group_id").alias("leader_group"))).alias("x"),
             F.min("group_id").alias("low"),
@@ -191,12 +197,14 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
         found = cut_lineage(
             compared.mapInPandas(_verify(least), "doc_id long, leader long").toDF("a", "b")
         )
+        turn += 1
         if found.isEmpty():
-            break
+            if turn > 1:
+                break
+            continue
         links = found if links is None else links.union(found)
         groups = connected(links)
         links = groups.select(F.col("doc_id").alias("a"), F.col("group_id").alias("b"))
-        turn += 1
 
     groups = connected(copies if links is None else copies.union(links)).withColumnRenamed("doc_id", "_id")
     ids = docs.select("doc_id").where("doc_id IS NOT NULL").distinct()
