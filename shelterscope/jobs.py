@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import arrivals, scenario
-from .sources.tables import read_table
+from .operators import arrivals, congestion, scenario
+from .sources.tables import ZONE_COLUMNS, read_table
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -469,7 +469,7 @@ def validate_inputs(spark: SparkSession, folder: str) -> DataFrame:
 
 def state_features(spark: SparkSession, folder: str) -> DataFrame:
     """Per state: sum, mean, sample std, max and min of every numeric demand column."""
-    return _features().state_features(_t(spark, folder, "demand_states"))
+    return _features().state_features(_t(spark, folder, "demand_states"), ["variant", "N_total", *ZONE_COLUMNS])
 
 
 # ---------------------------------------------------------------- exports
@@ -503,3 +503,19 @@ def export_scenario_metrics(spark: SparkSession, folder: str, out: str) -> None:
     from .sources.sinks import write_table
 
     write_table(scenario_metrics(spark, folder).orderBy("state_id", "policy_id"), out)
+
+
+def clearance_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Per scenario: when a quarter, half, three quarters and 90% of the fleet had reached a shelter."""
+    names = ("trajectories", "trajectory_files", "shelter_edges", "demand_states")
+    return congestion.clearance_times(*[_t(spark, folder, n) for n in names])
+
+
+def shelter_overflow(spark: SparkSession, folder: str) -> DataFrame:
+    """Per scenario and shelter: vehicles beyond its capacity, and when it was full."""
+    return congestion.shelter_overflow(*[_t(spark, folder, n) for n in ("trajectories", "trajectory_files", "shelter_edges")])
+
+
+def policy_bottlenecks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per policy: the ten links where vehicles lose the most time."""
+    return congestion.policy_bottlenecks(_t(spark, folder, "trajectories"), _t(spark, folder, "trajectory_files"))

@@ -47,13 +47,12 @@ def policy_shares_long(policies: DataFrame) -> DataFrame:
     )
 
 
-def policy_share_stats_long(shares: DataFrame, value: str | None = None) -> DataFrame:
+def policy_share_stats_long(shares: DataFrame, value: str = "ratio") -> DataFrame:
     """Per policy from a long (policy_id, shelter_id, value) table: mean share per shelter,
     entropy and largest share over the six shelters (missing shelters count as 0).
 
-    ``value`` defaults to :func:`policy_value_column`.
+    ``value`` names the column that holds the shares.
     """
-    value = value or policy_value_column(shares)
     wide = shares.groupBy("policy_id").pivot("shelter_id", list(SHELTERS)).agg(F.avg(value))
     cols = [F.col(str(s)) for s in SHELTERS]
     x = F.array(*[F.coalesce(c, F.lit(0.0)) for c in cols])
@@ -280,51 +279,19 @@ def state_zone_alloc(states: DataFrame) -> DataFrame:
     )
 
 
-# Columns never summarised as state statistics.
-STATE_ID_COLUMNS = ("state_id", "zone32_id", "zone_id", "zone")
 STATE_STATS = ("sum", "mean", "std", "max", "min")
 
 
-def state_features(states: DataFrame) -> DataFrame:
-    """Per state: sum, mean, sample std, max and min of every numeric non-id column.
+def state_features(states: DataFrame, columns: list[str]) -> DataFrame:
+    """Per state: sum, mean, sample std, max and min of each of ``columns``.
 
     Works for the wide table (one row per state) and for long tables (one row
-    per state and zone).  Columns are named ``state_{col}_{stat}``; a missing
-    std (one row) and an all-NULL sum are 0.  Without numeric columns the
-    result is the row count per state.
+    per state and zone).  Results are named ``state_{column}_{stat}``; the std of
+    a single row and the sum of NULLs are 0.
     """
-    numeric = [
-        c for c, t in states.dtypes
-        if c not in STATE_ID_COLUMNS and (t in ("bigint", "int", "double", "float", "smallint") or t.startswith("decimal"))
-    ]
-    key = F.col("state_id").cast("bigint").alias("state_id")
-    if not numeric:
-        return states.groupBy(key).agg(F.count(F.lit(1)).alias("state_row_count"))
     aggs = []
-    for c in numeric:
+    for c in columns:
         x = F.col(c).cast("double")
-        aggs += [
-            F.coalesce(F.sum(x), F.lit(0.0)).alias(f"state_{c}_sum"),
-            F.avg(x).alias(f"state_{c}_mean"),
-            F.coalesce(F.stddev_samp(x), F.lit(0.0)).alias(f"state_{c}_std"),
-            F.max(x).alias(f"state_{c}_max"),
-            F.min(x).alias(f"state_{c}_min"),
-        ]
-    return states.groupBy(key).agg(*aggs)
-
-
-# Preferred names of the share column in a long policy table, in order.
-POLICY_VALUE_NAMES = ("ratio", "shelter_ratio", "weight", "value")
-
-
-def policy_value_column(long_policies: DataFrame) -> str:
-    """The share column of a long (policy_id, shelter_id, ...) table: the first numeric
-    column among the preferred names, else the first other numeric column."""
-    numeric = [c for c, t in long_policies.dtypes if t in ("double", "float", "bigint", "int") or t.startswith("decimal")]
-    for name in POLICY_VALUE_NAMES:
-        if name in numeric:
-            return name
-    others = [c for c in numeric if c not in ("policy_id", "shelter_id")]
-    if not others:
-        raise ValueError("long policy table has no numeric share column")
-    return others[0]
+        stats = (F.coalesce(F.sum(x), F.lit(0.0)), F.avg(x), F.coalesce(F.stddev_samp(x), F.lit(0.0)), F.max(x), F.min(x))
+        aggs += [stat.alias(f"state_{c}_{name}") for name, stat in zip(STATE_STATS, stats)]
+    return states.groupBy(F.col("state_id").cast("bigint").alias("state_id")).agg(*aggs)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import broadcast_if_small
+from ..session import broadcast_if_small, cut_lineage
 
 
 def ordered_positions(
@@ -36,17 +36,14 @@ def ordered_positions(
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [*[F.col(g) for g in group_cols], *[F.col(c) if isinstance(c, str) else c for c in order_cols]]
-    placed = (
+    # The placed rows are stored, with partition and row number as ordinary
+    # columns: a second range shuffle could draw other bounds than the first.
+    placed = cut_lineage(
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
     )
-    # Both branches below read the same range shuffle.  Which rows land in a
-    # partition is deterministic (the range bounds come from a seeded sample),
-    # and the rows of one group occupy one contiguous run of ids inside a
-    # partition, so positions are the same even if tied rows are visited in
-    # another order when a task is recomputed.
     blocks = placed.groupBy("_part", *group_cols).agg(
         F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
@@ -63,7 +60,16 @@ def ordered_positions(
         blocks = broadcast_if_small(blocks)
     join_cols = ["_part", *group_cols]
     return (
-        placed.join(blocks, join_cols)
+        _join_groups(placed, blocks, join_cols)
         .withColumn(pos_col, (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("bigint"))
         .drop("_part", "_row", "_first", "_offset")
     )
+
+
+def _join_groups(rows: DataFrame, blocks: DataFrame, names: list[str]) -> DataFrame:
+    """Join in which NULL group values match each other."""
+    other = blocks.withColumnsRenamed({c: f"{c}_block" for c in names})
+    match = F.lit(True)
+    for c in names:
+        match = match & rows[c].eqNullSafe(other[f"{c}_block"])
+    return rows.join(other, match).drop(*[f"{c}_block" for c in names])

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import broadcast_if_small
 from ..sources.runs import KEY, run_catalog
 from .arrivals import healthy_vehicles
 
@@ -35,30 +36,25 @@ STAT_COLUMNS = TARGETS[2:]
 METRIC_COLUMNS = ["state_id", "policy_id", "n_evac_vehicles", *TARGETS, "src_file", "error"]
 
 
-# Policy lists up to this many ids are handed to every task as one array.
+# Policy ids handed to a task as one array.
 GRID_ARRAY_MAX = 100_000
 
 
 def scenario_grid(states: DataFrame, policies: DataFrame, max_array: int = GRID_ARRAY_MAX) -> DataFrame:
     """Every demand state with every policy, carrying the state's fleet size N_total.
 
-    The policy table is a short fixed list, so its sorted ids become one
-    array (a scalar subquery, evaluated once) that each state row explodes:
-    no join and no shuffle of the states.  A policy table with more than
-    ``max_array`` rows is instead split into hash buckets of about that size;
-    each state row is repeated once per bucket and equi-joined to the
-    bucket's policies, which gives the same pairs with no single array.
+    The distinct policy ids are dealt into arrays of about ``max_array`` ids (a
+    single one for the usual short list).  Each state row meets every array by
+    its number and explodes it, so no task holds the whole grid of a long list.
     """
-    s = states.select("state_id", "N_total")
     ids = policies.select("policy_id").distinct()
-    n = policies.count()
-    if n <= max_array:
-        arr = ids.agg(F.array_sort(F.collect_list("policy_id")).alias("ids"))
-        return s.select("state_id", "N_total", F.explode(arr.scalar()).alias("policy_id"))
-    buckets = -(-n // max_array)
-    pb = ids.withColumn("_b", F.pmod(F.xxhash64("policy_id"), F.lit(buckets)))
-    sb = s.withColumn("_b", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)).cast("array<bigint>")))
-    return sb.join(pb, "_b").select("state_id", "N_total", "policy_id")
+    arrays = -(-policies.count() // max_array) or 1
+    number = F.pmod(F.xxhash64("policy_id"), F.lit(arrays)).cast("int").alias("_b")
+    dealt = ids.groupBy(number).agg(F.collect_list("policy_id").alias("ids"))
+    s = states.select("state_id", "N_total", F.explode(F.sequence(F.lit(0), F.lit(arrays - 1))).alias("_b"))
+    return s.join(broadcast_if_small(dealt, max_rows=10, bound=arrays), "_b").select(
+        "state_id", "N_total", F.explode("ids").alias("policy_id")
+    )
 
 
 def scenario_outcomes(vehicles: DataFrame) -> DataFrame:

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from ..session import broadcast_if_small
 from .runs import LOG_COLUMNS
 
-# Cells read per line; logs carry the five logged columns plus possibly a few extras.
-MAX_CELLS = 16
 BOM = "\ufeff"
+# A comma with an even number of quotes after it stands between two cells.
+_CELL_END = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
 def read_log_manifest(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
@@ -39,36 +39,29 @@ def read_log_manifest(spark: SparkSession, root: str, glob: str = "*") -> DataFr
 def read_trajectory_logs(spark: SparkSession, root: str, glob: str = "*.csv") -> tuple[DataFrame, DataFrame]:
     """Rows (src_file, vehID, linkID, seq, enterTime, leaveTime) and per-file parse problems.
 
-    A value that is present but not an integer is NULL in the rows and
-    counted in the problems table (src_file, reason), as is a file whose
-    header lacks one of the five columns; such a file contributes no rows.
+    Lines may hold any number of cells.  A value that is present but not an
+    integer is NULL in the rows and counted in the problems table (src_file,
+    reason).  A file whose header lacks one of the five columns, or that has
+    lines but no header, is listed there too and contributes no rows.
     """
-    schema = ", ".join(f"c{i} string" for i in range(MAX_CELLS))
     raw = (
-        spark.read.option("header", False)
-        .option("recursiveFileLookup", "true")
+        spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", glob)
-        .option("mode", "PERMISSIVE")
-        .schema(schema)
-        .csv(root)
-        .select("*", F.col("_metadata.file_path").alias("src_file"))
-    )
-    cells = F.array(*[F.regexp_replace(F.trim(F.col(f"c{i}")), f"^{BOM}", "") for i in range(MAX_CELLS)])
-    lines = raw.select("src_file", cells.alias("cells"))
-    # array_contains is NULL (not false) when the cells hold NULLs and no match.
-    is_header = F.coalesce(
-        F.array_contains("cells", "vehID") & F.array_contains("cells", "linkID"), F.lit(False)
-    )
-    headers = lines.where(is_header).groupBy("src_file").agg(
-        *[F.min(F.array_position("cells", c)).alias(f"p_{c}") for c in LOG_COLUMNS]
+        .text(root)
+        .select("value", F.col("_metadata.file_path").alias("src_file"))
+        .where(F.trim("value") != "")
     )
-    missing = F.concat_ws(
-        ", ", *[F.when(F.col(f"p_{c}") == 0, F.lit(c)) for c in LOG_COLUMNS]
+    clean = lambda c: F.regexp_replace(F.trim(F.regexp_replace(c, f"[{BOM}\r]", "")), '^"|"$', "")
+    lines = raw.select("src_file", F.transform(F.split("value", _CELL_END), clean).alias("cells"))
+    is_header = F.arrays_overlap("cells", F.array(*[F.lit(c) for c in LOG_COLUMNS]))
+    headers = lines.groupBy("src_file").agg(
+        *[F.max(F.when(is_header, F.array_position("cells", c))).alias(f"p_{c}") for c in LOG_COLUMNS]
     )
+    missing = F.concat_ws(", ", *[F.when(F.coalesce(F.col(f"p_{c}"), F.lit(0)) == 0, F.lit(c)) for c in LOG_COLUMNS])
     headers = headers.withColumn("missing", missing)
     header_ok = broadcast_if_small(headers.where(F.col("missing") == "").drop("missing"))
     data = lines.where(~is_header).join(header_ok, "src_file")
-    picked = {c: F.element_at("cells", F.col(f"p_{c}").cast("int")) for c in LOG_COLUMNS}
+    picked = {c: F.get("cells", F.col(f"p_{c}").cast("int") - 1) for c in LOG_COLUMNS}
     rows = data.select(
         "src_file",
         *[F.nullif(picked[c], F.lit("")).try_cast("bigint").alias(c) for c in LOG_COLUMNS],

@@ -40,6 +40,9 @@ CASES = {
     "top_fraction": "plans",
     "ingest_trajectories": "operators",
     "validate_inputs": "operators",
+    "clearance_times": "operators",
+    "shelter_overflow": "operators",
+    "policy_bottlenecks": "operators",
     "refresh_scenario_metrics": "streaming",
     "stream_scenario_metrics": "streaming",
 }

@@ -150,3 +150,28 @@ def test_positions_match_a_plain_sort(spark):
             assert [got[r[2]] for r in ordered] == list(range(1, len(ordered) + 1))
 
     check()
+
+
+def test_positions_of_many_rows_in_several_files(spark):
+    """A column outside the order must not change which rows get which positions."""
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from shelterscope.operators import ranking
+    from shelterscope.operators.positions import ordered_positions
+
+    path = tempfile.mkdtemp(prefix="positions-") + "/t"
+    rows = spark.range(400_000).select(
+        (F.col("id") % 4).cast("string").alias("target"),
+        F.col("id").alias("state_id"),
+        F.lit(0).cast("bigint").alias("policy_id"),
+        F.pmod(F.xxhash64("id"), F.lit(50_000)).cast("double").alias("actual"),
+    )
+    rows.withColumn("predicted", F.col("actual")).repartition(12).write.parquet(path)
+    pairs = spark.read.parquet(path)
+    placed = ordered_positions(pairs, ["target"], ["actual", "state_id"], "pos")
+    expected = placed.selectExpr("pos", "row_number() OVER (PARTITION BY target ORDER BY actual, state_id) AS want")
+    assert placed.count() == 400_000
+    assert expected.where("pos <> want").count() == 0
+    assert {r.recall for r in ranking.top_k_recall(pairs).collect()} == {1.0}

@@ -53,6 +53,20 @@ def test_csv_logs_bind_columns_by_header(spark):
     assert manifest.where(F.col("src_file").endswith("simrun_0_2_trajectory.csv")).count() == 1
 
 
+def test_logs_of_any_width_and_without_header(spark):
+    root = tempfile.mkdtemp(prefix="logs-")
+    # Made-up logs: the columns stand after 16 others, and two files lack what a log needs.
+    extra = ",".join(f"x{i}" for i in range(16))
+    texts = ",".join(['"a,b"'] * 16)
+    _write(f"{root}/simrun_1_0_trajectory.csv", f"{extra},vehID,linkID,seq,enterTime,leaveTime\n{texts},1,2,3,4,5\n")
+    _write(f"{root}/simrun_1_1_trajectory.csv", "linkID,seq,enterTime,leaveTime\n1,2,3,4\n")
+    _write(f"{root}/simrun_1_2_trajectory.csv", "1,2,3,4,5\n")
+    rows, problems = read_trajectory_logs(spark, root)
+    assert [tuple(r)[1:] for r in rows.collect()] == [(1, 2, 3, 4, 5)]
+    reasons = {os.path.basename(r.src_file)[:10]: r.reason for r in problems.collect()}
+    assert set(reasons) == {"simrun_1_1", "simrun_1_2"} and "vehID" in reasons["simrun_1_1"]
+
+
 def test_write_runs_replaces_only_written_scenarios(spark):
     out = tempfile.mkdtemp(prefix="runs-") + "/t"
     schema = "state_id bigint, policy_id bigint, vehID bigint"
