@@ -9,6 +9,7 @@ stands, so every distinct word of the corpus is encoded once:
    tokenizer encodes;
 3. the ids go back to the lists by word, and to the documents by position.
 
+Word lists travel packed, a row for each list and part of the word table.
 Decoding joins ids with the pieces of the vocabulary.
 """
 
@@ -19,11 +20,11 @@ import json
 import os
 import re
 import unicodedata
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -82,7 +83,16 @@ class Splitter:
         return [text[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
 
-def _blocks(definition: str, want: str):
+def _pack(values: np.ndarray) -> bytes:
+    return pa.compress(values.tobytes(), "zstd", asbytes=True) if len(values) else b""
+
+
+def _unpack(packed: bytes, size: int, kind=np.int32) -> np.ndarray:
+    size *= np.dtype(kind).itemsize
+    return np.frombuffer(pa.decompress(packed, size, "zstd", asbytes=True) if size else b"", kind)
+
+
+def _blocks(definition: str, want: str, parts: int = 1):
     """Split documents into blocks; give their word lists (``want`` = words) or the documents (``documents``).
 
     Both ways make the same blocks, each named by a digest of its word list.
@@ -100,10 +110,27 @@ def _blocks(definition: str, want: str):
             name = "\n".join(number) or f"{TaskContext.get().partitionId()} {done}"
             block = hashlib.sha256(name.encode()).digest()[:16]
             if want == "words":
-                at = pa.array(np.arange(len(number), dtype=np.int32))
-                return pa.RecordBatch.from_arrays(
-                    [pa.array([block] * len(number), pa.binary()), at, pa.array(list(number), pa.string())],
-                    ["block", "at", "word"],
+                words: list[list[str]] = [[] for _ in range(parts)]
+                places: list[list[int]] = [[] for _ in range(parts)]
+                for word, at in number.items():
+                    part = zlib.crc32(word.encode()) % parts
+                    words[part].append(word)
+                    places[part].append(at)
+                used = [i for i in range(parts) if words[i]]
+                lists = ["\n".join(words[i]).encode() for i in used]  # words hold no white space
+                return pa.RecordBatch.from_pylist(
+                    [
+                        {
+                            "part": i,
+                            "block": block,
+                            "n": len(words[i]),
+                            "places": _pack(np.diff(np.array(places[i], np.int32), prepend=np.int32(0))),
+                            "n_bytes": len(x),
+                            "words": pa.compress(x, "zstd", asbytes=True),
+                        }
+                        for i, x in zip(used, lists)
+                    ],
+                    _LISTS,
                 )
             kept = pa.Table.from_batches(rows).combine_chunks().to_batches()[0]
             sizes, packed = zip(*texts)
@@ -123,7 +150,7 @@ def _blocks(definition: str, want: str):
                 words = split(text.as_py() or "")
                 at = [number.setdefault(w, len(number)) for w in words]
                 if want == "documents":
-                    texts.append((len(at), pa.compress(np.array(at, np.int32).tobytes(), "zstd", asbytes=True)))
+                    texts.append((len(at), _pack(np.array(at, np.int32))))
                 chars += 50 + sum(map(len, words))
                 if chars >= BLOCK_CHARS:
                     rows.append(b.slice(start, i + 1 - start).select(b.schema.names[1:]))
@@ -137,63 +164,95 @@ def _blocks(definition: str, want: str):
     return run
 
 
+_LISTS = pa.schema(
+    [("part", pa.int32()), ("block", pa.binary()), ("n", pa.int32()), ("places", pa.binary()), ("n_bytes", pa.int32()), ("words", pa.binary())]
+)
+_ENCODED = pa.schema(
+    [("block", pa.binary()), ("n", pa.int32()), ("places", pa.binary()), ("sizes", pa.binary()), ("n_ids", pa.int32()), ("ids", pa.binary())]
+)
+
+
 def _encode_words(definition: str):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Encode one part of the table of distinct words, and give each list the ids of its words."""
+
+    def run(lists: pa.Table) -> pa.Table:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already fill the cores
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        for b in batches:
-            words = b.column("word")
-            encoded = tokenizer.encode_batch(words.to_pylist(), add_special_tokens=False)
-            yield pa.RecordBatch.from_arrays(
-                [words, pa.array([e.ids for e in encoded], pa.list_(pa.int32()))], ["word", "ids"]
-            )
+        read = lambda r: pa.decompress(r["words"], r["n_bytes"], "zstd", asbytes=True).decode().split("\n")
+        rows = lists.to_pylist()
+        distinct = list({w for r in rows for w in read(r)})
+        ids: dict[str, list[int]] = {}
+        for i in range(0, len(distinct), 10_000):
+            some = distinct[i : i + 10_000]
+            ids.update((w, e.ids) for w, e in zip(some, tokenizer.encode_batch(some, add_special_tokens=False)))
+        out = []
+        for r in rows:
+            found = [ids[w] for w in read(r)]
+            flat = np.array([i for x in found for i in x], np.int32)
+            sizes = _pack(np.array([len(x) for x in found], np.int32))
+            out.append({"block": r["block"], "n": r["n"], "places": r["places"], "sizes": sizes, "n_ids": len(flat), "ids": _pack(flat)})
+        return pa.Table.from_pylist(out, _ENCODED)
 
     return run
 
 
-def _assemble(documents: pa.Table, words: pa.Table) -> pa.Table:
+def _assemble(documents: pa.Table, lists: pa.Table) -> pa.Table:
     """Replace positions in a block's word list by the ids of the words."""
-    sizes = documents["_size"].to_numpy()
-    packed = zip(sizes, documents["_words"])
-    at = [np.frombuffer(pa.decompress(x.as_py(), int(n) * 4, "zstd", asbytes=True), np.int32) for n, x in packed if n]
-    at = np.concatenate(at) if at else np.empty(0, np.int32)
-    place, ids = words["at"].to_numpy(), words["ids"].combine_chunks()
-    length = np.zeros(int(place.max(initial=-1)) + 1, np.int64)
+    places, sizes, ids = [np.empty(0, np.int32)], [np.empty(0, np.int32)], [np.empty(0, np.int32)]
+    for r in lists.to_pylist():
+        places.append(np.cumsum(_unpack(r["places"], r["n"]), dtype=np.int32))
+        sizes.append(_unpack(r["sizes"], r["n"]))
+        ids.append(_unpack(r["ids"], r["n_ids"]))
+    places, sizes, ids = map(np.concatenate, (places, sizes, ids))
+    length = np.zeros(int(places.max(initial=-1)) + 1, np.int64)
     first = np.zeros_like(length)
-    counts = pc.list_value_length(ids).to_numpy(zero_copy_only=False)
-    length[place], first[place] = counts, np.cumsum(counts) - counts
-    taken = length[at]
-    ends = np.cumsum(taken)
-    source = np.repeat(first[at] - (ends - taken), taken) + np.arange(ends[-1] if len(ends) else 0)
-    values = ids.flatten().to_numpy(zero_copy_only=False)[source]
-    offsets = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(sizes)])]
+    length[places], first[places] = sizes, np.cumsum(sizes) - sizes
+    found = [np.empty(0, np.int32)]
+    for n, packed in zip(documents["_size"].to_pylist(), documents["_words"]):
+        at = _unpack(packed.as_py(), n)
+        taken = length[at]
+        begin = np.cumsum(taken) - taken
+        found.append(ids[np.repeat(first[at] - begin, taken) + np.arange(taken.sum())])
+    digests = pa.array([hashlib.sha256(x.astype("<u4").tobytes()).hexdigest() for x in found[1:]], pa.string())
+    offsets = np.cumsum([len(x) for x in found], dtype=np.int64)
+    column = pa.LargeListArray.from_arrays(offsets, pa.array(np.concatenate(found), pa.int32()))
     out = documents.drop_columns(["_block", "_size", "_words"])
-    return out.append_column("ids", pa.LargeListArray.from_arrays(offsets, pa.array(values, pa.int32())).cast(pa.list_(pa.int32())))
+    return out.append_column("ids", column.cast(pa.list_(pa.int32()))).append_column("ids_sha256", digests)
 
 
-def encode(docs: DataFrame, tokenizer: str | None = None, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """One row per row of ``docs``: the columns ``keep`` and ``ids`` (array<int>), without special tokens added.
+def encode(
+    docs: DataFrame, tokenizer: str | None = None, keep: tuple[str, ...] = ("doc_id",), parts: int | None = None
+) -> DataFrame:
+    """One row per row of ``docs``: the columns ``keep``, ``ids`` (array<int>) and ``ids_sha256``.
+
+    No special tokens are added.  The digest is that of the ids as little-endian
+    32-bit integers, in lowercase hex.
 
     The ids equal those of the tokenizers library on the whole text.
     ``tokenizer`` is the path of a tokenizer file whose merges stay within words.
     A NULL text counts as empty and has no ids.  Rows need no unique id.
     ``docs`` is read twice and must give the same rows both times, as a table does.
+    ``parts`` is the number of tasks that share the table of distinct words.
     """
     definition = read_tokenizer(tokenizer)
     texts = docs.select(F.col("text").alias("_text"), *keep)
     kept = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
     documents = texts.mapInArrow(_blocks(definition, "documents"), f"_block binary, _size int, _words binary, {kept}")
-    lists = texts.mapInArrow(_blocks(definition, "words"), "block binary, at int, word string")
-    words = lists.select("word").distinct().mapInArrow(_encode_words(definition), "word string, ids array<int>")
-    encoded = lists.join(words, "word").select("block", "at", "ids")
+    parts = parts or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lists = texts.mapInArrow(
+        _blocks(definition, "words", parts), "part int, block binary, n int, places binary, n_bytes int, words binary"
+    )
+    encoded = lists.groupBy("part").applyInArrow(
+        _encode_words(definition), "block binary, n int, places binary, sizes binary, n_ids int, ids binary"
+    )
     return (
         documents.groupBy("_block")
         .cogroup(encoded.groupBy("block"))
-        .applyInArrow(_assemble, f"{kept}, ids array<int>")
+        .applyInArrow(_assemble, f"{kept}, ids array<int>, ids_sha256 string")
     )
 
 

@@ -29,6 +29,8 @@ from .words import WordCodes, mix, shingles
 RUN = 5
 SIGNATURES = 14
 SMALLEST = 3
+# Rows of links a task handles at least; fewer tasks write fewer small files.
+LINKS = 100_000
 
 
 def labelled(codes: np.ndarray) -> np.ndarray:
@@ -133,13 +135,14 @@ def connected(links: DataFrame) -> DataFrame:
     before = None
     while before != (now := tuple(state(edges))):
         before = now
+        edges = edges.coalesce(now[0] // LINKS + 1)
         both = edges.union(edges.select("b", "a")).toDF("a", "b")
         low = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
         edges = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a <> b").distinct()
         low = edges.groupBy("a").agg(F.min("b").alias("low"))
         joined = edges.join(low, "a")
         edges = joined.select("a", F.col("low").alias("b")).union(joined.select("b", "low").where("b <> low")).distinct()
-        edges = cut_lineage(edges)
+        edges = cut_lineage(edges.coalesce(now[0] // LINKS + 1))
     return edges.select(F.col("a").alias("doc_id"), F.col("b").alias("group_id"))
 
 
@@ -202,11 +205,11 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
             if turn > 1:
                 break
             continue
-        links = found if links is None else links.union(found)
+        links = (copies if links is None else links).union(found)
         groups = connected(links)
         links = groups.select(F.col("doc_id").alias("a"), F.col("group_id").alias("b"))
 
-    groups = connected(copies if links is None else copies.union(links)).withColumnRenamed("doc_id", "_id")
+    groups = (connected(copies) if groups is None else groups).withColumnRenamed("doc_id", "_id")
     ids = docs.select("doc_id").where("doc_id IS NOT NULL").distinct()
     known = ids.join(groups, ids["doc_id"] == groups["_id"], "left").select(
         "doc_id", F.coalesce("group_id", "doc_id").alias("group_id")

@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
 import re
-from collections.abc import Iterator
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
@@ -94,24 +90,14 @@ def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(read_table(spark, base_dir, "documents"))
 
 
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for b in batches:
-        ids, texts = b.column("ids"), b.column("text")
-        hashes = [
-            [hashlib.sha256(x.values.to_numpy(zero_copy_only=False).astype("<u4").tobytes()).hexdigest() for x in ids],
-            [hashlib.sha256(x.as_py().encode()).hexdigest() for x in texts],
-        ]
-        yield pa.RecordBatch.from_arrays(
-            [b.column("doc_id"), pc.list_value_length(ids).cast(pa.int64()), *map(pa.array, hashes)],
-            ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
-        )
-
-
 def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document, the number of its tokens and digests of its ids and of the text decoded from them."""
-    encoded = bpe.encode(read_table(spark, base_dir, "documents"))
-    return bpe.decode(encoded).mapInArrow(
-        _digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    decoded = bpe.decode(bpe.encode(read_table(spark, base_dir, "documents")))
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        "ids_sha256",
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
 
 

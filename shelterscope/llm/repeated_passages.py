@@ -189,7 +189,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     chosen = texts.join(
         places, texts["doc_id"].eqNullSafe(places["_id"]) & (texts["text_key"] == places["_key"])
     ).select("doc_id", "text_key", "text", "places")
-    suffixes = chosen.mapInPandas(_suffixes, f"{key}, at int, after binary, before binary")
+    # Sorting reads the suffixes twice, first for the bounds of its partitions.
+    suffixes = cut_lineage(chosen.mapInPandas(_suffixes, f"{key}, at int, after binary, before binary"))
     order = ["after", "doc_id", "text_key", "at"]
     ordered = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
     compared = cut_lineage(
