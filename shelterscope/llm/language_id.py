@@ -26,6 +26,7 @@ from .common import training_row
 # Runs of letters; longer ones are cut so that their probability stays within doubles.
 _WORD = re.compile(r"[^\W\d_]{1,32}")
 _START = "▁"  # marks the start of a word in the vocabulary
+_PLACES = 64  # more than a word has letters
 # Probability, in every language, of a letter that the vocabulary lacks.
 _UNKNOWN = 1e-4
 # Words whose score a task remembers.
@@ -74,23 +75,26 @@ class Lattice:
 
     def __init__(self, words: list[str], pieces: dict[str, int]):
         """``pieces`` numbers every piece, and holds -1 for beginnings of pieces that are none themselves."""
-        unknown = len(pieces)
+        unknown, n = max(pieces.values(), default=-1) + 1, len(words)
         self.size = np.array([len(w) + 1 for w in words])
         edges = []
         add, get = edges.append, pieces.get
         for w, word in enumerate(words):
             word = _START + word
             for i in range(len(word)):
+                start = i * (unknown + 1)
                 if get(word[i], -1) < 0:
-                    add((i + 1, w, i, unknown))
+                    add(((i + 1) * n + w) * _PLACES * (unknown + 1) + start + unknown)
                 for j in range(i + 1, len(word) + 1):
                     piece = get(word[i:j])
                     if piece is None:
                         break
                     if piece >= 0:
-                        add((j, w, i, piece))
-        edges = np.array(edges, np.int64).reshape(-1, 4)
-        self.end, self.word, self.start, self.piece = edges[np.lexsort((edges[:, 1], edges[:, 0]))].T
+                        add((j * n + w) * _PLACES * (unknown + 1) + start + piece)
+        # One number holds end, word, start and piece of an edge, in this order.
+        rest, self.piece = np.divmod(np.sort(np.array(edges, np.int64)), unknown + 1)
+        rest, self.start = np.divmod(rest, _PLACES)
+        self.end, self.word = np.divmod(rest, max(n, 1))
         self.piece[self.piece == unknown] = -1
         self.cuts = np.searchsorted(self.end, np.arange(1, self.size.max(initial=0) + 2))
 
