@@ -108,14 +108,19 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _read_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     words = WordCodes()
     for b in batches:
-        yield pd.DataFrame({"doc_id": b["doc_id"], "words": [words.codes(t).tobytes() for t in b["text"]]})
+        # Half of each code tells the words of two texts apart and halves what the joins move.
+        codes = [words.codes(t).astype(np.uint32).tobytes() for t in b["text"]]
+        yield pd.DataFrame({"doc_id": b["doc_id"], "words": codes})
 
 
 def _verify(least: float):
+    def read(words: bytes) -> np.ndarray:
+        return np.frombuffer(words, np.uint32).astype(np.uint64)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             pairs = zip(b["words"], b["leader_words"])
-            close = [similarity(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), least) >= least for x, y in pairs]
+            close = [similarity(read(x), read(y), least) >= least for x, y in pairs]
             yield b.loc[close, ["doc_id", "leader"]]
 
     return run
@@ -125,7 +130,8 @@ def connected(links: DataFrame) -> DataFrame:
     """Connected components of links (a, b): every linked node with the smallest node of its component.
 
     Alternates two steps that hang nodes onto smaller ones until nothing
-    changes; a node with many links is handled by aggregates and joins.
+    changes; a node with many links is handled by aggregates and joins.  The
+    number of tasks follows the number of links.
     """
 
     def state(edges):
@@ -134,15 +140,15 @@ def connected(links: DataFrame) -> DataFrame:
     edges = cut_lineage(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct())
     before = None
     while before != (now := tuple(state(edges))):
-        before = now
-        edges = edges.coalesce(now[0] // LINKS + 1)
-        both = edges.union(edges.select("b", "a")).toDF("a", "b")
+        before, tasks = now, now[0] // LINKS + 1
+        both = edges.union(edges.select("b", "a")).toDF("a", "b").coalesce(tasks)
         low = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
-        edges = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a <> b").distinct()
+        larger = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        edges = larger.where("a <> b").coalesce(tasks).distinct()
         low = edges.groupBy("a").agg(F.min("b").alias("low"))
         joined = edges.join(low, "a")
-        edges = joined.select("a", F.col("low").alias("b")).union(joined.select("b", "low").where("b <> low")).distinct()
-        edges = cut_lineage(edges.coalesce(now[0] // LINKS + 1))
+        hung = joined.select("a", F.col("low").alias("b")).union(joined.select("b", "low").where("b <> low"))
+        edges = cut_lineage(hung.coalesce(tasks).distinct().coalesce(tasks))
     return edges.select(F.col("a").alias("doc_id"), F.col("b").alias("group_id"))
 
 
