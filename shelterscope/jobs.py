@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators import arrivals, congestion, scenario
-from .sources.tables import ZONE_COLUMNS, read_table
+from .sources.tables import TABLE_SCHEMAS, ZONE_COLUMNS, read_table, require_columns
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return read_table(spark, folder, name)
+    """An input table; a missing column stops the job before it starts."""
+    return require_columns(read_table(spark, folder, name), [c for c, _ in TABLE_SCHEMAS[name]], name)
 
 
 def scenario_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -284,13 +285,16 @@ def model_input_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return training.model_input_matrix(build_training_table(spark, folder))
 
 
-def align_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Planning features of every state x policy pair aligned to the surrogate input list."""
+def align_features(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Planning features of every state x policy pair aligned to the input list of the saved
+    model at path ``model``, or to the surrogate's own list."""
+    from .models.surrogate import SurrogateBundle
     from .plans import training
 
     inp = _planning(spark, folder)
     grid, _ = training.grid_features(inp)
-    inputs = training.select_features(grid, training.MLP_PREFIXES)
+    own = lambda: training.select_features(grid, training.MLP_PREFIXES)
+    inputs = SurrogateBundle.load(spark, model).inputs if model else own()
     aligned, _missing = training.align_features(grid, inputs)
     return aligned
 
@@ -337,8 +341,9 @@ def mean_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Training-mean predictions of the fourteen outcomes on the test scenarios."""
     from .models import baselines
     from .operators.scenario import TARGETS
+    from .plans import training
 
-    frame, _ = _training(spark, folder)
+    frame = training.labelled(_checkpointed_metrics(spark, folder))
     return baselines.mean_baseline(frame, TARGETS, 0.2, 42)
 
 
@@ -354,7 +359,7 @@ def linear_surrogate(spark: SparkSession, folder: str) -> DataFrame:
 def _screen(name: str, spark: SparkSession, folder: str, **kw) -> DataFrame:
     from .plans import screening
 
-    return getattr(screening, name)(scenario_metrics(spark, folder), _planning(spark, folder), **kw)
+    return getattr(screening, name)(_checkpointed_metrics(spark, folder), _planning(spark, folder), **kw)
 
 
 def forest_surrogate(spark: SparkSession, folder: str) -> DataFrame:
@@ -390,14 +395,23 @@ def cross_validate_mlp(spark: SparkSession, folder: str) -> DataFrame:
     return _screen("cross_validate_mlp", spark, folder)
 
 
-def predict_surrogate(spark: SparkSession, folder: str) -> DataFrame:
-    """Predicted route lengths for every state x policy pair."""
+def predict_surrogate(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Predicted route lengths for every state x policy pair.
+
+    With ``model``, the path of a saved model, no trajectories are read.
+    """
+    from .plans import screening
+
+    if model:
+        return screening.predict_grid(None, _planning(spark, folder), model=model)
     return _screen("predict_grid", spark, folder)
 
 
-def screen_policies(spark: SparkSession, folder: str, k: int = 5, target: str = "links_mean") -> DataFrame:
-    """Per state, the policies predicted to give the shortest routes."""
-    return _screen("screen_policies", spark, folder, k=k, target=target)
+def screen_policies(
+    spark: SparkSession, folder: str, k: int = 5, target: str = "links_mean", model: str | None = None
+) -> DataFrame:
+    """Per state, the policies predicted to give the shortest routes, by the saved model at path ``model`` if given."""
+    return _screen("screen_policies", spark, folder, k=k, target=target, model=model)
 
 
 def parity_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,14 +3,14 @@
 State lives under one folder:
 
 * ``metrics/v=N``  the full metrics table of version N (one row per grid scenario)
-* ``runs/v=N``     the counted file per scenario key used for version N
-                   (src_file, written_at, n_bytes): the record of processed files
+* ``runs/v=N``     per scenario key, a digest of the inputs used for version N:
+                   its counted file and the rows of it, the fleet size, the shelter edges
 * ``commits``      one appended row per completed version
 
-A run compares the counted files of the current manifest with those recorded
-for the last committed version, recomputes only the scenarios whose counted
-file changed (new, rerun, rewritten) plus scenarios that entered the grid,
-merges them by key into the stored rows, writes version N+1 and then appends
+A run compares the current inputs with those recorded for the last committed
+version, recomputes only the scenarios whose inputs changed (a new, repeated or
+rewritten run, rows that came late, another fleet size or set of edges) plus
+scenarios that entered the grid, merges them by key into the stored rows, writes version N+1 and then appends
 its commit row.  A run that stops before the commit leaves the previous
 version current, and the next run simply redoes the work, so no file's
 effect is ever doubled or lost.
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.scenario import METRIC_COLUMNS, scenario_grid, scenario_metrics
-from ..session import broadcast_if_small
+from ..session import broadcast_if_small, cut_lineage
 from ..sources.runs import KEY, counted_files, keyed_files
 
 
@@ -60,9 +60,19 @@ def stored_metrics(spark: SparkSession, state_path: str) -> DataFrame | None:
     return None if v == 0 else spark.read.parquet(f"{state_path}/metrics/v={v}")
 
 
-def _counted_runs(files: DataFrame) -> DataFrame:
-    sizes = files.select("src_file", "n_bytes")
-    return counted_files(files).join(sizes, "src_file", "left").select(*KEY, "src_file", "written_at", "n_bytes")
+def _inputs(trajectories: DataFrame, files: DataFrame, edges: DataFrame, states: DataFrame, grid: DataFrame) -> DataFrame:
+    """Per scenario of the grid, a digest of everything its metrics are computed from."""
+    sizes = files.groupBy("src_file").agg(F.max("n_bytes").alias("n_bytes"))
+    rows = trajectories.groupBy("src_file").agg(F.count(F.lit(1)).alias("n_rows"))
+    runs = counted_files(files).join(sizes, "src_file", "left").join(rows, "src_file", "left")
+    fleets = states.groupBy("state_id").agg(F.sort_array(F.collect_list("N_total")).alias("fleet"))
+    edge_digest = edges.agg(F.sum(F.xxhash64(*edges.columns).cast("decimal(38,0)"))).first()[0]
+    used = F.struct("src_file", "written_at", "n_bytes", "n_rows", "fleet", F.lit(str(edge_digest)).alias("edges"))
+    return (
+        grid.join(runs.select(*KEY, "src_file", "written_at", "n_bytes", "n_rows"), KEY, "left")
+        .join(fleets, "state_id", "left")
+        .select(*KEY, F.sha2(F.to_json(used), 256).alias("inputs"))
+    )
 
 
 def refresh_metrics(
@@ -74,8 +84,7 @@ def refresh_metrics(
     policies: DataFrame,
     touched_keys: DataFrame | None = None,
 ) -> RefreshResult:
-    """Bring the stored table up to date; ``touched_keys`` forces recomputing extra scenarios
-    (e.g. keys whose rows arrived after their manifest entry).
+    """Bring the stored table up to date; ``touched_keys`` forces recomputing extra scenarios.
 
     When ``trajectories`` carries state_id and policy_id columns (rows stored
     partitioned by the key parsed from their file name), only the changed
@@ -83,22 +92,17 @@ def refresh_metrics(
     """
     spark = files.sparkSession
     v = current_version(spark, state_path)
-    now = _counted_runs(files)
     grid = scenario_grid(states, policies).select(*KEY)
+    now = cut_lineage(_inputs(trajectories, files, edges, states, grid))
     if v == 0:
         changed = grid
         stored = None
     else:
         before = spark.read.parquet(f"{state_path}/runs/v={v}")
         stored = spark.read.parquet(f"{state_path}/metrics/v={v}")
-        a, b = now.alias("a"), before.alias("b")
-        diff = a.join(b, KEY, "full_outer").where(
-            ~F.col("a.src_file").eqNullSafe(F.col("b.src_file"))
-            | ~F.col("a.written_at").eqNullSafe(F.col("b.written_at"))
-            | ~F.col("a.n_bytes").eqNullSafe(F.col("b.n_bytes"))
-        ).select(*KEY)
-        new_grid = grid.join(stored.select(*KEY), KEY, "left_anti")
-        changed = diff.unionByName(new_grid)
+        # A record without digests says nothing about its inputs, so all is computed again.
+        known = "inputs" in before.columns
+        changed = now.join(before, [*KEY, "inputs"], "left_anti").select(*KEY) if known else grid
         if touched_keys is not None:
             changed = changed.unionByName(touched_keys.select(*KEY))
         changed = changed.join(grid, KEY, "left_semi").distinct()

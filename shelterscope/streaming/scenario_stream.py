@@ -64,8 +64,10 @@ def run_metrics_stream(
         touched = b.where("kind = 'rows'").select(s.alias("state_id"), p.alias("policy_id")).where(
             F.col("state_id").isNotNull()
         ).distinct()
-        all_rows = spark.read.parquet(f"{state_path}/bronze/rows").select(*row_cols, "state_id", "policy_id")
-        all_files = spark.read.parquet(f"{state_path}/bronze/files").select(*file_cols)
+        # Declared schemas, as either kind may arrive before there is anything of the other.
+        keyed_rows = spark.read.schema(f"{_ddl('trajectories')}, state_id bigint, policy_id bigint")
+        all_rows = keyed_rows.parquet(f"{state_path}/bronze/rows").select(*row_cols, "state_id", "policy_id")
+        all_files = spark.read.schema(_ddl("trajectory_files")).parquet(f"{state_path}/bronze/files").select(*file_cols)
         refresh_metrics(f"{state_path}/gold", all_rows, all_files, edges, states, policies, touched)
         b.unpersist()
 

@@ -122,6 +122,48 @@ def test_stream_in_several_batches_equals_batch_metrics(spark):
     assert current_version(spark, f"{state}/gold") >= 2
 
 
+def test_refresh_follows_late_rows_edges_and_fleet_sizes(spark):
+    folder = data_dir("sf0.001")
+    names = ["trajectories", "trajectory_files", "shelter_edges", "demand_states", "shelter_policies"]
+    traj, files, edges, states, policies = (read_table(spark, folder, t) for t in names)
+    state = tempfile.mkdtemp(prefix="refresh-")
+    steps = [
+        (traj.where("vehID % 2 = 0"), files, edges, states, policies),
+        (traj, files, edges, states, policies),
+        (traj, files, edges.where("shelter_id <> 0"), states, policies),
+        (traj, files, edges.where("shelter_id <> 0"), states.withColumn("N_total", F.col("N_total") + 10), policies),
+    ]
+    for n, inputs in enumerate(steps, 1):
+        assert refresh_metrics(state, *inputs).version == n
+        assert normalized(stored_metrics(spark, state).collect()) == normalized(scenario_metrics(*inputs).collect())
+
+
+def test_stream_accepts_the_manifest_before_any_row(spark):
+    folder = data_dir("sf0.001")
+    names = ["trajectories", "trajectory_files", "shelter_edges", "demand_states", "shelter_policies"]
+    traj, files, *others = (read_table(spark, folder, t) for t in names)
+    src, state = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="stream-state-")
+    files.coalesce(1).write.parquet(f"{src}/files")
+    run = lambda: run_metrics_stream(
+        spark, f"{src}/rows/*.parquet", f"{src}/files/*.parquet", *others, state, f"{state}/_checkpoint"
+    )
+    run()
+    traj.coalesce(1).write.parquet(f"{src}/rows")
+    run()
+    expected = scenario_metrics(traj, files, *others)
+    assert normalized(streamed_metrics(spark, state).collect()) == normalized(expected.collect())
+
+
+def test_job_stops_on_a_table_without_a_required_column(spark):
+    from shelterscope import jobs
+    from shelterscope.sources.tables import MissingColumnsError
+
+    folder = tempfile.mkdtemp(prefix="tables-")
+    read_table(spark, data_dir("sf0.001"), "shelter_edges").drop("edge_id").write.parquet(f"{folder}/shelter_edges.parquet")
+    with pytest.raises(MissingColumnsError, match="edge_id"):
+        jobs.terminal_links(spark, folder)
+
+
 def test_require_valid_stops_on_missing_column(spark):
     report = validation.column_report(
         spark.createDataFrame([(None, 1)], "state_id bigint, other bigint"), "zone_allocations"
