@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -273,11 +274,11 @@ def decode(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(pieces)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = pa.array(shared.value, pa.large_string())
+        pieces = pa.array(shared.value, pa.string())
         for b in batches:
             ids = b.column("ids")
-            texts = [" ".join(pieces.take(x.values).to_pylist()) if x.is_valid else None for x in ids]
-            yield b.append_column("text", pa.array(texts, pa.string()))
+            joined = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, pieces.take(ids.values)), " ")
+            yield b.append_column("text", pc.if_else(ids.is_valid(), joined, None))
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
     return encoded.mapInArrow(run, f"{schema}, text string")
