@@ -8,7 +8,7 @@ from shelterscope import jobs
 from shelterscope.operators.features import UnmatchedZonesError
 from shelterscope.reference_sql import sql_text
 
-from conftest import assert_same_rows, data_dir, duck
+from tables import assert_same_rows, data_dir, duck
 
 CASES = {
     "terminal_links": "operators",

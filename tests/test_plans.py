@@ -6,7 +6,7 @@ import re
 
 from shelterscope import jobs
 
-from conftest import data_dir
+from tables import data_dir
 
 
 def _spark_plan(df) -> str:

@@ -9,7 +9,7 @@ from shelterscope import jobs
 from shelterscope.operators import scenario
 from shelterscope.reference_sql import sql_text
 
-from conftest import assert_same_rows, data_dir, duck
+from tables import assert_same_rows, data_dir, duck
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])

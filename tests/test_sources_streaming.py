@@ -18,7 +18,7 @@ from shelterscope.sources.tables import read_table
 from shelterscope.streaming.refresh import current_version, refresh_metrics, stored_metrics
 from shelterscope.streaming.scenario_stream import run_metrics_stream, streamed_metrics
 
-from conftest import data_dir, normalized
+from tables import data_dir, normalized
 
 
 def _write(path, text):
