@@ -24,51 +24,60 @@ from .words import WORD, WordCodes, shingles
 LENGTH = 50
 RUN = 8
 WINDOW = LENGTH - RUN + 1  # runs per window: every LENGTH words hold one whole window
+_SUFFIXES = 20_000  # rows handed on at a time
 
 
 def minimisers(runs: np.ndarray) -> np.ndarray:
     """Places of the smallest run of every window, the first of equals."""
     if len(runs) < WINDOW:
         return np.empty(0, np.int64)
-    view = np.lib.stride_tricks.sliding_window_view(runs, WINDOW)
-    return np.unique(view.argmin(1) + np.arange(len(view)))
+    # A run's place stands in its low bits, so that the minimum tells where it is.
+    low = np.uint64(2 ** len(runs).bit_length() - 1)
+    least = (runs & ~low) | np.arange(len(runs), dtype=np.uint64)
+    width = 1
+    while width < WINDOW:  # windows of twice the width, until WINDOW is reached
+        step = min(width, WINDOW - width)
+        least = np.minimum(least[:-step], least[step:])
+        width += step
+    return np.unique((least & low).astype(np.int64))
 
 
 def _sampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     words = WordCodes()
     for b in batches:
-        out = []
-        for doc_id, key, text in b.itertuples(index=False):
+        sizes, places, found = [], [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+        for text in b["text"]:
             runs = shingles(words.codes(text), RUN)
             at = minimisers(runs)
-            if len(at):
-                out.append(pd.DataFrame({"doc_id": doc_id, "text_key": key, "at": at, "run": runs[at].view(np.int64)}))
-        if out:
-            yield pd.concat(out)
+            sizes.append(len(at))
+            places.append(at)
+            found.append(runs[at])
+        out = b[["doc_id", "text_key"]].iloc[np.repeat(np.arange(len(b)), sizes)]
+        yield out.assign(at=np.concatenate(places), run=np.concatenate(found).view(np.int64))
 
 
 def _suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The words after and (in reverse) before each chosen place, as bytes that sort like the words' codes."""
     words = WordCodes()
     around = np.arange(-WINDOW, LENGTH)
+    columns = ["doc_id", "text_key", "at", "after", "before"]
     for b in batches:
+        rows: list[tuple] = []
         for doc_id, key, text, at in b.itertuples(index=False):
             codes = words.codes(text).astype(np.uint32)
             # Beyond its ends a text holds a code of its own, which no other text matches.
             end = np.uint32(hash((doc_id, key)) & 0xFFFFFFFF)
             padded = np.concatenate([np.full(WINDOW, end), codes, np.full(LENGTH, end)]).astype(">u4")
             at = np.sort(np.asarray(at, np.int64))
-            near = padded[at[:, None] + WINDOW + around]
-            after, before = near[:, WINDOW:], near[:, WINDOW - 1 :: -1]
-            yield pd.DataFrame(
-                {
-                    "doc_id": doc_id,
-                    "text_key": key,
-                    "at": at,
-                    "after": [x.tobytes() for x in after],
-                    "before": [x.tobytes() for x in before],
-                }
-            )
+            for some in np.array_split(at, len(at) // _SUFFIXES + 1):
+                near = padded[some[:, None] + WINDOW + around]
+                after, before = near[:, WINDOW:], near[:, WINDOW - 1 :: -1]
+                rows += [(doc_id, key, i, x.tobytes(), y.tobytes()) for i, x, y in zip(some.tolist(), after, before)]
+                if len(rows) >= _SUFFIXES:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows = []
+        if rows:
+            yield pd.DataFrame(rows, columns=columns)
 
 
 def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
