@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
@@ -24,6 +24,7 @@ from .words import WORD, WordCodes, shingles
 LENGTH = 50
 RUN = 8
 WINDOW = LENGTH - RUN + 1  # runs per window: every LENGTH words hold one whole window
+SHARES = 64
 _SUFFIXES = 20_000  # rows handed on at a time
 
 
@@ -190,7 +191,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     key = f"doc_id {kind}, text_key long"
 
-    sampled = texts.mapInPandas(_sampled, f"{key}, at int, run long")
+    sampled = cut_lineage(texts.mapInPandas(_sampled, f"{key}, at int, run long"))  # used twice
     repeated = sampled.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("run")
     places = (
         sampled.join(repeated, "run").groupBy("doc_id", "text_key").agg(F.collect_set("at").alias("places"))
@@ -226,11 +227,14 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         F.coalesce("root_chain", "chain").alias("chain"),
     )
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key", "start")
-    first = spans.groupBy("part", "chain").agg(F.min(place).alias("first"))
+    # A passage may stand in a large part of all documents, so its rows are dealt into shares.
+    spans = spans.withColumn("share", F.pmod(F.xxhash64("doc_id", "text_key", "start"), F.lit(SHARES)))
+    first = spans.groupBy("part", "chain", "share").agg(F.min(place).alias("first"))
+    first = first.withColumn("first", F.min("first").over(Window.partitionBy("part", "chain")))
     same_text = (F.col("doc_id").eqNullSafe(F.col("first.doc_id"))) & (F.col("text_key") == F.col("first.text_key"))
     later = ~(same_text & (F.col("start") < F.col("first.start") + LENGTH))
     return (
-        spans.join(first, ["part", "chain"])
+        spans.join(first, ["part", "chain", "share"])
         .groupBy("doc_id", "text_key")
         .agg(F.collect_set(F.struct(later.alias("later"), "start", "end")).alias("spans"))
         .mapInPandas(_merge, f"{key}, start_word int, end_word int, later boolean")
