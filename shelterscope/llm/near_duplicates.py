@@ -31,6 +31,8 @@ SIGNATURES = 14
 SMALLEST = 3
 # Rows of links a task handles at least; fewer tasks write fewer small files.
 LINKS = 100_000
+_SEEDS = np.array([i * 0xA24BAED4963EE407 % 2**64 for i in range(1, SIGNATURES + 1)], np.uint64)
+_RANKS = 500_000  # hash values held at once
 
 
 def labelled(codes: np.ndarray) -> np.ndarray:
@@ -50,17 +52,18 @@ def labelled(codes: np.ndarray) -> np.ndarray:
 
 def signatures(runs: np.ndarray) -> np.ndarray:
     """Per hash function, a code of its SMALLEST smallest runs in text order."""
-    out = np.empty(SIGNATURES, np.uint64)
-    for i in range(SIGNATURES):
-        ranks = mix(runs ^ np.uint64((i + 1) * 0xA24BAED4963EE407 % 2**64))
+    out = np.arange(SIGNATURES, dtype=np.uint64)
+    # Several hash functions at a time, fewer for a long text.
+    at_once = max(1, _RANKS // len(runs))
+    for i in range(0, SIGNATURES, at_once):
+        ranks = mix(runs ^ _SEEDS[i : i + at_once, None])
         if len(runs) > SMALLEST:
-            chosen = np.sort(np.argpartition(ranks, SMALLEST)[:SMALLEST])
-        else:
-            chosen = np.arange(len(runs))
-        code = np.full(1, i, np.uint64)
-        for r in ranks[chosen]:
+            chosen = np.sort(np.argpartition(ranks, SMALLEST, axis=1)[:, :SMALLEST], axis=1)
+            ranks = np.take_along_axis(ranks, chosen, axis=1)
+        code = out[i : i + at_once]
+        for r in ranks.T:
             code = mix(code * np.uint64(31) + r)
-        out[i] = code[0]
+        out[i : i + at_once] = code
     return out
 
 
