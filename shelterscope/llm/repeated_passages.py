@@ -192,7 +192,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     key = f"doc_id {kind}, text_key long"
 
     sampled = cut_lineage(texts.mapInPandas(_sampled, f"{key}, at int, run long"))  # used twice
-    repeated = sampled.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("run")
+    # Stored, so that Spark deals both sides of the join anew and can split a frequent run.
+    repeated = cut_lineage(sampled.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("run"))
     places = (
         sampled.join(repeated, "run").groupBy("doc_id", "text_key").agg(F.collect_set("at").alias("places"))
     ).toDF("_id", "_key", "places")
