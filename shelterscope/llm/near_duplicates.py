@@ -1,38 +1,43 @@
-"""Near-duplicate documents by Order MinHash and alignment.
+"""Near-duplicate documents by their rarest runs of words and alignment.
 
 The words of a text in runs of five, each labelled with how often the same run
-came before, are what texts share.  A signature takes the few smallest of these
-under one hash function and keeps them in text order, so that two texts share
-it when most of their runs are equal and stand in the same order.  Texts with a
-common signature are candidates, and an alignment of the two texts decides.
-
-A bucket of candidates is never paired up.  Its members are compared with one
-leader, the one that shares most buckets: among edited copies of a text that is
-the text itself.  Further rounds let another group of the bucket put up its
-leader, until a round finds no new link.
+came before, are what texts share.  All texts order their runs alike, rare ones
+first.  Two texts that share most runs then have one in common among the first
+few of both, so texts without such a run need no comparison, and a passage that
+very many texts hold brings none of them together.  For the others an alignment
+of the two texts decides.
+
+Among many copies of one text hardly any pair has to be compared: first, each
+run's texts are compared with one leader, the one that shares most runs, which
+among edited copies is the text itself.  Then all pairs that still stand in
+different groups are compared.
 """
 
 from __future__ import annotations
 
+import math
+import uuid
 from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage
+from ..session import cut_lineage, scratch_path
 from .common import fresh
 from .words import WordCodes, mix, shingles
 
 RUN = 5
-SIGNATURES = 14
-SMALLEST = 3
 # Rows of links a task handles at least; fewer tasks write fewer small files.
 LINKS = 100_000
-_SEEDS = np.array([i * 0xA24BAED4963EE407 % 2**64 for i in range(1, SIGNATURES + 1)], np.uint64)
-_RANKS = 500_000  # hash values held at once
+LEADERS = 2  # comparisons with one leader, before those of all pairs left
+# Runs are counted in 2 ** _SLOT_BITS slots, handed on in blocks.
+_SLOT_BITS = 22
+_BLOCKS = 64
+_SLACK = 1e-6  # for rounding where shares of a length are compared
 
 
 def labelled(codes: np.ndarray) -> np.ndarray:
@@ -50,23 +55,6 @@ def labelled(codes: np.ndarray) -> np.ndarray:
     return h
 
 
-def signatures(runs: np.ndarray) -> np.ndarray:
-    """Per hash function, a code of its SMALLEST smallest runs in text order."""
-    out = np.arange(SIGNATURES, dtype=np.uint64)
-    # Several hash functions at a time, fewer for a long text.
-    at_once = max(1, _RANKS // len(runs))
-    for i in range(0, SIGNATURES, at_once):
-        ranks = mix(runs ^ _SEEDS[i : i + at_once, None])
-        if len(runs) > SMALLEST:
-            chosen = np.sort(np.argpartition(ranks, SMALLEST, axis=1)[:, :SMALLEST], axis=1)
-            ranks = np.take_along_axis(ranks, chosen, axis=1)
-        code = out[i : i + at_once]
-        for r in ranks.T:
-            code = mix(code * np.uint64(31) + r)
-        out[i : i + at_once] = code
-    return out
-
-
 def similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     """Share of labelled runs that an alignment of two texts matches, out of all runs of both.
 
@@ -92,39 +80,96 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     return matched / (total - matched)
 
 
-def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _read_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     words = WordCodes()
     for b in batches:
         out = []
         for doc_id, text in b.itertuples(index=False):
             codes = words.codes(text)
             if len(codes):
-                runs = labelled(codes)
                 # Two sums over all words and their places name equal texts.
                 place = np.arange(1, len(codes) + 1, dtype=np.uint64)
                 content = [int(mix(codes + place * np.uint64(k)).sum(dtype=np.uint64)) for k in (3, 5)]
-                signs = signatures(runs).view(np.int64)
-                out.append((doc_id, np.array(content, np.uint64).view(np.int64), signs))
-        yield pd.DataFrame(out, columns=["doc_id", "content", "signatures"])
+                # Half of each code tells the words of two texts apart and halves what the joins move.
+                out.append((doc_id, np.array(content, np.uint64).view(np.int64), codes.astype(np.uint32).tobytes()))
+        yield pd.DataFrame(out, columns=["doc_id", "content", "words"])
 
 
-def _read_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    words = WordCodes()
+def _codes(words: bytes) -> np.ndarray:
+    return np.frombuffer(words, np.uint32).astype(np.uint64)
+
+
+def _slots(runs: np.ndarray) -> np.ndarray:
+    return (runs >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+
+
+def _count_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    total = np.zeros(2**_SLOT_BITS, np.int64)
     for b in batches:
-        # Half of each code tells the words of two texts apart and halves what the joins move.
-        codes = [words.codes(t).astype(np.uint32).tobytes() for t in b["text"]]
-        yield pd.DataFrame({"doc_id": b["doc_id"], "words": codes})
+        for i in range(0, len(b), 1000):
+            slots = [_slots(labelled(_codes(w))) for w in b["words"].iloc[i : i + 1000]]
+            at, n = np.unique(np.concatenate(slots), return_counts=True)
+            total[at] += n
+    if total.any():
+        yield pd.DataFrame({"block": range(_BLOCKS), "counts": [pa.compress(x.tobytes(), "zstd", asbytes=True) for x in np.split(total, _BLOCKS)]})
 
 
-def _verify(least: float):
-    def read(words: bytes) -> np.ndarray:
-        return np.frombuffer(words, np.uint32).astype(np.uint64)
+def _add_counts(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    total = np.zeros(2**_SLOT_BITS // _BLOCKS, np.int64)
+    for b in batches:
+        for counts in b["counts"]:
+            total += np.frombuffer(pa.decompress(counts, total.nbytes, "zstd", asbytes=True), np.int64)
+    yield pd.DataFrame({"block": [key[0]], "counts": [total.tobytes()]})
+
+
+def run_counts(texts: DataFrame) -> np.ndarray:
+    """How many runs of all texts fall into each slot: a table of fixed size that tells frequent runs from rare ones."""
+    schema = "block int, counts binary"
+    parts = texts.select("words").mapInPandas(_count_runs, schema)
+    rows = parts.groupBy("block").applyInPandas(_add_counts, schema).collect()
+    if not rows:
+        return np.zeros(2**_SLOT_BITS, np.int64)
+    return np.frombuffer(b"".join(r["counts"] for r in sorted(rows, key=lambda r: r["block"])), np.int64)
+
+
+def rare_runs(runs: np.ndarray, counts: np.ndarray, least: float) -> np.ndarray:
+    """The first runs of a text, rare ones first; a text at a similarity of ``least`` has one of them too."""
+    size = len(runs) - math.ceil(least * len(runs) - _SLACK) + 1
+    return runs[np.lexsort((runs, counts[_slots(runs)]))[:size]]
+
 
+def _rare(counts, least: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            pairs = zip(b["words"], b["leader_words"])
-            close = [similarity(read(x), read(y), least) >= least for x, y in pairs]
-            yield b.loc[close, ["doc_id", "leader"]]
+            for i in range(0, len(b), 1000):
+                some = b.iloc[i : i + 1000]
+                sizes, found, rest, lengths = [], [], [], []
+                for words in some["words"]:
+                    runs = labelled(_codes(words))
+                    rare = rare_runs(runs, counts.value, least)
+                    shared = counts.value[_slots(rare)] > 1
+                    sizes.append(int(shared.sum()))
+                    found.append(rare[shared])
+                    rest.append(len(runs) - np.flatnonzero(shared))
+                    lengths.append(len(runs))
+                yield pd.DataFrame(
+                    {
+                        "doc_id": np.repeat(some["doc_id"].to_numpy(), sizes),
+                        "run": np.concatenate(found).view(np.int64),
+                        "rest": np.concatenate(rest),
+                        "length": np.repeat(lengths, sizes),
+                    }
+                )
+
+    return run
+
+
+def _verify(least: float):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            pairs = zip(b["words"], b["other_words"])
+            close = [similarity(_codes(x), _codes(y), least) >= least for x, y in pairs]
+            yield b.loc[close, ["doc_id", "other"]]
 
     return run
 
@@ -155,6 +200,13 @@ def connected(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("doc_id"), F.col("b").alias("group_id"))
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` as a compressed table in the shared checkpoint folder, far smaller than a checkpoint."""
+    path = scratch_path(df.sparkSession, f"near-duplicates-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """One row per document: doc_id, group_id, kept.
 
@@ -164,59 +216,50 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     documents with a NULL id stay alone.  Rows that repeat an id are one
     document and give one row.
     """
-    schema = "doc_id long, content array<long>, signatures array<long>"
     known = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketches = cut_lineage(known.mapInPandas(_sketch, schema))
+    known = _stored(known.mapInPandas(_read_words, "doc_id long, content array<long>, words binary"))
 
     # Equal texts need no comparison: only the first of them goes on.
-    first = sketches.groupBy("content").agg(F.min("doc_id").alias("first"))
-    placed = sketches.join(first, "content")
-    copies = placed.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct()
-    buckets = placed.where("doc_id = first").select("doc_id", F.posexplode("signatures").alias("n", "signature"))
-    shared = buckets.groupBy("n", "signature").agg(
-        F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count(F.lit(1)).alias("members")
-    )
-    buckets = cut_lineage(buckets.join(shared.where("low < high").select("n", "signature", "members"), ["n", "signature"]))
-    company = buckets.groupBy("doc_id").agg(F.sum("members").alias("company"))
-    buckets = cut_lineage(buckets.drop("members").join(company, "doc_id"))
-    words = cut_lineage(
-        known.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi").mapInPandas(
-            _read_words, "doc_id long, words binary"
-        )
-    )
-
-    links, groups, turn = None, None, 0
-    while True:
-        members = buckets.withColumn("group_id", F.col("doc_id"))
+    first = known.groupBy("content").agg(F.min("doc_id").alias("first"))
+    copies = known.select("doc_id", "content").join(first, "content").where("doc_id <> first").distinct()
+    copies = _stored(copies)
+    texts = known.join(copies, ["doc_id", "content"], "left_anti").select("doc_id", "words")
+
+    counts = docs.sparkSession.sparkContext.broadcast(run_counts(texts))
+    rare = _stored(texts.mapInPandas(_rare(counts, least), "doc_id long, run long, rest int, length int"))
+    shared = rare.groupBy("run").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    rare = _stored(rare.join(shared, "run"))
+    company = _stored(rare.groupBy("doc_id").agg(F.sum("members").alias("company")))
+    rare = _stored(rare.drop("members").join(company, "doc_id"))
+    words = _stored(texts.join(company, "doc_id", "left_semi"))
+
+    # From the first run that two texts share on, both must have as many runs left as they need in common.
+    enough = F.least("rest", "other_rest") >= (F.col("length") + F.col("other_length")) * (least / (1 + least)) - _SLACK
+    other = {"doc_id": "other", "group_id": "other_group", "rest": "other_rest", "length": "other_length"}
+    copies = copies.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    links, groups = copies, None
+    for turn in range(LEADERS + 1):
+        members = rare.withColumn("group_id", F.col("doc_id"))
         if groups is not None:
-            members = buckets.join(groups, "doc_id", "left").withColumn("group_id", F.coalesce("group_id", "doc_id"))
+            members = rare.join(groups, "doc_id", "left").withColumn("group_id", F.coalesce("group_id", "doc_id"))
         group = F.lit(0) if turn == 0 else F.xxhash64("group_id", F.lit(turn))
-        order = F.struct(group.alias("group"), (-F.col("company")).alias("alone"))
-        leaders = members.groupBy("n", "signature").agg(
-            F.min(F.struct(order.alias("order"), F.col("doc_id").alias("leader"), F.col("group_id").alias("leader_group"))).alias("x"),
-            F.min("group_id").alias("low"),
-            F.max("group_id").alias("high"),
-        )
-        pairs = (
-            members.join(leaders.where("low < high").select("n", "signature", "x.*"), ["n", "signature"])
-            .where("group_id <> leader_group")
-            .select("doc_id", "leader")
-            .distinct()
-        )
+        leader = F.struct(group.alias("group"), (-F.col("company")).alias("alone"), *(F.col(a).alias(b) for a, b in other.items()))
+        open_runs = members.groupBy("run").agg(
+            F.min(leader).alias("x"), F.min("group_id").alias("low"), F.max("group_id").alias("high")
+        ).where("low < high")
+        if turn < LEADERS:
+            others, apart = open_runs.select("run", "x.*"), F.col("group_id") != F.col("other_group")
+        else:
+            members = _stored(members.join(open_runs.select("run"), "run", "left_semi"))
+            others, apart = members.select("run", *(F.col(a).alias(b) for a, b in other.items())), F.col("group_id") < F.col("other_group")
+        pairs = members.join(others, "run").where(apart & enough).select("doc_id", "other").distinct()
         compared = pairs.join(words, "doc_id").join(
-            words.select(F.col("doc_id").alias("leader"), F.col("words").alias("leader_words")), "leader"
-        )
-        found = cut_lineage(
-            compared.mapInPandas(_verify(least), "doc_id long, leader long").toDF("a", "b")
+            words.select(F.col("doc_id").alias("other"), F.col("words").alias("other_words")), "other"
         )
-        turn += 1
-        if found.isEmpty():
-            if turn > 1:
-                break
-            continue
-        links = (copies if links is None else links).union(found)
-        groups = connected(links)
-        links = groups.select(F.col("doc_id").alias("a"), F.col("group_id").alias("b"))
+        found = cut_lineage(compared.mapInPandas(_verify(least), "doc_id long, other long").toDF("a", "b"))
+        if not found.isEmpty():
+            groups = connected(links.union(found))
+            links = groups.select(F.col("doc_id").alias("a"), F.col("group_id").alias("b"))
 
     groups = (connected(copies) if groups is None else groups).withColumnRenamed("doc_id", "_id")
     ids = docs.select("doc_id").where("doc_id IS NOT NULL").distinct()

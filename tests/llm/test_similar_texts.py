@@ -46,6 +46,16 @@ def test_groups_equal_comparing_all_pairs(make_docs, prose):
     assert all(r.kept == (r.doc_id == r.group_id) for r in got)
 
 
+def test_near_copies_on_a_common_template(make_docs, prose):
+    template = prose(250)
+    # The two texts of a pair share some words of their own besides the template.
+    texts = [f"{template} {own} {prose(28)}" for own in [prose(20) for _ in range(100)] for _ in range(2)]
+    expected = plain_components(texts, 0.8)
+    assert len(set(expected.values())) == 100
+    got = near_duplicates.near_duplicates(make_docs(texts).repartition(5)).collect()
+    assert {r.doc_id: r.group_id for r in got} == expected
+
+
 def test_near_duplicates_of_odd_rows(make_docs, prose):
     text = prose(100)
     docs = make_docs([(None, text), (None, None), (3, text), (3, text), (5, text), (6, None)]).withColumn("group_id", F.lit(0))
