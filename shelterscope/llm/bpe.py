@@ -96,7 +96,7 @@ def _unpack(packed: bytes, size: int, kind=np.int32) -> np.ndarray:
 def _blocks(definition: str, want: str, parts: int = 1):
     """Split documents into blocks; give their word lists (``want`` = words) or the documents (``documents``).
 
-    Both ways make the same blocks, each named by a digest of its word list.
+    Both ways make the same blocks, each named by a digest of its place and its word list.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,8 +107,8 @@ def _blocks(definition: str, want: str, parts: int = 1):
         chars = done = 0
 
         def close() -> pa.RecordBatch:
-            # Documents without words need no list, so their block may have any name.
-            name = "\n".join(number) or f"{TaskContext.get().partitionId()} {done}"
+            # Copies of one text may fill several blocks with the same words; each is a group of its own.
+            name = "\n".join([f"{TaskContext.get().partitionId()} {done}", *number])
             block = hashlib.sha256(name.encode()).digest()[:16]
             if want == "words":
                 words: list[list[str]] = [[] for _ in range(parts)]

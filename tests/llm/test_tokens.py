@@ -45,6 +45,18 @@ def test_encoding_needs_no_unique_ids(make_docs):
     assert bpe.encode(make_docs([])).count() == 0
 
 
+def test_blocks_of_copies_stay_apart(make_docs, monkeypatch):
+    monkeypatch.setattr(bpe, "BLOCK_CHARS", 400)
+    docs = make_docs(["one text many times over"] * 200).repartition(2).cache()
+    blocks = docs.select("text", "doc_id").mapInArrow(
+        bpe._blocks(bpe.read_tokenizer(), "documents"), "_block binary, _size int, _words binary, doc_id long"
+    )
+    assert max(r["count"] for r in blocks.groupBy("_block").count().collect()) <= 6
+    ids = library().encode("one text many times over", add_special_tokens=False).ids
+    got = bpe.encode(docs).collect()
+    assert sorted(r.doc_id for r in got) == list(range(200)) and all(r.ids == ids for r in got)
+
+
 def test_counts_follow_random_edits(monkeypatch):
     encoding = token_counts.read_encoding()
     count = lambda t: len(encoding.encode_ordinary(t))
