@@ -16,7 +16,6 @@ different groups are compared.
 from __future__ import annotations
 
 import math
-import uuid
 from bisect import bisect_left
 from collections.abc import Iterator
 
@@ -26,8 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage, scratch_path
-from .common import fresh
+from ..session import cut_lineage
+from .common import fresh, stored
 from .words import WordCodes, mix, shingles
 
 RUN = 5
@@ -200,13 +199,6 @@ def connected(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("doc_id"), F.col("b").alias("group_id"))
 
 
-def _stored(df: DataFrame) -> DataFrame:
-    """``df`` as a compressed table in the shared checkpoint folder, far smaller than a checkpoint."""
-    path = scratch_path(df.sparkSession, f"near-duplicates-{uuid.uuid4().hex}")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """One row per document: doc_id, group_id, kept.
 
@@ -217,21 +209,21 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     document and give one row.
     """
     known = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    known = _stored(known.mapInPandas(_read_words, "doc_id long, content array<long>, words binary"))
+    known = stored(known.mapInPandas(_read_words, "doc_id long, content array<long>, words binary"))
 
     # Equal texts need no comparison: only the first of them goes on.
     first = known.groupBy("content").agg(F.min("doc_id").alias("first"))
     copies = known.select("doc_id", "content").join(first, "content").where("doc_id <> first").distinct()
-    copies = _stored(copies)
+    copies = stored(copies)
     texts = known.join(copies, ["doc_id", "content"], "left_anti").select("doc_id", "words")
 
     counts = docs.sparkSession.sparkContext.broadcast(run_counts(texts))
-    rare = _stored(texts.mapInPandas(_rare(counts, least), "doc_id long, run long, rest int, length int"))
+    rare = stored(texts.mapInPandas(_rare(counts, least), "doc_id long, run long, rest int, length int"))
     shared = rare.groupBy("run").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    rare = _stored(rare.join(shared, "run"))
-    company = _stored(rare.groupBy("doc_id").agg(F.sum("members").alias("company")))
-    rare = _stored(rare.drop("members").join(company, "doc_id"))
-    words = _stored(texts.join(company, "doc_id", "left_semi"))
+    rare = stored(rare.join(shared, "run"))
+    company = stored(rare.groupBy("doc_id").agg(F.sum("members").alias("company")))
+    rare = stored(rare.drop("members").join(company, "doc_id"))
+    words = stored(texts.join(company, "doc_id", "left_semi"))
 
     # From the first run that two texts share on, both must have as many runs left as they need in common.
     enough = F.least("rest", "other_rest") >= (F.col("length") + F.col("other_length")) * (least / (1 + least)) - _SLACK
@@ -250,7 +242,7 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
         if turn < LEADERS:
             others, apart = open_runs.select("run", "x.*"), F.col("group_id") != F.col("other_group")
         else:
-            members = _stored(members.join(open_runs.select("run"), "run", "left_semi"))
+            members = stored(members.join(open_runs.select("run"), "run", "left_semi"))
             others, apart = members.select("run", *(F.col(a).alias(b) for a, b in other.items())), F.col("group_id") < F.col("other_group")
         pairs = members.join(others, "run").where(apart & enough).select("doc_id", "other").distinct()
         compared = pairs.join(words, "doc_id").join(

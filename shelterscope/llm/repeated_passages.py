@@ -1,11 +1,11 @@
-"""Passages that several documents share, by a sparse suffix array.
-
-Only suffixes that start at a minimiser are kept: the smallest eight-word run
-of every window is chosen by content alone, so equal passages choose equal
-places, and a passage of ``LENGTH`` words has at least one.  Suffixes whose
-first run occurs once in the corpus are dropped.  The others are sorted across
-the cluster, each is compared with its neighbours, and matches are extended to
-the left.  Passages found from several places of a document merge.
+"""Passages that several documents share, by windows of words around chosen places.
+
+Every window of ``LENGTH`` words has a minimiser, its smallest run of eight
+words.  It is chosen by content alone, so equal windows have equal minimisers,
+and a window whose minimiser occurs once in the corpus occurs once itself.  The
+other windows meet by a hash of all their words.  The first of equal windows
+stays, the others are later occurrences, and the windows of a document merge
+into passages.
 """
 
 from __future__ import annotations
@@ -14,22 +14,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
-from .words import WORD, WordCodes, shingles
+from .common import stored
+from .words import WORD, WordCodes, mix, shingles
 
 LENGTH = 50
 RUN = 8
 WINDOW = LENGTH - RUN + 1  # runs per window: every LENGTH words hold one whole window
-SHARES = 64
-_SUFFIXES = 20_000  # rows handed on at a time
+_ROWS = 200_000  # windows handed on at a time, unless one text has more
 
 
 def minimisers(runs: np.ndarray) -> np.ndarray:
-    """Places of the smallest run of every window, the first of equals."""
+    """Place of the smallest run of every window, the first of equals."""
     if len(runs) < WINDOW:
         return np.empty(0, np.int64)
     # A run's place stands in its low bits, so that the minimum tells where it is.
@@ -40,7 +39,17 @@ def minimisers(runs: np.ndarray) -> np.ndarray:
         step = min(width, WINDOW - width)
         least = np.minimum(least[:-step], least[step:])
         width += step
-    return np.unique((least & low).astype(np.int64))
+    return (least & low).astype(np.int64)
+
+
+def window_codes(codes: np.ndarray) -> np.ndarray:
+    """A code for every LENGTH words."""
+    out, width = codes.copy(), 1
+    while width < LENGTH:  # codes of twice the width, until LENGTH is reached
+        step = min(width, LENGTH - width)
+        out = mix(mix(out[:-step] + np.uint64(width)) * np.uint64(31) + out[step:])
+        width += step
+    return out
 
 
 def _sampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -49,7 +58,7 @@ def _sampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sizes, places, found = [], [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
         for text in b["text"]:
             runs = shingles(words.codes(text), RUN)
-            at = minimisers(runs)
+            at = np.unique(minimisers(runs))
             sizes.append(len(at))
             places.append(at)
             found.append(runs[at])
@@ -57,122 +66,41 @@ def _sampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield out.assign(at=np.concatenate(places), run=np.concatenate(found).view(np.int64))
 
 
-def _suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The words after and (in reverse) before each chosen place, as bytes that sort like the words' codes."""
+def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The windows whose minimiser is among the given places."""
     words = WordCodes()
-    around = np.arange(-WINDOW, LENGTH)
-    columns = ["doc_id", "text_key", "at", "after", "before"]
-    for b in batches:
-        rows: list[tuple] = []
-        for doc_id, key, text, at in b.itertuples(index=False):
-            codes = words.codes(text).astype(np.uint32)
-            # Beyond its ends a text holds a code of its own, which no other text matches.
-            end = np.uint32(hash((doc_id, key)) & 0xFFFFFFFF)
-            padded = np.concatenate([np.full(WINDOW, end), codes, np.full(LENGTH, end)]).astype(">u4")
-            at = np.sort(np.asarray(at, np.int64))
-            for some in np.array_split(at, len(at) // _SUFFIXES + 1):
-                near = padded[some[:, None] + WINDOW + around]
-                after, before = near[:, WINDOW:], near[:, WINDOW - 1 :: -1]
-                rows += [(doc_id, key, i, x.tobytes(), y.tobytes()) for i, x, y in zip(some.tolist(), after, before)]
-                if len(rows) >= _SUFFIXES:
-                    yield pd.DataFrame(rows, columns=columns)
-                    rows = []
-        if rows:
-            yield pd.DataFrame(rows, columns=columns)
-
-
-def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Words at the start of each row that two matrices share."""
-    equal = a == b
-    return np.where(equal.all(1), a.shape[1], equal.argmin(1))
-
-
-def _matches(after: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Words matched to the right and left of each row and the next, 0 where they make no full passage."""
-    right, left = _common(after[1:], after[:-1]), _common(before[1:], before[:-1])
-    long = right + left >= LENGTH
-    return np.where(long, right, 0), np.where(long, left, 0)
-
-
-def _matrix(column: pd.Series, width: int) -> np.ndarray:
-    return np.frombuffer(b"".join(column), ">u4").reshape(-1, width)
-
 
-def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Compare neighbours of a sorted partition.
+    def frame(rows: list[tuple]) -> pd.DataFrame:
+        ids, keys, starts, found = zip(*rows)
+        sizes = [len(x) for x in starts]
+        out = pd.DataFrame({"doc_id": pd.Series(ids, dtype=kind), "text_key": keys}).iloc[np.repeat(np.arange(len(rows)), sizes)]
+        return out.assign(start=np.concatenate(starts), window=np.concatenate(found).view(np.int64))
 
-    Gives a row per matching suffix: where its passage starts and ends, and the
-    run of neighbours (``chain``) it belongs to.  The first and last suffix of
-    the partition come along whole, for the comparison across partitions.
-    """
-    part, chain = TaskContext.get().partitionId(), 0
-    last, edge = None, True
     for b in batches:
-        if not len(b):
-            continue
-        rows = pd.concat([last, b], ignore_index=True) if last is not None else b.reset_index(drop=True)
-        right, left = _matches(_matrix(rows["after"], LENGTH), _matrix(rows["before"], WINDOW))
-        chains = chain + np.concatenate([[0], np.cumsum(right == 0)])
-        chain = int(chains[-1])
-        # Each pair tells both of its rows how far the match goes.
-        out = pd.concat(
-            [
-                pd.DataFrame({"row": i, "chain": chains[i], "start": -left, "end": right})[right > 0]
-                for i in (np.arange(len(right)), np.arange(1, len(right) + 1))
-            ]
-        )
-        found = rows.loc[out["row"], ["doc_id", "text_key", "at"]].reset_index(drop=True)
-        found["start"] = found["at"] + out["start"].to_numpy()
-        found["end"] = found["at"] + out["end"].to_numpy()
-        found["part"], found["chain"] = part, out["chain"].to_numpy()
-        yield found.assign(after=None, before=None, edge=None)
-        if edge:
-            yield rows.iloc[:1].assign(start=0, end=0, part=part, chain=chains[0], edge=0)[list(_COLUMNS)]
-            edge = False
-        last = rows.iloc[-1:]
-    if last is not None:
-        yield last.assign(start=0, end=0, part=part, chain=chain, edge=1)[list(_COLUMNS)]
-
-
-_COLUMNS = ("doc_id", "text_key", "at", "start", "end", "part", "chain", "after", "before", "edge")
-
-
-def _across(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Compare the last suffix of each partition with the first of the next; two rows a partition."""
-    frames = list(batches)
-    if not frames:
-        return
-    rows = pd.concat(frames).sort_values(["part", "edge"], ignore_index=True)
-    right, left = _matches(_matrix(rows["after"], LENGTH), _matrix(rows["before"], WINDOW))
-    root = list(zip(rows["part"], rows["chain"]))
-    out = []
-    for i in range(1, len(rows)):
-        if root[i] == (rows["part"][i - 1], rows["chain"][i - 1]):
-            root[i] = root[i - 1]  # the whole partition is one chain
-        elif rows["edge"][i] == 0 and right[i - 1]:
-            root[i] = root[i - 1]
-            for j in (i - 1, i):
-                at = rows["at"][j]
-                out.append((rows["doc_id"][j], rows["text_key"][j], at - left[i - 1], at + right[i - 1], *_own(rows, j), *root[i]))
-    yield pd.DataFrame(out, columns=["doc_id", "text_key", "start", "end", "part", "chain", "root_part", "root_chain"])
-
-
-def _own(rows: pd.DataFrame, i: int) -> tuple[int, int]:
-    return rows["part"][i], rows["chain"][i]
+        rows, size, kind = [], 0, b["doc_id"].dtype
+        for doc_id, key, text, places in b.itertuples(index=False):
+            codes = words.codes(text)
+            start = np.flatnonzero(np.isin(minimisers(shingles(codes, RUN)), places))
+            rows.append((doc_id, key, start, window_codes(codes)[start]))
+            size += len(start)
+            if size >= _ROWS:
+                yield frame(rows)
+                rows, size = [], 0
+        if rows:
+            yield frame(rows)
 
 
 def _merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Join overlapping passages of a document; a joined passage is first only where all its parts are."""
+    """Join overlapping windows of a document, first and later occurrences apart."""
     for b in batches:
         out = []
-        for doc_id, key, spans in b.itertuples(index=False):
+        for doc_id, key, windows in b.itertuples(index=False):
             merged: list[list] = []
-            for s in sorted((s["later"], s["start"], s["end"]) for s in spans):
-                later, start, end = s
+            for later, start in sorted((w["later"], w["start"]) for w in windows):
                 if merged and merged[-1][0] == later and start <= merged[-1][2]:
-                    merged[-1][2] = max(merged[-1][2], end)
+                    merged[-1][2] = start + LENGTH
                 else:
-                    merged.append([later, start, end])
+                    merged.append([later, start, start + LENGTH])
             out += [(doc_id, key, start, end, later) for later, start, end in merged]
         yield pd.DataFrame(out, columns=["doc_id", "text_key", "start_word", "end_word", "later"])
 
@@ -183,9 +111,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     A passage is at least LENGTH words (lowercase, without punctuation) that
     also stand elsewhere in the corpus; words count from 0, ``end_word`` is
     exclusive.  ``later`` is false for the first occurrence, by document id and
-    place.  ``text_key`` is a hash of the text.  Rows that repeat id and text
-    are one document; documents with a NULL id count as the last.  Shorter and
-    NULL texts have no passages.
+    place; a document can hold both kinds, which may overlap, and every word of
+    a later one also stands further ahead in the corpus.  ``text_key`` is a
+    hash of the text.  Rows that repeat id and text are one document; documents
+    with a NULL id count as the last.  Shorter and NULL texts have no passages.
     """
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").where("text IS NOT NULL")
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -200,44 +129,18 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     chosen = texts.join(
         places, texts["doc_id"].eqNullSafe(places["_id"]) & (texts["text_key"] == places["_key"])
     ).select("doc_id", "text_key", "text", "places")
-    # Sorting reads the suffixes twice, first for the bounds of its partitions.
-    suffixes = cut_lineage(chosen.mapInPandas(_suffixes, f"{key}, at int, after binary, before binary"))
-    order = ["after", "doc_id", "text_key", "at"]
-    ordered = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-    compared = cut_lineage(
-        ordered.mapInPandas(
-            _compare, f"{key}, at int, start int, end int, part int, chain long, after binary, before binary, edge int"
-        )
-    )
-    edges = compared.where("edge IS NOT NULL").coalesce(1)
-    across = cut_lineage(
-        edges.mapInPandas(
-            _across, f"{key}, start int, end int, part int, chain long, root_part int, root_chain long"
-        )
-    )
-
-    spans = compared.where("edge IS NULL").select("doc_id", "text_key", "start", "end", "part", "chain")
-    spans = spans.union(across.select(spans.columns))
-    roots = across.select("part", "chain", "root_part", "root_chain").distinct()  # two a partition at most
-    spans = spans.join(F.broadcast(roots), ["part", "chain"], "left").select(
-        "doc_id",
-        "text_key",
-        "start",
-        "end",
-        F.coalesce("root_part", "part").alias("part"),
-        F.coalesce("root_chain", "chain").alias("chain"),
-    )
+    windows = stored(chosen.mapInPandas(_windows, f"{key}, start int, window long"))
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key", "start")
-    # A passage may stand in a large part of all documents, so its rows are dealt into shares.
-    spans = spans.withColumn("share", F.pmod(F.xxhash64("doc_id", "text_key", "start"), F.lit(SHARES)))
-    first = spans.groupBy("part", "chain", "share").agg(F.min(place).alias("first"))
-    first = first.withColumn("first", F.min("first").over(Window.partitionBy("part", "chain")))
+    # Rows that repeat id and text have equal places, so they alone make no passage.
+    equal = windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("final"))
+    # Stored, so that Spark can split a frequent window in the join.
+    first = stored(equal.where("first < final").select("window", "first"))
     same_text = (F.col("doc_id").eqNullSafe(F.col("first.doc_id"))) & (F.col("text_key") == F.col("first.text_key"))
     later = ~(same_text & (F.col("start") < F.col("first.start") + LENGTH))
     return (
-        spans.join(first, ["part", "chain", "share"])
+        windows.join(first, "window")
         .groupBy("doc_id", "text_key")
-        .agg(F.collect_set(F.struct(later.alias("later"), "start", "end")).alias("spans"))
+        .agg(F.collect_set(F.struct(later.alias("later"), "start")).alias("windows"))
         .mapInPandas(_merge, f"{key}, start_word int, end_word int, later boolean")
     )
 

@@ -106,3 +106,12 @@ def test_later_passages_are_cut_out(make_docs, prose):
     got = sorted((r.doc_id or 9, r.text) for r in repeated_passages.drop_repeated_passages(docs).collect() if r.text is not None)
     assert got == [(1, passage), (1, passage), (2, f"{start}  {end}"), (9, "")]
     assert repeated_passages.repeated_passages(make_docs([])).count() == 0
+
+
+def test_passages_are_whole_where_others_quote_their_end(make_docs, prose):
+    passages = [prose(60) for _ in range(15)]
+    texts = [f"{prose(20)} {p} {prose(60)}" for p in passages for _ in range(2)]
+    texts += [f"{prose(50)} {' '.join(p.split()[30:])} {prose(50)}" for p in passages for _ in range(30)]
+    found = covered(repeated_passages.repeated_passages(make_docs(texts).repartition(4)).collect())
+    assert found.keys() == set(range(30))
+    assert all(words >= set(range(20, 80)) for words in found.values())
