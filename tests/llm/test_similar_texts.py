@@ -115,3 +115,12 @@ def test_passages_are_whole_where_others_quote_their_end(make_docs, prose):
     found = covered(repeated_passages.repeated_passages(make_docs(texts).repartition(4)).collect())
     assert found.keys() == set(range(30))
     assert all(words >= set(range(20, 80)) for words in found.values())
+
+
+def test_a_copy_of_every_word_stays(make_docs):
+    texts = []
+    for n in range(10):
+        words = [f"w{n}x{i}" for i in range(70)]
+        texts += [" ".join(words[:55]), " ".join(words), " ".join(words[12:])]
+    left = [r.text for r in repeated_passages.drop_repeated_passages(make_docs(texts)).collect()]
+    assert sorted(" ".join(left).split()) == sorted({w for t in texts for w in t.split()})
