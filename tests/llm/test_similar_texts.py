@@ -124,3 +124,12 @@ def test_a_copy_of_every_word_stays(make_docs):
         texts += [" ".join(words[:55]), " ".join(words), " ".join(words[12:])]
     left = [r.text for r in repeated_passages.drop_repeated_passages(make_docs(texts)).collect()]
     assert sorted(" ".join(left).split()) == sorted({w for t in texts for w in t.split()})
+
+
+def test_repeated_rows_make_no_passages(make_docs, prose):
+    alone, end = prose(120), prose(70)
+    again = f"{prose(30)} {end}"
+    docs = make_docs([(1, alone), (1, alone), (2, f"{prose(9)} {end}"), (3, again), (3, again)])
+    rows = repeated_passages.repeated_passages(docs).collect()
+    assert sorted((r.doc_id, r.start_word, r.end_word, r.later) for r in rows) == [(2, 9, 79, False), (3, 30, 100, True)]
+    assert repeated_passages.drop_repeated_passages(docs).count() == 5
