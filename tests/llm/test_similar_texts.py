@@ -109,11 +109,11 @@ def test_later_passages_are_cut_out(make_docs, prose):
 
 
 def test_passages_are_whole_where_others_quote_their_end(make_docs, prose):
-    passages = [prose(60) for _ in range(15)]
+    passages = [prose(60) for _ in range(40)]
     texts = [f"{prose(20)} {p} {prose(60)}" for p in passages for _ in range(2)]
     texts += [f"{prose(50)} {' '.join(p.split()[30:])} {prose(50)}" for p in passages for _ in range(30)]
     found = covered(repeated_passages.repeated_passages(make_docs(texts).repartition(4)).collect())
-    assert found.keys() == set(range(30))
+    assert found.keys() == set(range(80))
     assert all(words >= set(range(20, 80)) for words in found.values())
 
 
