@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from ..sources.tables import read_table
-from . import bpe, exact_dedup, language_id, line_dedup, mixing, near_duplicates, repeated_passages, token_counts
-from . import top_k_search, toxicity
-from .common import training_row
+from . import alignment, bpe, exact_dedup, language_id, line_dedup, mixing, near_duplicates, packing, repeated_passages
+from . import token_counts, top_k_search, toxicity
+from .common import stored, training_row
 
 TOXIC_FROM = 0.7
 
@@ -104,3 +104,14 @@ def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def texts_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier passage of three lines."""
     return line_dedup.drop_repeated_lines(read_table(spark, base_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The pieces of every document and their places in training sequences of 2048 tokens."""
+    pieces = packing.cut_pieces(read_table(spark, base_dir, "documents"), with_ids=False)
+    return packing.pack(pieces)
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document, how the tokens of a byte-level and a sentencepiece tokenizer line up."""
+    return alignment.score_links(stored(alignment.align(read_table(spark, base_dir, "documents"))))
