@@ -51,7 +51,15 @@ def piece_bytes(model) -> list[bytes]:
     ]
 
 
-_GROUPED = "a array<int>, b array<int>, a_sizes array<int>, b_sizes array<int>"
+_ALIGNED = "n_a long, n_b long, n_groups long, tokens binary"
+
+
+def _unpack(row: tuple[int, int, int, bytes]) -> list[np.ndarray]:
+    """Ids and group sizes of a text's tokens, as ``align`` packs them."""
+    n_a, n_b, n_groups, packed = row
+    size = 4 * (n_a + n_b + 2 * n_groups)
+    values = np.frombuffer(pa.decompress(packed, size, "zstd", asbytes=True) if size else b"", "<i4")
+    return np.split(values, np.cumsum([n_a, n_b, n_groups]))
 
 
 def align(
@@ -60,11 +68,11 @@ def align(
     """Tokens of every text by a byte-level tokenizer (``a``) and a sentencepiece model (``b``), in common groups.
 
     Both read the text behind a space, which the second adds by itself; special
-    tokens written out in a text are plain text.  ``a_sizes[i]`` and
-    ``b_sizes[i]`` say how many tokens of each the group i holds.  A token
-    overlaps only tokens of its own group.  All four arrays are empty for a text
-    that is NULL or empty, or that one of the tokenizers doesn't give back byte
-    for byte.  Rows need no unique id; repeated rows stay.
+    tokens written out in a text are plain text.  Gives the columns ``keep``, the
+    numbers of tokens and groups, and the tokens themselves in packed form, which
+    ``groups`` and ``score_links`` read.  There are no tokens for a text that is
+    NULL or empty, or that one of the tokenizers doesn't give back byte for byte.
+    Rows need no unique id; repeated rows stay.
 
     The files default to ``byte_bpe_50k.json`` and ``piece_bpe_32k.model`` in the
     folder TOKENIZER_DIR names.
@@ -84,49 +92,68 @@ def align(
             a_bytes[i] = token
         b_bytes = piece_bytes(pieces)
         a_length, b_length = (np.array([len(t) for t in x], np.int64) for x in (a_bytes, b_bytes))
-        none = np.empty(0, np.int32)
 
-        def groups(text: str | None) -> tuple[np.ndarray, ...]:
+        def grouped(text: str | None) -> tuple[int, int, int, bytes]:
             if not text:
-                return none, none, none, none
+                return 0, 0, 0, b""
             a = encode(" " + text, disallowed_special=())
             b = pieces.encode(text, num_threads=1)
             whole = (" " + text).encode()
             if b"".join(map(a_bytes.__getitem__, a.tolist())) != whole or b"".join(map(b_bytes.__getitem__, b)) != whole:
-                return none, none, none, none
-            b = np.array(b, np.int32)
-            ends = common_ends(np.cumsum(a_length[a]), np.cumsum(b_length[b]))
-            return a.astype(np.int32), b, *(np.diff(x, prepend=-1).astype(np.int32) for x in ends)
+                return 0, 0, 0, b""
+            a_ends, b_ends = common_ends(np.cumsum(a_length[a]), np.cumsum(b_length[b]))
+            values = np.concatenate([a, b, np.diff(a_ends, prepend=-1), np.diff(b_ends, prepend=-1)]).astype("<i4")
+            return len(a), len(b), len(a_ends), pa.compress(values.tobytes(), "zstd", asbytes=True)
 
         for whole in batches:
             for at in range(0, whole.num_rows, _ROWS):
                 rows = whole.slice(at, _ROWS)
-                found = zip(*(groups(t.as_py()) for t in rows.column(0)))
-                arrays = [_lists(list(x)) for x in found]
+                *numbers, packed = zip(*(grouped(t.as_py()) for t in rows.column(0)))
+                new = [*(pa.array(x, pa.int64()) for x in numbers), pa.array(packed, pa.binary())]
                 yield pa.RecordBatch.from_arrays(
-                    [*rows.columns[1:], *arrays], [*rows.schema.names[1:], "a", "b", "a_sizes", "b_sizes"]
+                    [*rows.columns[1:], *new], [*rows.schema.names[1:], "n_a", "n_b", "n_groups", "tokens"]
                 )
 
-    kept = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.select(*keep).schema)
-    return docs.select(F.col("text").alias("_text"), *keep).mapInArrow(run, kept + _GROUPED)
+    return docs.select(F.col("text").alias("_text"), *keep).mapInArrow(run, _columns(docs, keep) + _ALIGNED)
 
 
-def _lists(arrays: list[np.ndarray]) -> pa.Array:
-    offsets = np.cumsum([0, *map(len, arrays)], dtype=np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(arrays)))
+def _columns(df: DataFrame, names: tuple[str, ...]) -> str:
+    return "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in df.select(*names).schema)
 
 
 class _Rows:
     """The groups of several texts, laid end to end."""
 
     def __init__(self, batch: pa.RecordBatch):
-        columns = [batch.column(c) for c in ("a", "b", "a_sizes", "b_sizes")]
-        self.a, self.b, self.a_sizes, self.b_sizes = (c.flatten().to_numpy() for c in columns)
-        self.n_a, self.n_b, self.n_groups, _ = (np.diff(c.offsets.to_numpy()).astype(np.int64) for c in columns)
+        columns = [batch.column(c) for c in ("n_a", "n_b", "n_groups", "tokens")]
+        self.n_a, self.n_b, self.n_groups = (c.to_numpy() for c in columns[:3])
+        texts = map(_unpack, zip(*(c.to_pylist() for c in columns)))
+        self.a, self.b, self.a_sizes, self.b_sizes = map(np.concatenate, zip(*texts))
         self.a_ends, self.b_ends = (np.cumsum(x, dtype=np.int64) for x in (self.a_sizes, self.b_sizes))
         self.links = self.a[self.a_ends - 1].astype(np.int64) << 32 | self.b[self.b_ends - 1]
 
 
+def groups(aligned: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` and ``groups``: for each group the ids ``a`` and ``b`` that cover the same bytes.
+
+    A token overlaps only tokens of its own group.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, _ROWS):
+                b = whole.slice(at, _ROWS)
+                rows = _Rows(b)
+                lists = lambda ends, values: pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), values)
+                sides = [lists(rows.a_ends, pa.array(rows.a)), lists(rows.b_ends, pa.array(rows.b))]
+                found = lists(np.cumsum(rows.n_groups), pa.StructArray.from_arrays(sides, ["a", "b"]))
+                yield pa.RecordBatch.from_arrays([*b.columns[4:], found], [*b.schema.names[4:], "groups"])
+
+    return aligned.select("n_a", "n_b", "n_groups", "tokens", *keep).mapInArrow(
+        run, _columns(aligned, keep) + "groups array<struct<a: array<int>, b: array<int>>>"
+    )
+
+
 def link_counts(aligned: DataFrame) -> DataFrame:
     """How often each token ``a`` ends together with each token ``b``: columns ``link`` (a << 32 | b) and ``count``.
 
@@ -137,12 +164,13 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links, counts = np.empty(0, np.int64), np.empty(0, np.int64)
         for b in batches:
-            new, n = np.unique(_Rows(b).links, return_counts=True)
-            links, at = np.unique(np.concatenate([links, new]), return_inverse=True)
-            counts = np.bincount(at, np.concatenate([counts, n]), len(links)).astype(np.int64)
+            for start in range(0, b.num_rows, _ROWS):
+                new, n = np.unique(_Rows(b.slice(start, _ROWS)).links, return_counts=True)
+                links, at = np.unique(np.concatenate([links, new]), return_inverse=True)
+                counts = np.bincount(at, np.concatenate([counts, n]), len(links)).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(links), pa.array(counts)], ["link", "count"])
 
-    parts = aligned.select("a", "b", "a_sizes", "b_sizes").mapInArrow(run, "link long, count long")
+    parts = aligned.select("n_a", "n_b", "n_groups", "tokens").mapInArrow(run, "link long, count long")
     return parts.groupBy("link").agg(F.sum("count").alias("count"))
 
 
@@ -206,6 +234,7 @@ def score_links(aligned: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> Data
                     [*b.schema.names[4:], *names, "groups_sha256"],
                 )
 
-    kept = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in aligned.select(*keep).schema)
     columns = ", ".join(f"{c} long" for c in names)
-    return aligned.select("a", "b", "a_sizes", "b_sizes", *keep).mapInArrow(run, f"{kept}{columns}, groups_sha256 string")
+    return aligned.select("n_a", "n_b", "n_groups", "tokens", *keep).mapInArrow(
+        run, f"{_columns(aligned, keep)}{columns}, groups_sha256 string"
+    )

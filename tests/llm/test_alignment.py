@@ -52,7 +52,9 @@ def test_groups_and_links_equal_the_plain_version(make_docs, prose):
     texts = [None, "", " ", "a ▁ sign", "<0x41>", prose(2000), "x" * 3000]
     texts += ["".join(rng.choice(parts) for _ in range(30)) for _ in range(40)] + [prose(20)] * 3
     docs = make_docs(texts).withColumn("a", F.lit("other")).repartition(3).cache()
-    got = {r.doc_id: r for r in alignment.score_links(alignment.align(docs).cache()).collect()}
+    aligned = alignment.align(docs).cache()
+    got = {r.doc_id: r for r in alignment.score_links(aligned).collect()}
+    listed = {r.doc_id: r.groups for r in alignment.groups(aligned).collect()}
 
     folder = os.environ["TOKENIZER_DIR"]
     bytes_tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
@@ -72,6 +74,8 @@ def test_groups_and_links_equal_the_plain_version(make_docs, prose):
             inside = lambda x: ",".join(str(i) for i, e in x if start < e <= end)
             groups.append(f"{inside(a)}|{inside(b)}")
             start = end
+        written = [f"{','.join(map(str, g.a))}|{','.join(map(str, g.b))}" for g in listed[i]]
+        assert written == groups
         digest = hashlib.sha256(";".join(groups).encode()).hexdigest() if a else ""
         sums = len([x for x in found if counts[x] == best[x[1]]]), sum(counts[x] for x in found)
         r = got[i]
