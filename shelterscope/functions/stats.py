@@ -75,7 +75,7 @@ def zero_if_missing_sql(name: str) -> str:
     Spark as one SQL string: built from Column objects they would cost
     several JVM round trips per term.
     """
-    return f"coalesce(nanvl(cast({quoted(name)} as double), 0D), 0D)"
+    return f"coalesce(nanvl(try_cast({quoted(name)} as double), 0D), 0D)"
 
 
 def string_literal_sql(text: str) -> str:
@@ -92,7 +92,7 @@ def double_literal_sql(value: float) -> str:
 
 
 def zero_if_missing(c: Column | str) -> Column:
-    """NULL and NaN as 0.0 (features for learners)."""
+    """NULL, NaN and text that is no number as 0.0 (features for learners)."""
     col = F.col(c) if isinstance(c, str) else c
-    d = col.cast("double")
+    d = col.try_cast("double")
     return F.coalesce(F.nanvl(d, F.lit(0.0)), F.lit(0.0))

@@ -144,6 +144,15 @@ def allocation_vs_policy(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def complete_allocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Planned vehicles per zone and shelter for every state and policy, dealt by the policy's shares where no plan exists."""
+    from .operators import planning
+
+    return planning.complete_allocations(
+        _t(spark, folder, "demand_states"), _t(spark, folder, "shelter_policies"), _t(spark, folder, "zone_allocations")
+    )
+
+
 def distance_features(spark: SparkSession, folder: str) -> DataFrame:
     """Per scenario: vehicles assigned and mean distance to the assigned shelter."""
     return _features().distance_features(
@@ -292,7 +301,7 @@ def align_features(spark: SparkSession, folder: str, model: str | None = None) -
     from .plans import training
 
     inp = _planning(spark, folder)
-    grid, _ = training.grid_features(inp)
+    grid = training.grid_features(inp)
     own = lambda: training.select_features(grid, training.MLP_PREFIXES)
     inputs = SurrogateBundle.load(spark, model).inputs if model else own()
     aligned, _missing = training.align_features(grid, inputs)
@@ -307,6 +316,16 @@ def holdout_split(spark: SparkSession, folder: str, test_size: float = 0.1, seed
     return split.holdout_split(training.labelled(_checkpointed_metrics(spark, folder)), test_size, seed)
 
 
+def train_valid_split(
+    spark: SparkSession, folder: str, valid_size: float = 0.1, seed: int = 43, test_size: float = 0.1
+) -> DataFrame:
+    """The training scenarios, and which of them choose the neural surrogate's epoch."""
+    from .models import split
+
+    flags = holdout_split(spark, folder, test_size, seed)
+    return split.train_valid_split(flags.where(~flags["is_test"]), valid_size, seed)
+
+
 def assign_folds(spark: SparkSession, folder: str, k: int = 5, seed: int = 43) -> DataFrame:
     """Seeded folds over the training part of the hold-out split."""
     from .models import split
@@ -414,6 +433,11 @@ def screen_policies(
     return _screen("screen_policies", spark, folder, k=k, target=target, model=model)
 
 
+def screening_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per state the surrogate never saw, how close its preferred policy comes to the best simulated one."""
+    return _screen("screening_backtest", spark, folder)
+
+
 def parity_table(spark: SparkSession, folder: str) -> DataFrame:
     """Actual against predicted route length per test scenario."""
     return _screen("parity_table", spark, folder)

@@ -31,6 +31,17 @@ def holdout_split(labelled: DataFrame, test_size: float = 0.1, seed: int = 43, k
     return pos.select(*keys, (F.col("_pos") <= k).alias("is_test"))
 
 
+def train_valid_split(train_keys: DataFrame, valid_size: float = 0.1, seed: int = 43, keys=KEY) -> DataFrame:
+    """Per key of the training part: ``is_valid`` marking exactly ceil(n * valid_size) of the n keys for validation.
+
+    The draw is independent of the one between training and test, so both can share a seed.
+    """
+    distinct = train_keys.select(*keys).distinct()
+    k = math.ceil(distinct.count() * float(valid_size))
+    pos = _hash_order(distinct, keys, seed, "validation")
+    return pos.select(*keys, (F.col("_pos") <= k).alias("is_valid"))
+
+
 def assign_folds(train_keys: DataFrame, k: int = 5, seed: int = 43, keys=KEY) -> DataFrame:
     """Per key: ``fold`` in 0 ... k-1, dealt round-robin in seeded hash order (sizes differ by at most one)."""
     pos = _hash_order(train_keys.select(*keys).distinct(), keys, seed, "folds")

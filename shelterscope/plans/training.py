@@ -10,14 +10,15 @@ Spark.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.stats import quoted, zero_filled, zero_if_missing_sql
 from ..operators import features as feat
-from ..operators.scenario import TARGETS
+from ..operators.planning import unplanned_allocations
+from ..operators.scenario import TARGETS, scenario_grid
 from ..sources.tables import SHELTERS, ZONES
 
 KEY = ["state_id", "policy_id"]
@@ -89,12 +90,17 @@ def model_input_matrix(table: DataFrame, prefixes=MLP_PREFIXES, exclude=()) -> D
 def align_features(df: DataFrame, inputs) -> tuple[DataFrame, list[str]]:
     """Bring ``df`` to a model's input list: missing inputs as 0.0, extras dropped, trained order.
 
+    The scenario's keys come first; a key that is an input, too, is not repeated.
     Returns the aligned frame and the list of inputs that were missing.
     """
     present = set(df.columns)
     missing = [c for c in inputs if c not in present]
-    cols = [f"{zero_if_missing_sql(c)} AS {quoted(c)}" if c in present else f"0D AS {quoted(c)}" for c in inputs]
     keys = [quoted(k) for k in KEY if k in present]
+    cols = [
+        f"{zero_if_missing_sql(c)} AS {quoted(c)}" if c in present else f"0D AS {quoted(c)}"
+        for c in inputs
+        if quoted(c) not in keys
+    ]
     return df.selectExpr(*keys, *cols), missing
 
 
@@ -115,12 +121,26 @@ def training_frame(metrics: DataFrame, inp: PlanningInputs, prefixes=SURROGATE_P
     return zero_filled(joined, [*KEY, *TARGETS], cols), cols
 
 
-def grid_features(inp: PlanningInputs, prefixes=SURROGATE_PREFIXES, zones=None):
-    """Every state x policy pair with its features, for screening before simulation."""
-    from ..operators.scenario import scenario_grid
+def neural_frame(metrics: DataFrame, inp: PlanningInputs, zones=None):
+    """The training frame with the policy's own columns and its id as further inputs, text that is no number as 0.
+
+    Returns (frame, feature names).
+    """
+    frame, cols = training_frame(metrics, inp, SURROGATE_PREFIXES, zones)
+    policy = feat.policy_features(inp.policies)
+    own = [c for c in policy.columns if c != "policy_id"]
+    joined = frame.join(policy, "policy_id", "left")
+    return zero_filled(joined, [*KEY, *TARGETS], [*own, *cols]), ["policy_id", *own, *cols]
+
 
+def grid_features(inp: PlanningInputs, zones=None) -> DataFrame:
+    """Every state x policy pair with all planning features, for screening before simulation.
+
+    Pairs that were never planned get the allocation their policy's shares imply.
+    """
+    zones = list(zones) if zones is not None else feat.allocation_zones(inp.states)
+    dealt = unplanned_allocations(inp.states, inp.policies, inp.alloc)
+    f = scenario_features(replace(inp, alloc=inp.alloc.select(*dealt.columns).unionByName(dealt)), zones)
     grid = scenario_grid(inp.states, inp.policies).select(*KEY)
-    f = scenario_features(inp, zones)
     g = grid.join(f, KEY, "left").join(policy_columns(inp.policies), "policy_id", "left")
-    cols = select_features(g, prefixes)
-    return zero_filled(g, KEY, cols), cols
+    return zero_filled(g, KEY, [c for c in g.columns if c not in KEY])

@@ -25,6 +25,7 @@ CASES = {
     "policy_share_stats": "operators",
     "alloc_features": "operators",
     "allocation_vs_policy": "operators",
+    "complete_allocations": "operators",
     "distance_features": "operators",
     "unmatched_zones": "operators",
     "sector_totals": "operators",
