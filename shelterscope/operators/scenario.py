@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import broadcast_if_small
+from ..session import broadcast_if_small, cut_lineage, stored
+from ..sources.logs import log_catalog, name_below, read_trajectory_logs
 from ..sources.runs import KEY, run_catalog
 from .arrivals import healthy_vehicles
 
@@ -84,10 +85,13 @@ def scenario_outcomes(vehicles: DataFrame) -> DataFrame:
 
 
 def assemble_metrics(grid: DataFrame, catalog: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Left-join runs and outcomes onto the grid and apply the absent/failed/empty rules."""
-    g = grid.join(catalog.select(*KEY, "src_file", "n_bad_rows", "failed"), KEY, "left").join(
-        outcomes, KEY, "left"
-    )
+    """Left-join runs and outcomes onto the grid and apply the absent/failed/empty rules.
+
+    A catalog may give the ``reason`` why a run failed.
+    """
+    told = F.format_string("failed run: %d rows with NULL enterTime or leaveTime", F.col("n_bad_rows"))
+    catalog = catalog.withColumn("reason", F.col("reason") if "reason" in catalog.columns else told)
+    g = grid.join(catalog.select(*KEY, "src_file", "failed", "reason"), KEY, "left").join(outcomes, KEY, "left")
     has_file = F.col("src_file").isNotNull()
     ok = has_file & ~F.col("failed")
     arrived = F.when(ok, F.coalesce(F.col("n_arrived"), F.lit(0)))
@@ -101,10 +105,7 @@ def assemble_metrics(grid: DataFrame, catalog: DataFrame, outcomes: DataFrame) -
         ),
         *[F.when(ok, F.col(c)).cast("double").alias(c) for c in STAT_COLUMNS],
         "src_file",
-        F.when(
-            F.col("failed"),
-            F.format_string("failed run: %d rows with NULL enterTime or leaveTime", F.col("n_bad_rows")),
-        ).alias("error"),
+        F.when(F.col("failed"), F.col("reason")).alias("error"),
     )
 
 
@@ -121,6 +122,23 @@ def scenario_metrics(
     return assemble_metrics(scenario_grid(states, policies), catalog, outcomes)
 
 
+def metrics_from_logs(root: str, files: DataFrame, edges: DataFrame, states: DataFrame, policies: DataFrame) -> DataFrame:
+    """The metrics table from the simulator's CSV logs under ``root``.
+
+    ``files`` lists the logs by their path below ``root``, with the time each
+    was written (``written_at``).  The lines are parsed once, into a table in the
+    shared checkpoint folder.  A log that can't be read is a failed run with its
+    reason as ``error``; it stops no other log.
+    """
+    spark = files.sparkSession
+    rows, problems = read_trajectory_logs(spark, root, "*_trajectory.csv")
+    name = name_below("src_file", root)
+    catalog = cut_lineage(log_catalog(spark, root, files, problems.withColumn("src_file", name)))
+    rows = stored(rows.withColumn("src_file", name))
+    outcomes = scenario_outcomes(healthy_vehicles(rows, files, edges, catalog))
+    return assemble_metrics(scenario_grid(states, policies), catalog, outcomes)
+
+
 def retention_report(trajectories: DataFrame, files: DataFrame, edges: DataFrame) -> DataFrame:
     """Per healthy counted run with rows: rows and vehicles in total and kept by the arrived filter.
 

@@ -6,21 +6,30 @@ read as text cells, each file's header line is located (it is the line that
 names the columns), and cells are picked by the position its header gives.
 Files are listed with their size and modification time to form the file
 manifest, including header-only files, which have no data rows.
+
+A log is readable as a whole or not at all: one cell that is no whole number
+makes its run a failed one (``log_catalog``), and the other logs go on.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import broadcast_if_small
-from .runs import LOG_COLUMNS
+from .runs import KEY, LOG_COLUMNS, counted_files
 
 BOM = "\ufeff"
 # A comma with an even number of quotes after it stands between two cells.
 _CELL_END = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
+def name_below(path: str, root: str) -> Column:
+    """The path of a file below the folder ``root``."""
+    plain = F.url_decode(F.replace(F.col(path), F.lit("+"), F.lit("%2B")))
+    return F.substring_index(plain, root.rstrip("/") + "/", -1)
+
+
 def read_log_manifest(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
     """(src_file, n_bytes, written_at) for every file under ``root`` matching ``glob``."""
     listed = (
@@ -39,10 +48,10 @@ def read_log_manifest(spark: SparkSession, root: str, glob: str = "*") -> DataFr
 def read_trajectory_logs(spark: SparkSession, root: str, glob: str = "*.csv") -> tuple[DataFrame, DataFrame]:
     """Rows (src_file, vehID, linkID, seq, enterTime, leaveTime) and per-file parse problems.
 
-    Lines may hold any number of cells.  A value that is present but not an
-    integer is NULL in the rows and counted in the problems table (src_file,
-    reason).  A file whose header lacks one of the five columns, or that has
-    lines but no header, is listed there too and contributes no rows.
+    Lines may hold any number of cells.  A cell that holds no whole number is
+    NULL in the rows; a file with such cells is listed in the problems table
+    (src_file, reason).  A file whose header lacks one of the five columns, or
+    that has lines but no header, is listed there too and contributes no rows.
     """
     raw = (
         spark.read.option("recursiveFileLookup", "true")
@@ -62,18 +71,37 @@ def read_trajectory_logs(spark: SparkSession, root: str, glob: str = "*.csv") ->
     header_ok = broadcast_if_small(headers.where(F.col("missing") == "").drop("missing"))
     data = lines.where(~is_header).join(header_ok, "src_file")
     picked = {c: F.get("cells", F.col(f"p_{c}").cast("int") - 1) for c in LOG_COLUMNS}
-    rows = data.select(
-        "src_file",
-        *[F.nullif(picked[c], F.lit("")).try_cast("bigint").alias(c) for c in LOG_COLUMNS],
-        *[(F.nullif(picked[c], F.lit("")).isNotNull()
-           & F.nullif(picked[c], F.lit("")).try_cast("bigint").isNull()).alias(f"bad_{c}") for c in LOG_COLUMNS],
-    )
-    bad_any = F.greatest(*[F.col(f"bad_{c}").cast("int") for c in LOG_COLUMNS]) > 0
-    unparsable = rows.where(bad_any).groupBy("src_file").agg(
-        F.format_string("%d rows with a value that is not an integer", F.count(F.lit(1))).alias("reason")
+    whole = {c: F.when(picked[c].rlike(r"^[+-]?\d+$"), picked[c].try_cast("bigint")) for c in LOG_COLUMNS}
+    rows = data.select("src_file", *[whole[c].alias(c) for c in LOG_COLUMNS])
+    unreadable = rows.where(F.greatest(*[F.col(c).isNull() for c in LOG_COLUMNS])).groupBy("src_file").agg(
+        F.format_string("%d rows with a value that is no whole number", F.count(F.lit(1))).alias("reason")
     )
     no_columns = headers.where(F.col("missing") != "").select(
         "src_file", F.concat(F.lit("header lacks columns: "), F.col("missing")).alias("reason")
     )
-    problems = unparsable.unionByName(no_columns)
-    return rows.select("src_file", *LOG_COLUMNS), problems
+    return rows, unreadable.unionByName(no_columns)
+
+
+class NoLogsError(ValueError):
+    """No file name says which scenario it belongs to."""
+
+
+def log_catalog(spark: SparkSession, root: str, files: DataFrame, problems: DataFrame) -> DataFrame:
+    """The counted log of each scenario, whether its run ``failed``, and the ``reason``.
+
+    ``files`` lists the logs by their path below ``root``, and ``problems`` names
+    those that can't be read.  A counted log that isn't there, or is empty, has
+    failed, too.  Without any file name that fits a scenario this is an error.
+    """
+    counted = counted_files(files).select(*KEY, "src_file")
+    if counted.isEmpty():
+        raise NoLogsError(f"no file name under {root} ends simrun_<state>_<policy>_trajectory.csv")
+    there = read_log_manifest(spark, root, "*_trajectory.csv").select(
+        name_below("src_file", root).alias("src_file"), F.lit(True).alias("there")
+    )
+    reason = F.coalesce("reason", F.when(F.col("there").isNull(), "the log is missing or empty"))
+    return (
+        counted.join(there, "src_file", "left")
+        .join(problems, "src_file", "left")
+        .select(*KEY, "src_file", F.lit(0).alias("n_bad_rows"), reason.isNotNull().alias("failed"), reason.alias("reason"))
+    )

@@ -11,8 +11,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelterscope.operators import validation
-from shelterscope.operators.scenario import scenario_metrics
-from shelterscope.sources.logs import read_log_manifest, read_trajectory_logs
+from shelterscope.operators.scenario import metrics_from_logs, scenario_metrics
+from shelterscope.sources.logs import NoLogsError, read_log_manifest, read_trajectory_logs
 from shelterscope.sources.sinks import write_runs
 from shelterscope.sources.tables import read_table
 from shelterscope.streaming.refresh import current_version, refresh_metrics, stored_metrics
@@ -67,6 +67,43 @@ def test_logs_of_any_width_and_without_header(spark):
     assert set(reasons) == {"simrun_1_1", "simrun_1_2"} and "vehID" in reasons["simrun_1_1"]
 
 
+def test_metrics_from_four_kinds_of_log(spark):
+    root = tempfile.mkdtemp(prefix="logs-") + "/sim out"
+    head = "vehID,linkID,seq,enterTime,leaveTime\n"
+    # Made-up logs: a rerun counts instead of its first run, one value is no number, a column is missing.
+    logs = {
+        "a/simrun_1_1_trajectory.csv": head + "1,7,0,0,9\n",
+        "b/simrun_1_1_trajectory.csv": "note,leaveTime,enterTime,seq,linkID,vehID\nx,5,0,0,3,1\n,9,5,1,7,1\n,4,2,0,3,2\n",
+        "a/simrun_1_2_trajectory.csv": head + "1,7,0,0,9\n2,7,0,1.5,9\n",
+        "a/simrun_1_3_trajectory.csv": "vehID,linkID,seq,enterTime\n",
+        "a/simrun_2_1_trajectory.csv": head,
+        "a/simrun_2_2_trajectory.csv": head + "1,7,0,,9\n",
+        "a/simrun_2_3_trajectory.csv": "",
+    }
+    for name, text in logs.items():
+        _write(f"{root}/{name}", text)
+    listed = [(n, dt.datetime(2026, 1, 1 + (n[0] == "b"))) for n in [*logs, "a/simrun_3_1_trajectory.csv", "a/notes.txt"]]
+    files = spark.createDataFrame([(n, 1, t) for n, t in listed], "src_file string, n_bytes long, written_at timestamp")
+    edges = spark.createDataFrame([(0, "north", 5, "7")], "shelter_id long, shelter_name string, capacity_vehicles long, edge_id string")
+    states = spark.createDataFrame([(1, 4), (2, 4), (3, 4)], "state_id long, N_total long")
+    policies = spark.createDataFrame([(1,), (2,), (3,)], "policy_id long")
+    got = {(r.state_id, r.policy_id): r for r in metrics_from_logs(root, files, edges, states, policies).collect()}
+    assert len(got) == 9
+    good = got[1, 1]
+    assert (good.src_file, good.n_evac_arrived, good.arrival_rate, good.tt_mean, good.links_mean) == (
+        "b/simrun_1_1_trajectory.csv", 1, 0.25, 9.0, 2.0
+    )
+    empty = got[2, 1]
+    assert (empty.n_evac_arrived, empty.error, empty.tt_mean) == (0, None, None)
+    reasons = {(1, 2): "whole number", (1, 3): "leaveTime", (2, 2): "whole number", (2, 3): "empty", (3, 1): "missing or empty"}
+    for key, reason in reasons.items():
+        assert reason in got[key].error and got[key].n_evac_vehicles == 4
+        assert got[key].n_evac_arrived is None and got[key].src_file is not None
+    assert got[3, 2].src_file is None and got[3, 2].n_evac_vehicles is None
+    with pytest.raises(NoLogsError):
+        metrics_from_logs(root, files.where("src_file = 'a/notes.txt'"), edges, states, policies)
+
+
 def test_write_runs_replaces_only_written_scenarios(spark):
     out = tempfile.mkdtemp(prefix="runs-") + "/t"
     schema = "state_id bigint, policy_id bigint, vehID bigint"
