@@ -1,42 +1,41 @@
-"""Near-duplicate documents by their rarest runs of words and alignment.
+"""Near-duplicate documents by Order MinHash and alignment.
 
-The words of a text in runs of five, each labelled with how often the same run
-came before, are what texts share.  All texts order their runs alike, rare ones
-first.  Two texts that share most runs then have one in common among the first
-few of both, so texts without such a run need no comparison, and a passage that
-very many texts hold brings none of them together.  For the others an alignment
+Texts are compared as runs of five words, each labelled with how often the same
+run came before.  Each of several hash functions picks the few smallest runs of
+a text; these, in the order in which they stand in the text, are a signature.
+Texts that share most runs in the same order share signatures, texts that only
+hold a common passage hardly ever do.  Where a signature is shared, an alignment
 of the two texts decides.
 
-Among many copies of one text hardly any pair has to be compared: first, each
-run's texts are compared with one leader, the one that shares most runs, which
-among edited copies is the text itself.  Then all pairs that still stand in
-different groups are compared.
+Among many copies of one text hardly any pair has to be compared: first, the
+texts of each signature are compared with one leader, the one whose signatures
+are shared most, which among edited copies is the text itself.  Then all pairs
+that share a signature and still stand in different groups are compared.
 """
 
 from __future__ import annotations
 
-import math
 from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
-from .common import fresh, stored
+from .common import Scratch, fresh
 from .words import WordCodes, mix, shingles
 
 RUN = 5
 # Rows of links a task handles at least; fewer tasks write fewer small files.
 LINKS = 100_000
 LEADERS = 2  # comparisons with one leader, before those of all pairs left
-# Runs are counted in 2 ** _SLOT_BITS slots, handed on in blocks.
-_SLOT_BITS = 22
-_BLOCKS = 64
-_SLACK = 1e-6  # for rounding where shares of a length are compared
+# Signatures of a text, and runs in each.  Two texts at a similarity of 0.8 share one of a signature's
+# choices with a probability of 0.8 ** 3, so about 2 in 10,000 such pairs share none.
+SIGNATURES = 12
+PICKED = 3
+_FACTORS = np.random.default_rng(20).integers(2**63, 2**64, SIGNATURES, np.uint64) | np.uint64(1)
 
 
 def labelled(codes: np.ndarray) -> np.ndarray:
@@ -98,69 +97,19 @@ def _codes(words: bytes) -> np.ndarray:
     return np.frombuffer(words, np.uint32).astype(np.uint64)
 
 
-def _slots(runs: np.ndarray) -> np.ndarray:
-    return (runs >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+def signatures(runs: np.ndarray) -> np.ndarray:
+    """For each hash function, a code of the text's smallest runs in text order."""
+    places = [np.argpartition(runs * f, PICKED)[:PICKED] if len(runs) > PICKED else range(len(runs)) for f in _FACTORS]
+    code = np.arange(len(_FACTORS), dtype=np.uint64)
+    for picked in runs[np.sort(places, axis=1)].T:
+        code = mix(code * np.uint64(0x9E3779B97F4A7C15) + picked)
+    return code
 
 
-def _count_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    total = np.zeros(2**_SLOT_BITS, np.int64)
+def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for b in batches:
-        for i in range(0, len(b), 1000):
-            slots = [_slots(labelled(_codes(w))) for w in b["words"].iloc[i : i + 1000]]
-            at, n = np.unique(np.concatenate(slots), return_counts=True)
-            total[at] += n
-    if total.any():
-        yield pd.DataFrame({"block": range(_BLOCKS), "counts": [pa.compress(x.tobytes(), "zstd", asbytes=True) for x in np.split(total, _BLOCKS)]})
-
-
-def _add_counts(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    total = np.zeros(2**_SLOT_BITS // _BLOCKS, np.int64)
-    for b in batches:
-        for counts in b["counts"]:
-            total += np.frombuffer(pa.decompress(counts, total.nbytes, "zstd", asbytes=True), np.int64)
-    yield pd.DataFrame({"block": [key[0]], "counts": [total.tobytes()]})
-
-
-def run_counts(texts: DataFrame) -> np.ndarray:
-    """How many runs of all texts fall into each slot: a table of fixed size that tells frequent runs from rare ones."""
-    schema = "block int, counts binary"
-    parts = texts.select("words").mapInPandas(_count_runs, schema)
-    rows = parts.groupBy("block").applyInPandas(_add_counts, schema).collect()
-    if not rows:
-        return np.zeros(2**_SLOT_BITS, np.int64)
-    return np.frombuffer(b"".join(r["counts"] for r in sorted(rows, key=lambda r: r["block"])), np.int64)
-
-
-def rare_runs(runs: np.ndarray, counts: np.ndarray, least: float) -> np.ndarray:
-    """The first runs of a text, rare ones first; a text at a similarity of ``least`` has one of them too."""
-    size = len(runs) - math.ceil(least * len(runs) - _SLACK) + 1
-    return runs[np.lexsort((runs, counts[_slots(runs)]))[:size]]
-
-
-def _rare(counts, least: float):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            for i in range(0, len(b), 1000):
-                some = b.iloc[i : i + 1000]
-                sizes, found, rest, lengths = [], [], [], []
-                for words in some["words"]:
-                    runs = labelled(_codes(words))
-                    rare = rare_runs(runs, counts.value, least)
-                    shared = counts.value[_slots(rare)] > 1
-                    sizes.append(int(shared.sum()))
-                    found.append(rare[shared])
-                    rest.append(len(runs) - np.flatnonzero(shared))
-                    lengths.append(len(runs))
-                yield pd.DataFrame(
-                    {
-                        "doc_id": np.repeat(some["doc_id"].to_numpy(), sizes),
-                        "run": np.concatenate(found).view(np.int64),
-                        "rest": np.concatenate(rest),
-                        "length": np.repeat(lengths, sizes),
-                    }
-                )
-
-    return run
+        found = [signatures(labelled(_codes(words))).view(np.int64) for words in b["words"]]
+        yield pd.DataFrame({"doc_id": np.repeat(b["doc_id"].to_numpy(), SIGNATURES), "signature": np.concatenate(found)})
 
 
 def _verify(least: float):
@@ -199,61 +148,64 @@ def connected(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("doc_id"), F.col("b").alias("group_id"))
 
 
-def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
-    """One row per document: doc_id, group_id, kept.
-
-    Two texts are near-duplicates when an alignment matches at least ``least``
-    of their five-word runs.  Groups are the connected components; ``group_id``
-    is the smallest doc_id, and that document is kept.  Texts without words and
-    documents with a NULL id stay alone.  Rows that repeat an id are one
-    document and give one row.
-    """
-    known = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    known = stored(known.mapInPandas(_read_words, "doc_id long, content array<long>, words binary"))
-
-    # Equal texts need no comparison: only the first of them goes on.
-    first = known.groupBy("content").agg(F.min("doc_id").alias("first"))
-    copies = known.select("doc_id", "content").join(first, "content").where("doc_id <> first").distinct()
-    copies = stored(copies)
-    texts = known.join(copies, ["doc_id", "content"], "left_anti").select("doc_id", "words")
-
-    counts = docs.sparkSession.sparkContext.broadcast(run_counts(texts))
-    rare = stored(texts.mapInPandas(_rare(counts, least), "doc_id long, run long, rest int, length int"))
-    shared = rare.groupBy("run").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    rare = stored(rare.join(shared, "run"))
-    company = stored(rare.groupBy("doc_id").agg(F.sum("members").alias("company")))
-    rare = stored(rare.drop("members").join(company, "doc_id"))
-    words = stored(texts.join(company, "doc_id", "left_semi"))
-
-    # From the first run that two texts share on, both must have as many runs left as they need in common.
-    enough = F.least("rest", "other_rest") >= (F.col("length") + F.col("other_length")) * (least / (1 + least)) - _SLACK
-    other = {"doc_id": "other", "group_id": "other_group", "rest": "other_rest", "length": "other_length"}
-    copies = copies.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    links, groups = copies, None
+def _linked(signed: DataFrame, words: DataFrame, links: DataFrame, least: float) -> DataFrame:
+    """Groups of ``links`` and of all close texts that share a signature."""
+    groups = connected(links)
+    other = {"doc_id": "other", "group_id": "other_group"}
     for turn in range(LEADERS + 1):
-        members = rare.withColumn("group_id", F.col("doc_id"))
-        if groups is not None:
-            members = rare.join(groups, "doc_id", "left").withColumn("group_id", F.coalesce("group_id", "doc_id"))
-        group = F.lit(0) if turn == 0 else F.xxhash64("group_id", F.lit(turn))
-        leader = F.struct(group.alias("group"), (-F.col("company")).alias("alone"), *(F.col(a).alias(b) for a, b in other.items()))
-        open_runs = members.groupBy("run").agg(
+        members = signed.join(groups, "doc_id", "left").withColumn("group_id", F.coalesce("group_id", "doc_id"))
+        # Every turn takes its leaders from other groups.
+        chosen = F.lit(0) if turn == 0 else F.xxhash64("group_id", F.lit(turn))
+        leader = F.struct(chosen.alias("chosen"), (-F.col("company")).alias("alone"), *(F.col(a).alias(b) for a, b in other.items()))
+        split = members.groupBy("signature").agg(
             F.min(leader).alias("x"), F.min("group_id").alias("low"), F.max("group_id").alias("high")
         ).where("low < high")
         if turn < LEADERS:
-            others, apart = open_runs.select("run", "x.*"), F.col("group_id") != F.col("other_group")
+            others, apart = split.select("signature", "x.*"), F.col("group_id") != F.col("other_group")
         else:
-            members = stored(members.join(open_runs.select("run"), "run", "left_semi"))
-            others, apart = members.select("run", *(F.col(a).alias(b) for a, b in other.items())), F.col("group_id") < F.col("other_group")
-        pairs = members.join(others, "run").where(apart & enough).select("doc_id", "other").distinct()
+            members = cut_lineage(members.join(split.select("signature"), "signature", "left_semi"))
+            others = members.select("signature", *(F.col(a).alias(b) for a, b in other.items()))
+            apart = F.col("group_id") < F.col("other_group")
+        pairs = members.join(others, "signature").where(apart).select("doc_id", "other").distinct()
         compared = pairs.join(words, "doc_id").join(
             words.select(F.col("doc_id").alias("other"), F.col("words").alias("other_words")), "other"
         )
         found = cut_lineage(compared.mapInPandas(_verify(least), "doc_id long, other long").toDF("a", "b"))
         if not found.isEmpty():
-            groups = connected(links.union(found))
-            links = groups.select(F.col("doc_id").alias("a"), F.col("group_id").alias("b"))
+            known = groups.select(F.col("doc_id").alias("a"), F.col("group_id").alias("b"))
+            groups = connected(known.union(found))
+    return groups
+
+
+def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
+    """One row per document: doc_id, group_id, kept.
 
-    groups = (connected(copies) if groups is None else groups).withColumnRenamed("doc_id", "_id")
+    Two texts are near-duplicates when an alignment matches at least ``least``
+    of their five-word runs.  Groups are the connected components; ``group_id``
+    is the smallest doc_id, and that document is kept.  Texts without words and
+    documents with a NULL id stay alone.  Rows that repeat an id are one
+    document and give one row.
+    """
+    with Scratch(docs.sparkSession) as keep:
+        known = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+        known = keep(known.mapInPandas(_read_words, "doc_id long, content array<long>, words binary"))
+
+        # Equal texts need no comparison: only the first of them goes on.
+        first = keep(known.groupBy("content").agg(F.min("doc_id").alias("first")))
+        copies = known.select("doc_id", "content").join(first, "content").where("doc_id <> first").distinct()
+        copies = keep(copies.select(F.col("doc_id").alias("a"), F.col("first").alias("b"), "content"))
+        again = copies.select(F.col("a").alias("doc_id"), "content")
+        words = known.join(again, ["doc_id", "content"], "left_anti").select("doc_id", "words")
+
+        signed = keep(words.mapInPandas(_sign, "doc_id long, signature long"))
+        shared = keep(signed.groupBy("signature").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+        signed = keep(signed.join(shared, "signature"))
+        company = keep(signed.groupBy("doc_id").agg(F.sum("n").alias("company")))
+        signed = keep(signed.drop("n").join(company, "doc_id"))
+        words = keep(words.join(company, "doc_id", "left_semi"))
+        groups = _linked(signed, words, copies.select("a", "b"), least)
+
+    groups = groups.withColumnRenamed("doc_id", "_id")
     ids = docs.select("doc_id").where("doc_id IS NOT NULL").distinct()
     known = ids.join(groups, ids["doc_id"] == groups["_id"], "left").select(
         "doc_id", F.coalesce("group_id", "doc_id").alias("group_id")

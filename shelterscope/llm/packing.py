@@ -25,8 +25,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import stored
 from .byte_level import read_vocabulary
-from .common import fresh, stored
+from .common import fresh
 
 CAPACITY = 2048
 # Pieces below this part of the capacity stay out of the patterns: they fill the gaps that rounding leaves.

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
+from ..session import stored
 from ..sources.tables import read_table
 from . import alignment, bpe, exact_dedup, language_id, line_dedup, mixing, near_duplicates, packing, repeated_passages
 from . import token_counts, top_k_search, toxicity
-from .common import stored, training_row
+from .common import training_row
 
 TOXIC_FROM = 0.7
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
-from .common import stored
+from ..session import stored
 from .words import WORD, WordCodes, mix, shingles
 
 LENGTH = 50
