@@ -31,10 +31,11 @@ RUN = 5
 # Rows of links a task handles at least; fewer tasks write fewer small files.
 LINKS = 100_000
 LEADERS = 2  # comparisons with one leader, before those of all pairs left
-# Signatures of a text, and runs in each.  Two texts at a similarity of 0.8 share one of a signature's
-# choices with a probability of 0.8 ** 3, so about 2 in 10,000 such pairs share none.
-SIGNATURES = 12
-PICKED = 3
+# Signatures of a text, and runs in each.  Two texts at a similarity of 0.8 share a signature with a
+# probability of 0.8 ** 5, so about 2 in 1,000 such pairs share none of them.
+SIGNATURES = 16
+PICKED = 5
+_SLACK = 1e-6  # for rounding where lengths are compared
 _FACTORS = np.random.default_rng(20).integers(2**63, 2**64, SIGNATURES, np.uint64) | np.uint64(1)
 
 
@@ -108,8 +109,14 @@ def signatures(runs: np.ndarray) -> np.ndarray:
 
 def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for b in batches:
-        found = [signatures(labelled(_codes(words))).view(np.int64) for words in b["words"]]
-        yield pd.DataFrame({"doc_id": np.repeat(b["doc_id"].to_numpy(), SIGNATURES), "signature": np.concatenate(found)})
+        runs = [labelled(_codes(words)) for words in b["words"]]
+        yield pd.DataFrame(
+            {
+                "doc_id": np.repeat(b["doc_id"].to_numpy(), SIGNATURES),
+                "length": np.repeat(list(map(len, runs)), SIGNATURES),
+                "signature": np.concatenate([signatures(r) for r in runs]).view(np.int64),
+            }
+        )
 
 
 def _verify(least: float):
@@ -151,7 +158,9 @@ def connected(links: DataFrame) -> DataFrame:
 def _linked(signed: DataFrame, words: DataFrame, links: DataFrame, least: float) -> DataFrame:
     """Groups of ``links`` and of all close texts that share a signature."""
     groups = connected(links)
-    other = {"doc_id": "other", "group_id": "other_group"}
+    other = {"doc_id": "other", "group_id": "other_group", "length": "other_length"}
+    # Texts whose lengths differ more can't match in so large a part.
+    alike = F.least("length", "other_length") >= F.greatest("length", "other_length") * least - _SLACK
     for turn in range(LEADERS + 1):
         members = signed.join(groups, "doc_id", "left").withColumn("group_id", F.coalesce("group_id", "doc_id"))
         # Every turn takes its leaders from other groups.
@@ -166,7 +175,7 @@ def _linked(signed: DataFrame, words: DataFrame, links: DataFrame, least: float)
             members = cut_lineage(members.join(split.select("signature"), "signature", "left_semi"))
             others = members.select("signature", *(F.col(a).alias(b) for a, b in other.items()))
             apart = F.col("group_id") < F.col("other_group")
-        pairs = members.join(others, "signature").where(apart).select("doc_id", "other").distinct()
+        pairs = members.join(others, "signature").where(apart & alike).select("doc_id", "other").distinct()
         compared = pairs.join(words, "doc_id").join(
             words.select(F.col("doc_id").alias("other"), F.col("words").alias("other_words")), "other"
         )
@@ -197,7 +206,7 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
         again = copies.select(F.col("a").alias("doc_id"), "content")
         words = known.join(again, ["doc_id", "content"], "left_anti").select("doc_id", "words")
 
-        signed = keep(words.mapInPandas(_sign, "doc_id long, signature long"))
+        signed = keep(words.mapInPandas(_sign, "doc_id long, length int, signature long"))
         shared = keep(signed.groupBy("signature").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
         signed = keep(signed.join(shared, "signature"))
         company = keep(signed.groupBy("doc_id").agg(F.sum("n").alias("company")))
