@@ -24,7 +24,9 @@ from ..session import cut_lineage
 from .common import training_row
 
 # Runs of letters; longer ones are cut so that their probability stays within doubles.
-_WORD = re.compile(r"[^\W\d_]{1,32}")
+# Number signs such as \u00bd count as word characters but are no letters.
+_SIGNS = "".join(c for c in map(chr, range(0x110000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+_WORD = re.compile(rf"[^\W\d_{re.escape(_SIGNS)}]{{1,32}}")
 _START = "▁"  # marks the start of a word in the vocabulary
 _PLACES = 64  # more than a word has letters
 # Probability, in every language, of a letter that the vocabulary lacks.
@@ -169,21 +171,21 @@ def train(
     max_documents: int = 10_000,
     rounds: int = 3,
 ) -> LanguageModel:
-    """Fit on at most ``max_documents`` documents with a language and a ``usable`` id, picked by a hash of their id.
+    """Fit on about ``max_documents`` documents with a language and a ``usable`` id, picked by a hash of their id.
 
-    NULL texts and languages are left out.  ``vocabulary`` is a file for ``read_pieces``.
+    Every language has an equal part of them, or all its documents if it has
+    fewer, so that none gets lost in a large table; how common each one is
+    follows from all documents.  NULL texts and languages are left out, and
+    repeated rows count each.  ``vocabulary`` is a file for ``read_pieces``.
     """
     pieces = read_pieces(vocabulary)
-    sample = (
-        docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull() & usable(F.col("doc_id")))
-        .select("doc_id")
-        .distinct()
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_documents)
+    rows = docs.select("doc_id", "text", "lang").where(
+        F.col("text").isNotNull() & F.col("lang").isNotNull() & usable(F.col("doc_id"))
     )
-    rows = docs.select("doc_id", "text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    rows = cut_lineage(rows.join(F.broadcast(sample), "doc_id").select("text", "lang"))
-    shares = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}  # at most max_documents
+    shares = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(2**40)) * F.lit(len(shares) / 2**40) * F.col("n")
+    counts = docs.sparkSession.createDataFrame([*shares.items()], "lang string, n long")
+    rows = cut_lineage(rows.join(F.broadcast(counts), "lang").where(drawn < max_documents).select("text", "lang"))
     languages = sorted(shares)
     share = np.array([shares[x] for x in languages], float)
     model = LanguageModel(

@@ -58,7 +58,8 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select("doc_id", (~training_row(F.col("doc_id"))).alias("held_out"), "lang_pred", "score")
 
 
-_PRIVATE = re.compile(r"[\w.+-]+@[\w-]+\.[\w.]+|\+?\d[\d ()-]{7,}\d")
+# An address starts where its run of characters does, so a long word is read once.
+_PRIVATE = re.compile(r"(?<![\w.+-])[\w.+-]+@[\w-]+\.[\w.]+|\+?\d[\d ()-]{7,}\d")
 
 
 _EDIT = StructType().add("start", IntegerType()).add("end", IntegerType()).add("text", StringType())

@@ -78,23 +78,23 @@ def segments(hits: list[tuple[int, float]], other: float) -> list[tuple[int, int
     ``hits`` are the positions and positive scores of lexicon words; each word
     between them scores ``other`` (negative).
     """
-    # Each entry: first and last word, total score before and up to the end of the segment.
-    found: list[tuple[int, int, float, float]] = []
+    # Each entry: first and last word, total score before and up to the end of the segment,
+    # and the nearest earlier entry with less before it, where a search can go on.
+    found: list[tuple[int, int, float, float, int]] = []
     total, last = 0.0, -1
     for at, score in hits:
-        before = total + other * (at - last - 1)
-        total, last = before + score, at
-        new = (at, at, before, total)
-        while found:
+        start, low = at, total + other * (at - last - 1)
+        total, last = low + score, at
+        while True:
             j = len(found) - 1
-            while j >= 0 and found[j][2] >= new[2]:
-                j -= 1
-            if j < 0 or found[j][3] >= new[3]:
+            while j >= 0 and found[j][2] >= low:
+                j = found[j][4]
+            if j < 0 or found[j][3] >= total:
                 break
-            new = (found[j][0], new[1], found[j][2], new[3])
+            start, low = found[j][0], found[j][2]
             del found[j:]
-        found.append(new)
-    return [(a, b, high - low) for a, b, low, high in found]
+        found.append((start, at, low, total, j))
+    return [(a, b, high - low) for a, b, low, high, _ in found]
 
 
 def passages(words: list[str], scores: _Scores, model: ToxicityModel) -> list[tuple[int, int, float]]:
@@ -120,9 +120,17 @@ def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 @F.pandas_udf(LongType())
 def _copy_key(text: pd.Series) -> pd.Series:
-    """The smallest code of five words in a row, which copies of a text mostly share."""
+    """A code of the three smallest runs of five words, which copies of a text mostly share.
+
+    Texts that only share a notice hardly ever do.
+    """
     words = WordCodes()
-    return text.map(lambda t: int(shingles(words.codes(t), 5).min(initial=2**63 - 1) >> np.uint64(1)))
+
+    def key(t: str) -> int:
+        runs = np.unique(shingles(words.codes(t), 5))[:3]
+        return int(shingles(runs, 3)[0] >> np.uint64(1)) if len(runs) else 0
+
+    return text.map(key)
 
 
 def train(
@@ -184,7 +192,7 @@ def train(
     if len(sums) == 2 and sums[0]["n"] and sums[1]["n"]:
         ratio = (sums[1]["other"] + 1) / (sums[1]["n"] + 1) * (sums[0]["n"] + 1) / (sums[0]["other"] + 1)
         model.other = min(-1e-4, log(ratio))
-        model.log_k = min_odds + log((sums[0]["n"] - sums[0]["other"] + 1) / sums[0]["n"])
+        model.log_k = _fit_chance(texts.where("toxic = 0"), model)
 
     # Evidence of the training texts in tenths, so that one small table holds them all.
     evidence = score_texts(texts.select(F.monotonically_increasing_id().alias("doc_id"), "text", "toxic"), model, ("toxic",))
@@ -208,6 +216,27 @@ def _other_words(model: ToxicityModel):
     return run
 
 
+def _fit_chance(clean: DataFrame, model: ToxicityModel) -> float:
+    """Logarithm of K, from the best segment of every clean text.
+
+    The law is laid through the score, less the logarithm of the text's length,
+    that only a share ``significance`` of the clean texts exceeds.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        scores = _Scores(model.lexicon)
+        for b in batches:
+            out = []
+            for text in b["text"]:
+                words = _WORD.findall(text.lower())
+                hits = [(i, s) for i, s in enumerate(map(scores.__getitem__, words)) if s]
+                out.append(max((s for *_, s in segments(hits, model.other)), default=0.0) - log(max(len(words), 1)))
+            yield pd.DataFrame({"best": out})
+
+    bests = clean.select("text").mapInPandas(run, "best double")
+    return bests.agg(F.percentile("best", 1 - model.significance)).first()[0] + log(-log(1 - model.significance))
+
+
 def _logistic(x: np.ndarray, y: np.ndarray, n: np.ndarray) -> tuple[float, float]:
     """Intercept and slope of a logistic curve by Newton's method, lightly held towards 0."""
     design, w = np.stack([np.ones_like(x), x]), np.zeros(2)

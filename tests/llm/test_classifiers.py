@@ -1,5 +1,6 @@
 """Toxicity and language models: parts against plain Python, whole models on held-out rows."""
 
+import time
 import random
 from itertools import product
 
@@ -82,3 +83,39 @@ def test_languages_of_held_out_documents(make_docs):
     assert all(rows[i].lang_pred == ("en" if i < 1000 else "de") for i in rows if i < 5000)
     assert [rows[i].lang_pred for i in (5000, 5001, 5002)] == ["und"] * 3
     assert language_id.identify(make_docs(["a"]), language_id.train(make_docs([]))).first().lang_pred == "und"
+
+
+def test_number_signs_are_no_language(make_docs, prose):
+    model = language_id.train(make_docs([prose(50)]), usable=lambda doc_id: F.lit(True))
+    got = [r.lang_pred for r in language_id.identify(make_docs(["½ ²", "Ⅷ ①", "½ word", None]), model).collect()]
+    assert got == ["und", "und", "en", "und"]
+
+
+def test_rare_languages_stay_in_the_sample(make_docs, prose):
+    docs = make_docs([prose(8) for _ in range(400)]).union(make_docs([(1000, "zzyx qwrp vvlk")], lang="xx"))
+    model = language_id.train(docs, usable=lambda doc_id: F.lit(True), max_documents=20)
+    assert model.languages == ["en", "xx"] and model.share[0] > 0.99
+
+
+def test_many_hits_take_linear_time():
+    begun = time.monotonic()
+    rising = toxicity.segments([(10 * i, 1.0) for i in range(200_000)], -0.2)
+    assert len(rising) == 200_000 and time.monotonic() - begun < 10
+
+
+def test_clean_texts_rarely_have_passages(make_docs, prose):
+    # Made-up words stand for toxic ones; they turn up in clean texts now and then.
+    rng = random.Random(8)
+    bad = [f"bad{c}" for c in "abcdefgh"]
+    text = lambda n, p: " ".join(rng.choice(bad) if rng.random() < p else w for w in prose(n).split())
+    toxic = [rng.random() < 0.3 for _ in range(1500)]
+    texts = [text(rng.randint(30, 200), 0.15 if t else 0.002) for t in toxic]
+    docs = make_docs(texts)
+    labels = docs.sparkSession.createDataFrame([(i, int(t)) for i, t in enumerate(toxic)], "doc_id long, toxic int")
+    model = toxicity.train(docs, labels, usable=lambda doc_id: doc_id % 2 == 0)
+    found = {r.doc_id: len(r.passages) for r in toxicity.score_texts(docs, model).collect()}
+    held = range(1, 1500, 2)
+    alarms = [found[i] > 0 for i in held if not toxic[i]]
+    assert sum(alarms) / len(alarms) < 2 * model.significance
+    caught = [found[i] > 0 for i in held if toxic[i]]
+    assert sum(caught) / len(caught) > 0.9
