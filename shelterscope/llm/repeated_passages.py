@@ -17,8 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage
-from ..session import stored
+from ..session import cut_lineage, stored
 from .words import WORD, WordCodes, mix, shingles
 
 LENGTH = 50
