@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .byte_level import read_vocabulary
+from .byte_level import Vocabulary, read_vocabulary
 
 # Ends that are looked up together; a search then costs two steps in NumPy, not in Python.
 _BLOCK = 1024
@@ -77,14 +77,15 @@ def align(
     The files default to ``byte_bpe_50k.json`` and ``piece_bpe_32k.model`` in the
     folder TOKENIZER_DIR names.
     """
-    vocabulary = read_vocabulary(bytes_file)
+    vocabulary = read_vocabulary(bytes_file).tables()
     with open(pieces_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
         shared = docs.sparkSession.sparkContext.broadcast((vocabulary, f.read()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import sentencepiece
 
-        vocabulary, model = shared.value
+        tables, model = shared.value
+        vocabulary = Vocabulary(*tables)
         pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         encode = vocabulary.encoder().encode_to_numpy
         a_bytes = [b""] * (max(vocabulary.ids.values()) + 1)

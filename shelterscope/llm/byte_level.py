@@ -25,6 +25,10 @@ class Vocabulary:
     ids: dict[bytes, int]
     special: dict[str, int]
 
+    def tables(self) -> tuple[dict[bytes, int], dict[str, int]]:
+        """Both tables as plain data, which executors can read without this package."""
+        return self.ids, self.special
+
     def encoder(self):
         """An encoding whose results equal those of the tokenizers library on the same file."""
         import tiktoken

@@ -231,10 +231,10 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``lang_pred`` is ``und`` with score 0 for texts that are NULL or have no
     letter, or when the model knows no language.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = shared.value
+        model = LanguageModel(**shared.value)
         known, prior = beginnings(model.pieces), np.log(model.share)
         rows: dict[str, int] = {}
         table = np.empty((0, len(model.languages)))

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import stored
-from .byte_level import read_vocabulary
+from .byte_level import Vocabulary, read_vocabulary
 from .common import fresh
 
 CAPACITY = 2048
@@ -167,11 +167,11 @@ def cut_pieces(
     A NULL or empty text is a document of the id ``end`` alone.  Repeated rows
     are documents of their own.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer))
+    shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer).tables())
     texts = docs.select(F.col("text").alias(fresh(docs, "_text")), *keep)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = shared.value.encoder().encode_to_numpy
+        encode = Vocabulary(*shared.value).encoder().encode_to_numpy
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 b = whole.slice(at, 1000)

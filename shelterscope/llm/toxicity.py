@@ -256,10 +256,10 @@ def score_texts(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...] = (
     a text without evidence.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast(vars(model))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = shared.value
+        model = ToxicityModel(**shared.value)
         scores = _Scores(model.lexicon)
         for b in batches:
             found, evidence = [], []
@@ -286,11 +286,11 @@ def score_texts(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...] = (
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, from_score: float) -> DataFrame:
     """``docs`` without the documents that score ``from_score`` or more, all columns unchanged."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
     column = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        model = ToxicityModel(**shared.value)
         scores = _Scores(model.lexicon)
         for b in batches:
             words = (_WORD.findall((t.as_py() or "").lower()) for t in b.column(column))
