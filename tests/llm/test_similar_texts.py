@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from shelterscope.llm import near_duplicates, repeated_passages
@@ -81,10 +82,12 @@ def covered(rows):
     return out
 
 
-def test_repeated_passages_equal_a_comparison_of_all_places(make_docs, prose):
+@pytest.mark.parametrize("crowded", [0, repeated_passages.CROWDED])
+def test_repeated_passages_equal_a_comparison_of_all_places(make_docs, prose, crowded):
     shared = [prose(n) for n in (49, 50, 51, 90, 300)]
     texts = [f"{prose(30)} {s} {prose(25)}" for s in shared for _ in range(3)]
     texts += [prose(400), prose(20), "", None, shared[4], f"{shared[3]} {prose(5)}"]
+    texts += [" ".join(prose(30).split() * 4), "again " * 200]
     expected = {}
     where = {}
     for i, t in enumerate(texts):
@@ -95,9 +98,9 @@ def test_repeated_passages_equal_a_comparison_of_all_places(make_docs, prose):
         if len(places) > 1:
             for i, at in places:
                 expected.setdefault(i, set()).update(range(at, at + 50))
-    rows = repeated_passages.repeated_passages(make_docs(texts).repartition(6)).collect()
+    rows = repeated_passages.repeated_passages(make_docs(texts).repartition(6), crowded).collect()
     assert covered(rows) == expected
-    assert {r.doc_id for r in rows if not r.later} == {3, 6, 9, 12}
+    assert {r.doc_id for r in rows if not r.later} == {3, 6, 9, 12, 21, 22}
 
 
 def test_later_passages_are_cut_out(make_docs, prose):
