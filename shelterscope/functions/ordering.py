@@ -1,96 +1,43 @@
-"""Order-preserving single-value keys for "the last row of a vehicle".
-
-The last logged row of a vehicle is the one with the greatest ``seq``, then
-the greatest ``enterTime``, then the greatest ``linkID``.  ``max(struct(...))``
-expresses that directly, but a struct aggregation buffer forces Spark onto a
-sort-based aggregate that sorts every trajectory row.  Packing the three
-values into one orderable number keeps the per-vehicle aggregate a hash
-aggregate with map-side combine.  Two packings are used:
-
-* compact, a BIGINT: ``seq * 2**52 + enterTime * 2**26 + linkID`` for rows with
-  0 <= seq < 2**11 and 0 <= enterTime, linkID < 2**26 (routes of up to 2,048
-  links, two years of simulated seconds, link ids up to 67 million);
-* wide, a DECIMAL(38,0): ``seq * 10**32 + enterTime * 10**20 + (linkID + 2**63)``
-  for any other row, with 0 <= seq < 10**6 and 0 <= enterTime < 10**12 and any
-  BIGINT link id.  A row outside even those bounds stops the job with an
-  error rather than being ordered wrongly.
-
-Per vehicle the aggregate keeps ``max`` of each; the compact maximum is
-re-encoded in the wide form (once per vehicle) and the greater wins.  Typical
-logs never touch the slower decimal arithmetic.
+"""The last row of a vehicle: greatest ``seq``, then ``enterTime``, then ``linkID``.
+
+``max(struct(...))`` expresses that directly, but a struct aggregation buffer
+forces Spark onto a sort-based aggregate that sorts every trajectory row.  Rows
+with 0 <= seq < 2**11 and 0 <= enterTime, linkID < 2**26 (routes of up to 2,048
+links, two years of simulated seconds, link ids up to 67 million) are therefore
+packed into one orderable BIGINT, ``seq * 2**52 + enterTime * 2**26 + linkID``,
+which keeps the per-vehicle aggregate a hash aggregate with map-side combine.
+All other rows are compared as structs, in an aggregate of their own.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-KEY_TYPE = "decimal(38,0)"
-SEQ_LIMIT = 10**6
-TIME_LIMIT = 10**12
-_SEQ_SHIFT = Decimal(10**32)
-_TIME_SHIFT = Decimal(10**20)
-_LINK_SHIFT = Decimal(2**63)
-_LINK_MOD = Decimal(10**20)
-
-_C_SEQ_BITS, _C_BITS = 11, 26
-_C_LIMIT = 2**_C_BITS
-_C_MASK = _C_LIMIT - 1
-
+_SEQ_BITS, _BITS = 11, 26
+_LIMIT = 2**_BITS
 
-def _dec(value: Decimal) -> Column:
-    return F.lit(value).cast(KEY_TYPE)
 
-
-def _wide(s: Column, e: Column, l: Column) -> Column:
-    return (
-        s.cast(KEY_TYPE) * _dec(_SEQ_SHIFT)
-        + e.cast(KEY_TYPE) * _dec(_TIME_SHIFT)
-        + (l.cast(KEY_TYPE) + _dec(_LINK_SHIFT))
-    )
-
-
-def _is_compact(s: Column, e: Column, l: Column) -> Column:
-    return (
-        (s >= 0) & (s < 2**_C_SEQ_BITS) & (e >= 0) & (e < _C_LIMIT) & (l >= 0) & (l < _C_LIMIT)
-    )
+def is_packable() -> Column:
+    """True for rows whose values fit the packed key; NULL if a value is."""
+    return F.col("seq").between(0, 2**_SEQ_BITS - 1) & F.col("enterTime").between(0, _LIMIT - 1) & F.col("linkID").between(0, _LIMIT - 1)
 
 
-def compact_key(seq: str = "seq", enter: str = "enterTime", link: str = "linkID") -> Column:
-    """BIGINT packing of a row in the compact range, else NULL."""
-    s, e, l = F.col(seq), F.col(enter), F.col(link)
-    packed = F.shiftleft(s, 2 * _C_BITS) + F.shiftleft(e, _C_BITS) + l
-    return F.when(_is_compact(s, e, l), packed)
+def packed_row() -> Column:
+    """``seq``, ``enterTime`` and ``linkID`` as one BIGINT; NULL for rows that do not fit."""
+    packed = F.shiftleft("seq", 2 * _BITS) + F.shiftleft("enterTime", _BITS) + F.col("linkID")
+    return F.when(is_packable(), packed)
 
 
-def wide_key(seq: str = "seq", enter: str = "enterTime", link: str = "linkID") -> Column:
-    """DECIMAL packing of a row outside the compact range; NULL for compact rows and NULL times."""
-    s, e, l = F.col(seq), F.col(enter), F.col(link)
-    in_range = (s >= 0) & (s < SEQ_LIMIT) & (e >= 0) & (e < TIME_LIMIT)
-    error = F.raise_error(
-        F.format_string(
-            "seq %s or enterTime %s outside the range supported for last-row ordering",
-            s.cast("string"),
-            e.cast("string"),
-        )
-    ).cast(KEY_TYPE)
-    return (
-        F.when(e.isNull() | _is_compact(s, e, l), F.lit(None).cast(KEY_TYPE))
-        .when(in_range, _wide(s, e, l))
-        .otherwise(error)
-    )
+def plain_row() -> Column:
+    """``seq``, ``enterTime`` and ``linkID`` as a struct, which orders any values."""
+    return F.struct(*[F.col(c).cast("bigint").alias(c) for c in ("seq", "enterTime", "linkID")])
 
 
-def last_link(max_compact: Column | str, max_wide: Column | str) -> Column:
-    """The linkID of the last row, from the per-vehicle maxima of both packings."""
-    kc = F.col(max_compact) if isinstance(max_compact, str) else max_compact
-    kw = F.col(max_wide) if isinstance(max_wide, str) else max_wide
-    c_link = kc.bitwiseAND(F.lit(_C_MASK))
-    c_as_wide = _wide(
-        F.shiftright(kc, 2 * _C_BITS), F.shiftright(kc, _C_BITS).bitwiseAND(F.lit(_C_MASK)), c_link
+def unpacked(key: str) -> Column:
+    """The struct of :func:`plain_row` from a packed row; NULL stays NULL."""
+    part = lambda shift: F.shiftright(key, shift).bitwiseAND(F.lit(_LIMIT - 1))
+    row = F.struct(
+        F.shiftright(key, 2 * _BITS).alias("seq"), part(_BITS).alias("enterTime"), part(0).alias("linkID")
     )
-    best = F.greatest(c_as_wide, kw)
-    w_link = (F.pmod(best, _dec(_LINK_MOD)) - _dec(_LINK_SHIFT)).cast("bigint")
-    return F.when(kw.isNull(), c_link).otherwise(w_link)
+    return F.when(F.col(key).isNotNull(), row)

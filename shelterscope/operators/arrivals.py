@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.keys import clean_edge_id, edge_as_link
-from ..functions.ordering import compact_key, last_link, wide_key
+from ..functions.ordering import is_packable, packed_row, plain_row, unpacked
 from ..session import broadcast_if_small
 from ..sources.runs import KEY, counted_rows, run_catalog
 
@@ -50,20 +50,22 @@ def vehicle_summaries(rows: DataFrame, keys=tuple(VEHICLE)) -> DataFrame:
 
     depart/arrive are min enterTime / max leaveTime, links counts rows
     (repeats included), max_seq is the greatest seq and last_link the link of
-    the last row.
+    the last row.  Rows with values too large for the packed order, or negative
+    ones, are aggregated apart; the filter for them reaches the scan, which
+    skips files without such values.
     """
+    vehicles = rows.groupBy(*keys).agg(
+        F.min("enterTime").alias("depart"),
+        F.max("leaveTime").alias("arrive"),
+        F.count(F.lit(1)).alias("links"),
+        F.max("seq").alias("max_seq"),
+        F.max(packed_row()).alias("_packed"),
+    )
+    others = rows.where(~is_packable()).groupBy(*keys).agg(F.max(plain_row()).alias("_plain"))
     return (
-        rows.groupBy(*keys)
-        .agg(
-            F.min("enterTime").alias("depart"),
-            F.max("leaveTime").alias("arrive"),
-            F.count(F.lit(1)).alias("links"),
-            F.max("seq").alias("max_seq"),
-            F.max(compact_key()).alias("_kc"),
-            F.max(wide_key()).alias("_kw"),
-        )
-        .withColumn("last_link", last_link("_kc", "_kw"))
-        .drop("_kc", "_kw")
+        vehicles.join(others, list(keys), "left")
+        .withColumn("last_link", F.greatest(unpacked("_packed"), F.col("_plain"))["linkID"])
+        .drop("_packed", "_plain")
     )
 
 

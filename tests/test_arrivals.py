@@ -51,11 +51,14 @@ def test_last_row_tie_breaks_and_wide_values(spark):
         (f, 3, 7, 1, 10, 11), (f, 3, big, 4, 2, 3),  # wide link id on the last row
         (f, 4, big, 2, 5, 6), (f, 4, 3, 2, 5, 6),  # tie between a wide and a compact row
         (f, 5, 1, 5000, 1, 2), (f, 5, 2, 4999, 9, 9),  # seq beyond the compact range
+        (f, 6, 1, 2_000_000, 1, 2), (f, 6, 2, 1_999_999, 9, 9),
+        (f, 7, 1, 3, -5, 2), (f, 7, 2, 3, -9, 9), (f, 7, 4, 2, 70, 80),  # negative times
+        (f, 8, 1, 3, -5, 2), (f, 8, 2, 3, 0, 9), (f, 8, 3, -1, 2**62, 2**62),
     ]
     traj = spark.createDataFrame(rows, TRAJ)
     edges = spark.createDataFrame([(0, "A", None, "1")], EDGES)
     got = {r.vehID: (r.last_link, r.last_seq) for r in arrivals.vehicle_last_link(traj, files_df(spark, [f]), edges).collect()}
-    assert got == {1: (6, 3), 2: (8, 3), 3: (big, 4), 4: (big, 2), 5: (1, 5000)}
+    assert got == {1: (6, 3), 2: (8, 3), 3: (big, 4), 4: (big, 2), 5: (1, 5000), 6: (1, 2_000_000), 7: (1, 3), 8: (2, 3)}
 
 
 def test_vehicle_trip_statistics(spark):
