@@ -34,6 +34,7 @@ WINDOW = LENGTH - RUN + 1  # runs per window: every LENGTH words hold one whole
 # Different surroundings of one run that a task compares at once; beyond, windows meet one by one.
 CROWDED = 20_000
 _BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
+_INVERSES = tuple(pow(base, -1, 2**64) for base in _BASES)
 
 
 def minimisers(runs: np.ndarray) -> np.ndarray:
@@ -54,11 +55,11 @@ def minimisers(runs: np.ndarray) -> np.ndarray:
 def span_codes(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> list[np.ndarray]:
     """Two codes for the words of each span; together they tell any two spans apart."""
     out = []
-    for base in _BASES:
+    for base, inverse in zip(_BASES, _INVERSES):
         # Sums of words times powers; the power of a span's start is taken out again.
         power = np.full(len(codes) + 1, base, np.uint64)
         power[0] = 1
-        back = np.full(len(codes) + 1, pow(base, -1, 2**64), np.uint64)
+        back = np.full(len(codes) + 1, inverse, np.uint64)
         back[0] = 1
         total = np.zeros(len(codes) + 1, np.uint64)
         np.cumsum(codes * np.multiply.accumulate(power)[:-1], out=total[1:])
