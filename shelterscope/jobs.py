@@ -557,3 +557,8 @@ def shelter_overflow(spark: SparkSession, folder: str) -> DataFrame:
 def policy_bottlenecks(spark: SparkSession, folder: str) -> DataFrame:
     """Per policy: the ten links where vehicles lose the most time."""
     return congestion.policy_bottlenecks(_t(spark, folder, "trajectories"), _t(spark, folder, "trajectory_files"))
+
+
+def peak_link_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Per scenario and link: the most vehicles on it at one time, and when."""
+    return congestion.peak_link_load(_t(spark, folder, "trajectories"), _t(spark, folder, "trajectory_files"))

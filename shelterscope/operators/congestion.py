@@ -79,8 +79,8 @@ def shelter_overflow(trajectories: DataFrame, files: DataFrame, edges: DataFrame
 def policy_bottlenecks(trajectories: DataFrame, files: DataFrame, k: int = 10) -> DataFrame:
     """Per policy, the ``k`` links with the most time lost against the link's fastest traversal.
 
-    Log lines written twice count once.  The rows meet per policy, link and
-    duration before anything else is summed, so a busy link is no hot key.
+    Log lines written twice count once.  Times are summed where the rows are
+    before they meet per policy and link, so a busy link is no hot key.
     """
     rows = counted_rows(trajectories, files).dropDuplicates(["src_file", "vehID", "linkID", "seq", "enterTime", "leaveTime"])
     per_link = rows.groupBy("policy_id", "linkID").agg(
@@ -106,3 +106,33 @@ def policy_bottlenecks(trajectories: DataFrame, files: DataFrame, k: int = 10) -
             (F.col("delay_total") / F.col("n_traversals")).alias("delay_mean"),
         )
     )
+
+
+def peak_link_load(trajectories: DataFrame, files: DataFrame) -> DataFrame:
+    """Per scenario and link, the most vehicles on it at one second, the first such second, and all its vehicles.
+
+    A vehicle is on a link from ``enterTime`` until just before ``leaveTime``.
+    Of each row only the time that the vehicle's earlier rows for the link leave
+    free counts, so repeated and overlapping rows change nothing.  Entries and
+    exits are summed per second before they are put in order; their number is
+    bounded by the simulated time, also on the busiest link.
+    """
+    link = [*KEY, "linkID"]
+    earlier = Window.partitionBy(*link, "vehID").orderBy("enterTime", "leaveTime").rowsBetween(Window.unboundedPreceding, -1)
+    stays = (
+        counted_rows(trajectories, files)
+        .where("leaveTime > enterTime")
+        .withColumn("left", F.max("leaveTime").over(earlier))
+        .withColumn("start", F.greatest("enterTime", "left"))
+        .where("start < leaveTime")
+    )
+    change = lambda second, by, new: F.struct(F.col(second).alias("second"), F.lit(by).alias("by"), new.alias("new"))
+    changes = F.inline(F.array(change("start", 1, F.col("left").isNull().cast("int")), change("leaveTime", -1, F.lit(0))))
+    by_second = stays.select(*link, changes).groupBy(*link, "second").agg(F.sum("by").alias("by"), F.sum("new").alias("new"))
+    load = F.sum("by").over(Window.partitionBy(*link).orderBy("second"))
+    return (
+        by_second.withColumn("load", load)
+        .groupBy(*link)
+        .agg(F.max(F.struct("load", (-F.col("second")).alias("before"))).alias("peak"), F.sum("new").alias("n_vehicles"))
+        .select(*link, F.col("peak.load").alias("peak_vehicles"), (-F.col("peak.before")).alias("peak_at"), "n_vehicles")
+    )

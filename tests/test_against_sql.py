@@ -44,6 +44,7 @@ CASES = {
     "clearance_times": "operators",
     "shelter_overflow": "operators",
     "policy_bottlenecks": "operators",
+    "peak_link_load": "operators",
     "refresh_scenario_metrics": "streaming",
     "stream_scenario_metrics": "streaming",
 }
