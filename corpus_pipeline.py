@@ -1,8 +1,8 @@
 """Training corpus from raw documents: clean, deduplicate, mix and encode.
 
 Each stage takes (spark, docs, folder of tables) and returns a DataFrame, which
-is written as Parquet and read again as the next stage's documents.  A stopped
-run starts again from the last stage written.
+is written as Parquet and read again as the next stage's documents.  A
+stopped run can go on from the last stage written.
 """
 
 from __future__ import annotations
@@ -52,12 +52,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents; results go to the shared checkpoint folder."""
+def _finished(spark: SparkSession, folder: str) -> str | None:
+    """The complete result of a stage among those begun under ``folder``."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    found = mark.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(mark)
+    return min((str(f.getPath().getParent()) for f in found or []), default=None)
+
+
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the documents of ``sf_dir``.
+
+    Results go to ``folder``, a shared folder, by default a new one below the
+    checkpoint folder.  A run that was stopped goes on behind its last complete
+    stage when it is started again with the same ``folder`` and tables.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    folder = scratch_path(spark, f"corpus-{uuid.uuid4().hex}")
+    folder = folder or scratch_path(spark, f"corpus-{uuid.uuid4().hex}")
     for n, (name, stage) in enumerate(STAGES):
-        path = f"{folder}/{n}-{name.replace(' ', '-')}"
-        stage(spark, docs, sf_dir).write.parquet(path)
+        begun = f"{folder}/{n}-{name.replace(' ', '-')}"
+        path = _finished(spark, begun)
+        if path is None:
+            path = f"{begun}/{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs

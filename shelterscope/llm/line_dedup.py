@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from ..session import stored
 from .common import same
 
 WINDOW = 3
@@ -49,8 +50,9 @@ def later_windows(docs: DataFrame) -> DataFrame:
         .where("n > 1")
         .select("h1", "h2", "first")
     )
+    # Stored, so that Spark deals both sides anew and can split a frequent window.
     return (
-        windows.join(repeated, ["h1", "h2"])
+        windows.join(stored(repeated), ["h1", "h2"])
         .where(~place.eqNullSafe(F.col("first")))
         .groupBy("doc_id", "text_key")
         .agg(F.collect_set("at").alias("windows"))
