@@ -24,6 +24,7 @@ BLOCK_ROWS = 8192
 
 # Below this size sums of products are exact in doubles, so BLAS can multiply them.
 _EXACT = 2.0**52
+_SHORT = 2**15 - 1
 
 
 def _packer(rows: int):
@@ -32,6 +33,8 @@ def _packer(rows: int):
     def block(ids, vectors):
         m = np.stack(vectors)
         ids = np.asarray(ids, np.int64)
+        if np.abs(m).max(initial=0) <= _SHORT:
+            m = m.astype(np.int16)
         return {"dim": m.shape[1], "ids": ids.tobytes(), "matrix": m.tobytes()}
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -57,6 +60,12 @@ def _packer(rows: int):
     return pack
 
 
+def _matrix(raw: bytes, rows: int, dim: int) -> np.ndarray:
+    """The vectors of a block, whose components were packed as short integers if all are small."""
+    kind = np.int16 if len(raw) == 2 * rows * dim else np.float64
+    return np.frombuffer(raw, kind).reshape(rows, dim).astype(np.float64)
+
+
 def _products(queries: np.ndarray, block: np.ndarray) -> np.ndarray:
     """Integer inner products, exact for any values whose products fit 64 bits."""
     top = np.abs(queries).max(initial=0) * np.abs(block).max(initial=0) * queries.shape[1]
@@ -109,10 +118,10 @@ def _multiply(k: int):
                     if key is not None:
                         yield done()
                     key, own = q_ids, np.frombuffer(q_ids, np.int64)
-                    queries = np.frombuffer(q_matrix, np.float64).reshape(len(own), dim)
+                    queries = _matrix(q_matrix, len(own), dim)
                     kept = tuple(np.empty(0, np.int64) for _ in range(3))
                 ids = np.frombuffer(ids, np.int64)
-                found = best(_products(queries, np.frombuffer(matrix, np.float64).reshape(len(ids), dim)), ids, own, k)
+                found = best(_products(queries, _matrix(matrix, len(ids), dim)), ids, own, k)
                 kept = lists(own, *(np.concatenate(x) for x in zip(kept, found)))
         if key is not None:
             yield done()
@@ -145,7 +154,10 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, columns: int | No
         F.explode(F.sequence(F.lit(0), F.lit(columns - 1))).alias("column"),
     )
     blocks = blocks.withColumn("column", F.pmod(F.xxhash64("ids"), F.lit(columns)).cast("int"))
-    pairs = asked.join(blocks, ["dim", "column"]).select("q_ids", "q_matrix", "ids", "matrix", "dim")
+    # Spark takes the queries for small, as it doesn't foresee that every column gets them; sent to all
+    # executors at once, they would have to fit in the driver.
+    place = lambda df: df.repartition(columns, "dim", "column")
+    pairs = place(asked).hint("merge").join(place(blocks), ["dim", "column"]).select("q_ids", "q_matrix", "ids", "matrix", "dim")
     partial = pairs.mapInPandas(_multiply(k), "query_id long, vec_id long, score long")
     # Each column of the grid hands on k rows per query at most; a tree of aggregates merges them.
     item = F.struct((-F.col("score")).alias("cost"), "vec_id")

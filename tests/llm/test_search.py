@@ -40,3 +40,10 @@ def test_search_of_few_and_no_vectors(spark):
     df = spark.createDataFrame([(0, [1.0], 0), (1, [0.5], 0)], SCHEMA)
     assert [tuple(r) for r in top_k_search.top_k(df, df.where("vec_id = 0")).collect()] == [(0, 1, 1, 1024 * 512)]
     assert top_k_search.top_k(df.limit(0), df.limit(0)).count() == 0
+
+
+def test_queries_are_not_gathered_on_the_driver(spark):
+    df = spark.createDataFrame([(i, [i / 8, 1.0], 0) for i in range(50)], SCHEMA)
+    found = top_k_search.top_k(df, df.where("vec_id % 10 = 0"), k=2)
+    assert found.count() == 10
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
