@@ -61,7 +61,11 @@ def read_trajectory_logs(spark: SparkSession, root: str, glob: str = "*.csv") ->
         .where(F.trim("value") != "")
     )
     clean = lambda c: F.regexp_replace(F.trim(F.regexp_replace(c, f"[{BOM}\r]", "")), '^"|"$', "")
-    lines = raw.select("src_file", F.transform(F.split("value", _CELL_END), clean).alias("cells"))
+    # Most lines hold nothing to clean, and then a plain split gives the same cells far faster.
+    plain = F.transform(F.split("value", ","), lambda c: F.trim(c))
+    special = F.greatest(*[F.col("value").contains(c) for c in ('"', "\r", BOM)])
+    cells = F.when(special, F.transform(F.split("value", _CELL_END), clean)).otherwise(plain)
+    lines = raw.select("src_file", cells.alias("cells"))
     is_header = F.arrays_overlap("cells", F.array(*[F.lit(c) for c in LOG_COLUMNS]))
     headers = lines.groupBy("src_file").agg(
         *[F.max(F.when(is_header, F.array_position("cells", c))).alias(f"p_{c}") for c in LOG_COLUMNS]
