@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import broadcast_if_small
-from ..sources.runs import KEY, counted_rows, run_catalog
+from ..sources.runs import KEY, LOG_COLUMNS, counted_rows, run_catalog
 from ..sources.tables import SHELTERS
 from .arrivals import healthy_vehicles, terminal_link_shelters
 
@@ -82,7 +82,9 @@ def policy_bottlenecks(trajectories: DataFrame, files: DataFrame, k: int = 10) -
     Log lines written twice count once.  Times are summed where the rows are
     before they meet per policy and link, so a busy link is no hot key.
     """
-    rows = counted_rows(trajectories, files).dropDuplicates(["src_file", "vehID", "linkID", "seq", "enterTime", "leaveTime"])
+    # A scenario has one counted file, so its two ids stand for the long file name.  Rows are shuffled before
+    # repeated ones are looked for: hardly any repeat, so doing it where they are read would only fill memory.
+    rows = counted_rows(trajectories, files).select(*KEY, *LOG_COLUMNS).repartition(*KEY, "linkID").distinct()
     per_link = rows.groupBy("policy_id", "linkID").agg(
         F.count(F.lit(1)).alias("n_traversals"),
         F.sum(F.col("leaveTime") - F.col("enterTime")).alias("time"),
@@ -113,15 +115,17 @@ def peak_link_load(trajectories: DataFrame, files: DataFrame) -> DataFrame:
 
     A vehicle is on a link from ``enterTime`` until just before ``leaveTime``.
     Of each row only the time that the vehicle's earlier rows for the link leave
-    free counts, so repeated and overlapping rows change nothing.  Entries and
-    exits are summed per second before they are put in order; their number is
-    bounded by the simulated time, also on the busiest link.
+    free counts, so repeated and overlapping rows change nothing.  The rows are
+    shuffled once, by scenario and link, which all steps share; a scenario's fleet
+    bounds those of its busiest link.
     """
     link = [*KEY, "linkID"]
     earlier = Window.partitionBy(*link, "vehID").orderBy("enterTime", "leaveTime").rowsBetween(Window.unboundedPreceding, -1)
     stays = (
         counted_rows(trajectories, files)
         .where("leaveTime > enterTime")
+        .select(*link, "vehID", "enterTime", "leaveTime")
+        .repartition(*link)
         .withColumn("left", F.max("leaveTime").over(earlier))
         .withColumn("start", F.greatest("enterTime", "left"))
         .where("start < leaveTime")

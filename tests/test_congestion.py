@@ -2,7 +2,32 @@
 
 import datetime as dt
 
-from shelterscope.operators.congestion import peak_link_load
+from shelterscope.operators.congestion import peak_link_load, policy_bottlenecks
+
+
+LOG = "src_file string, vehID long, linkID long, seq long, enterTime long, leaveTime long"
+
+
+def tables(spark, rows):
+    names = sorted({r[0] for r in rows})
+    manifest = "src_file string, n_bytes long, written_at timestamp"
+    return spark.createDataFrame(rows, LOG), spark.createDataFrame([(f, 1, dt.datetime(2026, 1, 1)) for f in names], manifest)
+
+
+def test_link_loads_shuffle_the_rows_once(spark):
+    rows = [("simrun_1_2_trajectory.csv", v, 5, 0, v, v + 3) for v in range(9)]
+    plan = peak_link_load(*tables(spark, rows))._jdf.queryExecution().executedPlan().toString()
+    assert len([x for x in plan.splitlines() if "Exchange hashpartitioning" in x and "linkID" in x]) == 1
+
+
+def test_repeated_rows_lose_no_time_twice(spark):
+    f, g = "simrun_1_2_trajectory.csv", "simrun_2_2_trajectory.csv"
+    rows = [(f, 1, 5, 0, 0, 10), (f, 1, 5, 0, 0, 10), (g, 1, 5, 0, 0, 10), (g, 2, 5, 0, 0, 4)]
+    found = policy_bottlenecks(*tables(spark, rows))
+    assert [tuple(r) for r in found.collect()] == [(2, 1, 5, 3, 4, 12, 4.0)]
+    # Repeated rows are looked for after the shuffle, where a partition bounds the memory it takes.
+    plan = policy_bottlenecks(*tables(spark, rows))._jdf.queryExecution().executedPlan().toString()
+    assert not [x for x in plan.splitlines() if "Exchange hashpartitioning" in x and "vehID" in x]
 
 
 def test_peak_of_vehicles_on_a_link(spark):
