@@ -32,6 +32,8 @@ from pyspark.sql import functions as F
 
 # Characters of text whose words share one list; a longer text has a block of its own.
 BLOCK_CHARS = 6_000_000
+# Ids decoded at a time; Spark hands over thousands of texts at once, whatever their length.
+DECODED_IDS = 500_000
 # Below this code point, white space, case and letters are settled by the short rules in ``Splitter``.
 _SIMPLE = "\u0180"
 
@@ -257,6 +259,14 @@ def encode(
     )
 
 
+def _portions(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+    """Rows of a batch, some at a time: all but the last of them hold fewer than ``size`` ids."""
+    portion = batch.column("ids").offsets.to_numpy()[:-1] // size
+    cuts = [0, *(np.flatnonzero(np.diff(portion)) + 1).tolist(), batch.num_rows]
+    for start, end in zip(cuts[:-1], cuts[1:]):
+        yield batch.slice(start, end - start)
+
+
 def decode(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """``encoded`` with ``text``, the decoded ``ids``: their pieces in order, separated by spaces.
 
@@ -276,9 +286,12 @@ def decode(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = pa.array(shared.value, pa.string())
         for b in batches:
-            ids = b.column("ids")
-            joined = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, pieces.take(ids.values)), " ")
-            yield b.append_column("text", pc.if_else(ids.is_valid(), joined, None))
+            for some in _portions(b, DECODED_IDS):
+                ids = some.column("ids")
+                first, last = ids.offsets[0].as_py(), ids.offsets[-1].as_py()
+                used = pieces.take(ids.values.slice(first, last - first))
+                joined = pc.binary_join(pa.ListArray.from_arrays(pc.subtract(ids.offsets, first), used), " ")
+                yield some.append_column("text", pc.if_else(ids.is_valid(), joined, None))
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
     return encoded.mapInArrow(run, f"{schema}, text string")

@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -38,6 +39,17 @@ def test_encoding_and_decoding_equal_the_library(make_docs, monkeypatch):
         assert got[i].text == tokenizer.decode(ids, skip_special_tokens=False)
 
 
+def test_long_texts_are_decoded_in_portions(make_docs, monkeypatch):
+    ids = [[5] * 40, None, [], [7] * 3, [8] * 90, [9]]
+    rows = pa.RecordBatch.from_pydict({"ids": pa.array(ids, pa.list_(pa.int32()))}).slice(1)
+    portions = [p.column("ids").to_pylist() for p in bpe._portions(rows, 50)]
+    assert portions == [[None, [], [7] * 3, [8] * 90], [[9]]]
+
+    monkeypatch.setattr(bpe, "DECODED_IDS", 3)
+    got = {r.doc_id: r for r in bpe.decode(bpe.encode(make_docs(TEXTS).coalesce(1).cache())).collect()}
+    assert all(r.text == library().decode(r.ids, skip_special_tokens=False) for r in got.values()) and len(got) == len(TEXTS)
+
+
 def test_encoding_needs_no_unique_ids(make_docs):
     docs = make_docs([(None, "a b"), (None, "c"), (1, "d d"), (1, "e")]).cache()
     got = sorted(len(r.ids) for r in bpe.encode(docs, keep=("doc_id", "source")).collect())
