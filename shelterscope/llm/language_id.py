@@ -25,8 +25,8 @@ from .common import training_row
 
 # Runs of letters; longer ones are cut so that their probability stays within doubles.
 # Number signs such as \u00bd count as word characters but are no letters.
-_SIGNS = "".join(c for c in map(chr, range(0x110000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
-_WORD = re.compile(rf"[^\W\d_{re.escape(_SIGNS)}]{{1,32}}")
+_SIGNS = frozenset(c for c in map(chr, range(0x110000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+_WORD = re.compile(r"[^\W\d_]{1,32}")
 _START = "▁"  # marks the start of a word in the vocabulary
 _PLACES = 64  # more than a word has letters
 # Probability, in every language, of a letter that the vocabulary lacks.
@@ -56,7 +56,16 @@ def read_pieces(path: str | None = None) -> list[str]:
         with open(path, encoding="utf-8") as f:
             pieces = [p.replace("</w>", "") for p in json.load(f)["model"]["vocab"]]
     pieces = {p.lower() for p in pieces}
-    return sorted({_START} | {p for p in pieces if _WORD.fullmatch(p.removeprefix(_START))})
+    return sorted({_START} | {p for p in pieces if words_of(p.removeprefix(_START)) == [p.removeprefix(_START)]})
+
+
+def words_of(text: str | None) -> list[str]:
+    """Lowercase runs of letters; number signs part them."""
+    text = (text or "").lower()
+    # Taken out beforehand: a pattern that names every sign tries all of them at each character.
+    if not text.isascii() and not _SIGNS.isdisjoint(text):
+        text = "".join(" " if c in _SIGNS else c for c in text)
+    return _WORD.findall(text)
 
 
 @dataclass
@@ -160,7 +169,7 @@ def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for b in batches:
         counts: dict[str, Counter] = {}
         for text, lang in zip(b["text"], b["lang"]):
-            counts.setdefault(lang, Counter()).update(_WORD.findall(text.lower()))
+            counts.setdefault(lang, Counter()).update(words_of(text))
         yield pd.DataFrame([(w, x, n) for x, c in counts.items() for w, n in c.items()], columns=["word", "lang", "n"])
 
 
@@ -217,7 +226,7 @@ def _groups(texts, chars: int = 1_000_000) -> Iterator[list[list[str]]]:
     """Words of each text, some texts at a time."""
     group, size = [], 0
     for text in texts:
-        group.append(_WORD.findall((text or "").lower()))
+        group.append(words_of(text))
         size += len(text or "")
         if size > chars:
             yield group

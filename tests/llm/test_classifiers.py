@@ -1,5 +1,6 @@
 """Toxicity and language models: parts against plain Python, whole models on held-out rows."""
 
+import re
 import time
 import random
 from itertools import product
@@ -91,6 +92,17 @@ def test_number_signs_are_no_language(make_docs, prose):
     assert got == ["und", "und", "en", "und"]
 
 
+def test_words_are_found_about_as_fast_as_letters(prose):
+    assert language_id.words_of("Été½x ②ab Ⅷ" + "y" * 40) == ["été", "x", "ab", "y" * 32, "y" * 8]
+    assert language_id.words_of(None) == []
+    text = "é " + prose(200_000)
+    begun = time.perf_counter()
+    letters = re.findall(r"[^\W\d_]+", text.lower())
+    between = time.perf_counter()
+    assert language_id.words_of(text) == letters
+    assert time.perf_counter() - between < 5 * (between - begun)
+
+
 def test_rare_languages_stay_in_the_sample(make_docs, prose):
     docs = make_docs([prose(8) for _ in range(400)]).union(make_docs([(1000, "zzyx qwrp vvlk")], lang="xx"))
     model = language_id.train(docs, usable=lambda doc_id: F.lit(True), max_documents=20)
