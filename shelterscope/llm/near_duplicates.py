@@ -10,7 +10,9 @@ of the two texts decides.
 Among many copies of one text hardly any pair has to be compared: first, the
 texts of each signature are compared with one leader, the one whose signatures
 are shared most, which among edited copies is the text itself.  Then all pairs
-that share a signature and still stand in different groups are compared.
+that share a signature and still stand in different groups are compared, except
+those that can't match: runs that stand in no other text are never matched, and
+a copy edited a little too much has many of these.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ RUN = 5
 # Rows of links a task handles at least; fewer tasks write fewer small files.
 LINKS = 100_000
 LEADERS = 2  # comparisons with one leader, before those of all pairs left
+# Times the runs of single texts are counted; texts that leave turn runs of others into such runs.
+COUNTS = 3
 # Signatures of a text, and runs in each.  Two texts at a similarity of 0.8 share a signature with a
 # probability of 0.8 ** 5, so about 2 in 1,000 such pairs share none of them.
 SIGNATURES = 16
@@ -119,6 +123,43 @@ def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         )
 
 
+def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for b in batches:
+        for at in range(0, len(b), 500):
+            part = b.iloc[at : at + 500]
+            runs = [labelled(_codes(words)) for words in part["words"]]
+            doc_id = np.repeat(part["doc_id"].to_numpy(), list(map(len, runs)))
+            yield pd.DataFrame({"doc_id": doc_id, "run": np.concatenate(runs).view(np.int64)})
+
+
+def comparable(members: DataFrame, words: DataFrame, least: float) -> DataFrame:
+    """``members`` (doc_id, group_id, length, signature) that may match another group's text of their signature.
+
+    Adds ``longest``, the length that a text matched by this one can have at most:
+    of two texts of lengths a and b, at least (a + b) * least / (1 + least) runs
+    must match, and runs that no other text here has can't.
+    """
+    # Rows that repeat an id may have other texts, so nothing is taken off their lengths.
+    repeated = words.groupBy("doc_id").count().where("count > 1")
+    for _ in range(COUNTS):
+        texts = words.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+        by_run = texts.mapInPandas(_runs, "doc_id long, run long").groupBy("run")
+        alone = by_run.agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n")).where("n = 1")
+        own = alone.groupBy("doc_id").agg(F.count(F.lit(1)).alias("own")).join(repeated, "doc_id", "left_anti")
+        longest = (F.col("length") - F.coalesce("own", F.lit(0))) * ((1 + least) / least) - F.col("length") + _SLACK
+        members = members.drop("longest").join(own, "doc_id", "left").withColumn("longest", longest).drop("own")
+        partners = members.groupBy("signature").agg(
+            F.min("length").alias("least_length"),
+            F.max("longest").alias("most_length"),
+            F.min("group_id").alias("low"),
+            F.max("group_id").alias("high"),
+        ).where("low < high").drop("low", "high")
+        shortest = F.greatest("least_length", F.col("length") * least - _SLACK)
+        fitting = members.join(partners, "signature").where((shortest <= F.col("longest")) & (F.col("length") <= F.col("most_length")))
+        members = cut_lineage(fitting.drop("least_length", "most_length"))
+    return members
+
+
 def _verify(least: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -173,8 +214,10 @@ def _linked(signed: DataFrame, words: DataFrame, links: DataFrame, least: float)
             others, apart = split.select("signature", "x.*"), F.col("group_id") != F.col("other_group")
         else:
             members = cut_lineage(members.join(split.select("signature"), "signature", "left_semi"))
-            others = members.select("signature", *(F.col(a).alias(b) for a, b in other.items()))
+            members = comparable(members, words, least)
+            others = members.select("signature", F.col("longest").alias("other_longest"), *(F.col(a).alias(b) for a, b in other.items()))
             apart = F.col("group_id") < F.col("other_group")
+            alike &= (F.col("length") <= F.col("other_longest")) & (F.col("other_length") <= F.col("longest"))
         pairs = members.join(others, "signature").where(apart & alike).select("doc_id", "other").distinct()
         compared = pairs.join(words, "doc_id").join(
             words.select(F.col("doc_id").alias("other"), F.col("words").alias("other_words")), "other"

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,6 +58,20 @@ def test_near_copies_on_a_common_template(make_docs, prose):
     assert {r.doc_id: r.group_id for r in got} == expected
 
 
+def test_copies_edited_too_much_are_not_compared_in_pairs(spark, prose):
+    rng = random.Random(6)
+    base, pair = prose(300), prose(300)
+    texts = [edited(base, 15, rng) for _ in range(50)] + [pair, edited(pair, 3, rng)]
+    words = next(near_duplicates._read_words([pd.DataFrame({"doc_id": range(len(texts)), "text": texts})]))
+    members = [(i, i, 296, signature) for i in range(len(texts)) for signature in (1, 2)]
+    left = near_duplicates.comparable(
+        spark.createDataFrame(members, "doc_id long, group_id long, length int, signature long"),
+        spark.createDataFrame(words[["doc_id", "words"]], "doc_id long, words binary"),
+        0.8,
+    )
+    assert sorted((r.doc_id, r.signature) for r in left.collect()) == [(50, 1), (50, 2), (51, 1), (51, 2)]
+
+
 def test_near_duplicates_of_odd_rows(make_docs, prose):
     text = prose(100)
     docs = make_docs([(None, text), (None, None), (3, text), (3, text), (5, text), (6, None)]).withColumn("group_id", F.lit(0))
