@@ -114,13 +114,18 @@ def signatures(runs: np.ndarray) -> np.ndarray:
 def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for b in batches:
         runs = [labelled(_codes(words)) for words in b["words"]]
-        yield pd.DataFrame(
-            {
-                "doc_id": np.repeat(b["doc_id"].to_numpy(), SIGNATURES),
-                "length": np.repeat(list(map(len, runs)), SIGNATURES),
-                "signature": np.concatenate([signatures(r) for r in runs]).view(np.int64),
-            }
-        )
+        signed = [signatures(r).view(np.int64) for r in runs]
+        yield pd.DataFrame({"doc_id": b["doc_id"], "content": b["content"], "length": list(map(len, runs)), "signatures": signed})
+
+
+def signed_texts(texts: DataFrame, copies: DataFrame) -> DataFrame:
+    """A row (doc_id, length, signature) for every signature of ``texts`` without ``copies`` (doc_id, content).
+
+    Signatures are far smaller than texts, so copies leave after signing: the join for it moves no text.
+    """
+    signed = texts.mapInPandas(_sign, "doc_id long, content array<long>, length int, signatures array<long>")
+    own = signed.join(copies, ["doc_id", "content"], "left_anti")
+    return own.select("doc_id", "length", F.explode("signatures").alias("signature"))
 
 
 def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -247,14 +252,16 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
         copies = known.select("doc_id", "content").join(first, "content").where("doc_id <> first").distinct()
         copies = keep(copies.select(F.col("doc_id").alias("a"), F.col("first").alias("b"), "content"))
         again = copies.select(F.col("a").alias("doc_id"), "content")
-        words = known.join(again, ["doc_id", "content"], "left_anti").select("doc_id", "words")
 
-        signed = keep(words.mapInPandas(_sign, "doc_id long, length int, signature long"))
+        signed = keep(signed_texts(known, again))
         shared = keep(signed.groupBy("signature").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
         signed = keep(signed.join(shared, "signature"))
         company = keep(signed.groupBy("doc_id").agg(F.sum("n").alias("company")))
         signed = keep(signed.drop("n").join(company, "doc_id"))
-        words = keep(words.join(company, "doc_id", "left_semi"))
+        # Copies whose id another text has, too; hardly any, so they are sent to the texts.
+        again = keep(again.join(company, "doc_id", "left_semi"))
+        words = known.join(company, "doc_id", "left_semi").join(again, ["doc_id", "content"], "left_anti")
+        words = keep(words.select("doc_id", "words"))
         groups = _linked(signed, words, copies.select("a", "b"), least)
 
     groups = groups.withColumnRenamed("doc_id", "_id")

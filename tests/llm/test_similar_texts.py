@@ -72,6 +72,21 @@ def test_copies_edited_too_much_are_not_compared_in_pairs(spark, prose):
     assert sorted((r.doc_id, r.signature) for r in left.collect()) == [(50, 1), (50, 2), (51, 1), (51, 2)]
 
 
+def test_copies_leave_without_moving_texts(spark):
+    texts = spark.createDataFrame([], "doc_id long, content array<long>, words binary")
+    signed = near_duplicates.signed_texts(texts, texts.select("doc_id", "content"))
+    plan = signed._jdf.queryExecution().optimizedPlan().toString()
+    # A plan lists what is done last first: the join reads signatures, not words.
+    assert 0 <= plan.index("Join LeftAnti") < plan.index("MapInPandas")
+
+
+def test_near_duplicates_of_an_id_with_two_texts(make_docs, prose):
+    first, second = prose(200), prose(200)
+    docs = make_docs([(1, first), (5, first), (5, second), (7, edited(second, 2, random.Random(7))), (9, prose(200))])
+    got = near_duplicates.near_duplicates(docs).collect()
+    assert {r.doc_id: r.group_id for r in got} == {1: 1, 5: 1, 7: 1, 9: 9}
+
+
 def test_near_duplicates_of_odd_rows(make_docs, prose):
     text = prose(100)
     docs = make_docs([(None, text), (None, None), (3, text), (3, text), (5, text), (6, None)]).withColumn("group_id", F.lit(0))
