metrics_from_logs: parse the log lines once for rows and problems

Symptom: metrics_from_logs read and split every log line six times for one metrics table.
Evidence: six text scans of 14.2 million lines each: headers were worked out again for each use, and unreadable logs were looked for by parsing all lines anew. 110.9 million rows read, 3884 CPU seconds per GB of input.
Fix: the headers, a row per log, are kept after the first pass. The second pass parses the lines into a table, and unreadable logs are found there by its NULL cells.
Effect: at 1 GB of input CPU 4768 -> 2596 s, shuffle 2.95 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 20.30 -> 7.78 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 25912 -> 11466 s, shuffle 18.49 -> 18.48 GB, spill 0.20 -> 0.20 GB, read 126.33 -> 48.45 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 4714 -> 2190 s, shuffle 2.89 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 20.30 -> 7.77 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import broadcast_if_small, cut_lineage, stored
-from ..sources.logs import log_catalog, name_below, read_trajectory_logs
+from ..session import broadcast_if_small, cut_lineage
+from ..sources.logs import log_catalog, read_trajectory_logs
 from ..sources.runs import KEY, run_catalog
 from .arrivals import healthy_vehicles
 
@@ -131,10 +131,8 @@ def metrics_from_logs(root: str, files: DataFrame, edges: DataFrame, states: Dat
     reason as ``error``; it stops no other log.
     """
     spark = files.sparkSession
-    rows, problems = read_trajectory_logs(spark, root, "*_trajectory.csv")
-    name = name_below("src_file", root)
-    catalog = cut_lineage(log_catalog(spark, root, files, problems.withColumn("src_file", name)))
-    rows = stored(rows.withColumn("src_file", name))
+    rows, problems = read_trajectory_logs(spark, root, "*_trajectory.csv", below_root=True)
+    catalog = cut_lineage(log_catalog(spark, root, files, problems))
     outcomes = scenario_outcomes(healthy_vehicles(rows, files, edges, catalog))
     return assemble_metrics(scenario_grid(states, policies), catalog, outcomes)
 

@@ -13,10 +13,13 @@ makes its run a failed one (``log_catalog``), and the other logs go on.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import broadcast_if_small
+from ..session import broadcast_if_small, cut_lineage, stored
 from .runs import KEY, LOG_COLUMNS, counted_files
 
 BOM = "\ufeff"
@@ -45,9 +48,15 @@ def read_log_manifest(spark: SparkSession, root: str, glob: str = "*") -> DataFr
     )
 
 
-def read_trajectory_logs(spark: SparkSession, root: str, glob: str = "*.csv") -> tuple[DataFrame, DataFrame]:
+def read_trajectory_logs(
+    spark: SparkSession, root: str, glob: str = "*.csv", below_root: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Rows (src_file, vehID, linkID, seq, enterTime, leaveTime) and per-file parse problems.
 
+    ``src_file`` is a file's full path, or with ``below_root`` its path below ``root``.
+    The logs are read twice: for their headers, and to parse the lines into a
+    table in the shared checkpoint folder.  Rows and problems both come from there.
+
     Lines may hold any number of cells.  A cell that holds no whole number is
     NULL in the rows; a file with such cells is listed in the problems table
     (src_file, reason).  A file whose header lacks one of the five columns, or
@@ -71,17 +80,18 @@ def read_trajectory_logs(spark: SparkSession, root: str, glob: str = "*.csv") ->
         *[F.max(F.when(is_header, F.array_position("cells", c))).alias(f"p_{c}") for c in LOG_COLUMNS]
     )
     missing = F.concat_ws(", ", *[F.when(F.coalesce(F.col(f"p_{c}"), F.lit(0)) == 0, F.lit(c)) for c in LOG_COLUMNS])
-    headers = headers.withColumn("missing", missing)
+    name = name_below("src_file", root) if below_root else F.col("src_file")
+    headers = cut_lineage(headers.withColumns({"missing": missing, "name": name}))
     header_ok = broadcast_if_small(headers.where(F.col("missing") == "").drop("missing"))
     data = lines.where(~is_header).join(header_ok, "src_file")
     picked = {c: F.get("cells", F.col(f"p_{c}").cast("int") - 1) for c in LOG_COLUMNS}
     whole = {c: F.when(picked[c].rlike(r"^[+-]?\d+$"), picked[c].try_cast("bigint")) for c in LOG_COLUMNS}
-    rows = data.select("src_file", *[whole[c].alias(c) for c in LOG_COLUMNS])
-    unreadable = rows.where(F.greatest(*[F.col(c).isNull() for c in LOG_COLUMNS])).groupBy("src_file").agg(
+    rows = stored(data.select(F.col("name").alias("src_file"), *[whole[c].alias(c) for c in LOG_COLUMNS]))
+    unreadable = rows.where(reduce(or_, [F.col(c).isNull() for c in LOG_COLUMNS])).groupBy("src_file").agg(
         F.format_string("%d rows with a value that is no whole number", F.count(F.lit(1))).alias("reason")
     )
     no_columns = headers.where(F.col("missing") != "").select(
-        "src_file", F.concat(F.lit("header lacks columns: "), F.col("missing")).alias("reason")
+        F.col("name").alias("src_file"), F.concat(F.lit("header lacks columns: "), F.col("missing")).alias("reason")
     )
     return rows, unreadable.unionByName(no_columns)
 

@@ -67,6 +67,26 @@ def test_logs_of_any_width_and_without_header(spark):
     assert set(reasons) == {"simrun_1_1", "simrun_1_2"} and "vehID" in reasons["simrun_1_1"]
 
 
+def test_lines_are_parsed_once_for_rows_and_problems(spark):
+    root = tempfile.mkdtemp(prefix="logs-") + "/sim out"
+    head = "vehID,linkID,seq,enterTime,leaveTime\n"
+    # Made-up logs: a repeated row, an empty cell, no columns at all.
+    _write(f"{root}/a/simrun_1_0_trajectory.csv", head + "1,2,3,4,5\n1,2,3,4,5\n")
+    _write(f"{root}/a/simrun_1_1_trajectory.csv", head + "1,2,3,,5\n1,2,3,4,5\n")
+    _write(f"{root}/simrun_1_2_trajectory.csv", "1,2,3,4,5\n")
+    rows, problems = read_trajectory_logs(spark, root, below_root=True)
+    assert not [f for f in rows.inputFiles() + problems.inputFiles() if f.endswith(".csv")]
+    assert sorted((r.src_file, r.enterTime or 0) for r in rows.collect()) == [
+        ("a/simrun_1_0_trajectory.csv", 4), ("a/simrun_1_0_trajectory.csv", 4),
+        ("a/simrun_1_1_trajectory.csv", 0), ("a/simrun_1_1_trajectory.csv", 4),
+    ]
+    reasons = {r.src_file: r.reason for r in problems.collect()}
+    assert reasons == {
+        "a/simrun_1_1_trajectory.csv": "1 rows with a value that is no whole number",
+        "simrun_1_2_trajectory.csv": "header lacks columns: vehID, linkID, seq, enterTime, leaveTime",
+    }
+
+
 def test_metrics_from_four_kinds_of_log(spark):
     root = tempfile.mkdtemp(prefix="logs-") + "/sim out"
     head = "vehID,linkID,seq,enterTime,leaveTime\n"
