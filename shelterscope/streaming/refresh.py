stream_scenario_metrics: store streamed rows as they come in, without a sort

Symptom: stream_scenario_metrics spilled to disk while it stored a batch's rows, 959 MB for 353 MB of input (57 million rows, 4 cores, 4 GB).
Evidence: all spill was in the stage that writes a folder per scenario. Spark sorts all rows of a task for that, with their file names, up to 738 MB in a task; each row's file name was also parsed for its scenario.
Fix: rows are stored in the order they came in, without the scenario's ids. A refresh of some scenarios filters by their file names instead, so that Parquet skips row groups without them; with more than ten names it skips by their range, which is coarser than a folder per scenario. Batches stored by scenario before are still read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 996 -> 1046 s, shuffle 0.60 -> 0.60 GB, spill 2.10 -> 0.00 GB, read 4.51 -> 4.15 GB, longest task 31 -> 32 s, peak JVM execution memory of a task 839 -> 235 MB; at 6 GB of input CPU 7654 -> 4697 s, shuffle 3.87 -> 3.88 GB, spill 13.08 -> 0.05 GB, read 27.92 -> 25.24 GB, longest task 51 -> 30 s, peak JVM execution memory of a task 1074 -> 336 MB; with hot keys, at 1 GB of input CPU 1591 -> 547 s, shuffle 0.61 -> 0.61 GB, spill 2.01 -> 0.00 GB, read 4.58 -> 4.22 GB, longest task 53 -> 15 s, peak JVM execution memory of a task 839 -> 269 MB.

@@ -31,6 +31,8 @@ from ..sources.runs import KEY, counted_files, keyed_files
 
 # Up to this many changed scenarios are turned into literal partition filters.
 MAX_PRUNING_KEYS = 10_000
+# Up to this many file names of changed scenarios are turned into a literal filter.
+MAX_PRUNING_FILES = 1_000
 
 
 @dataclass
@@ -88,7 +90,8 @@ def refresh_metrics(
 
     When ``trajectories`` carries state_id and policy_id columns (rows stored
     partitioned by the key parsed from their file name), only the changed
-    scenarios' rows are read.
+    scenarios' rows are read.  Otherwise row groups are skipped whose file names
+    show that they hold no rows of a few changed scenarios.
     """
     spark = files.sparkSession
     v = current_version(spark, state_path)
@@ -127,6 +130,9 @@ def refresh_metrics(
             )
         trajectories = trajectories.join(changed_b, KEY, "left_semi").drop(*KEY)
     kf = keyed_files(files).join(changed_b, KEY, "left_semi").select("src_file", "n_bytes", "written_at")
+    if v > 0 and n_changed <= MAX_PRUNING_FILES and not set(KEY) <= set(trajectories.columns):
+        names = [r.src_file for r in counted_files(kf).select("src_file").collect()]
+        trajectories = trajectories.where(F.col("src_file").isin(names))
     fresh = scenario_metrics(trajectories, kf, edges, states, policies).join(changed_b, KEY, "left_semi")
     if stored is None:
         merged = fresh

@@ -52,21 +52,21 @@ def run_metrics_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         b = batch.persist()
-        s, p = run_key("src_file")
-        # Rows are stored by the scenario key in their file name, so a refresh
-        # reads only the partitions of the scenarios it recomputes.
-        b.where("kind = 'rows'").select(*row_cols, s.alias("state_id"), p.alias("policy_id")).write.mode(
-            "overwrite"
-        ).partitionBy("state_id", "policy_id").parquet(f"{state_path}/bronze/rows/batch={batch_id}")
+        rows = b.where("kind = 'rows'")
+        # Rows are stored in the order they came in: a folder per scenario would have every task sort all
+        # of its rows.  A refresh skips parts without the files it recomputes by their src_file statistics.
+        rows.select(*row_cols).write.mode("overwrite").parquet(f"{state_path}/bronze/rows/batch={batch_id}")
         b.where("kind = 'file'").select(*file_cols).write.mode("overwrite").parquet(
             f"{state_path}/bronze/files/batch={batch_id}"
         )
-        touched = b.where("kind = 'rows'").select(s.alias("state_id"), p.alias("policy_id")).where(
+        s, p = run_key("src_file")
+        touched = rows.select("src_file").distinct().select(s.alias("state_id"), p.alias("policy_id")).where(
             F.col("state_id").isNotNull()
         ).distinct()
         # Declared schemas, as either kind may arrive before there is anything of the other.
-        keyed_rows = spark.read.schema(f"{_ddl('trajectories')}, state_id bigint, policy_id bigint")
-        all_rows = keyed_rows.parquet(f"{state_path}/bronze/rows").select(*row_cols, "state_id", "policy_id")
+        # Batches stored in a folder per scenario, as older versions did, are read along with the others.
+        every_file = spark.read.schema(_ddl("trajectories")).option("recursiveFileLookup", "true")
+        all_rows = every_file.parquet(f"{state_path}/bronze/rows")
         all_files = spark.read.schema(_ddl("trajectory_files")).parquet(f"{state_path}/bronze/files").select(*file_cols)
         refresh_metrics(f"{state_path}/gold", all_rows, all_files, edges, states, policies, touched)
         b.unpersist()

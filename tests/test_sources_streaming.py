@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shelterscope.functions.keys import run_key
 from shelterscope.operators import validation
 from shelterscope.operators.scenario import metrics_from_logs, scenario_metrics
 from shelterscope.sources.logs import NoLogsError, read_log_manifest, read_trajectory_logs
@@ -179,6 +180,29 @@ def test_stream_in_several_batches_equals_batch_metrics(spark):
     assert current_version(spark, f"{state}/gold") >= 2
 
 
+def test_stream_stores_rows_unsorted_and_reads_folders_per_scenario(spark):
+    folder = data_dir("sf0.001")
+    names = ["trajectories", "trajectory_files", "shelter_edges", "demand_states", "shelter_policies"]
+    traj, files, *others = (read_table(spark, folder, t) for t in names)
+    src, state = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="stream-state-")
+    run = lambda: run_metrics_stream(
+        spark, f"{src}/rows/*/*.parquet", f"{src}/files/*.parquet", *others, state, f"{state}/_checkpoint"
+    )
+    files.coalesce(1).write.parquet(f"{src}/files")
+    traj.where("vehID % 2 = 0").coalesce(1).write.parquet(f"{src}/rows/1")
+    run()
+    first = f"{state}/bronze/rows/batch=0"
+    assert not [d for d in os.listdir(first) if os.path.isdir(f"{first}/{d}")]
+    # The first batch as older versions stored it; names without a scenario are in a folder of their own.
+    state_id, policy_id = run_key("src_file")
+    keyed = traj.where("vehID % 2 = 0").withColumns({"state_id": state_id, "policy_id": policy_id})
+    keyed.write.mode("overwrite").partitionBy("state_id", "policy_id").parquet(first)
+    traj.where("vehID % 2 = 1").coalesce(1).write.parquet(f"{src}/rows/2")
+    run()
+    expected = scenario_metrics(traj, files, *others)
+    assert normalized(streamed_metrics(spark, state).collect()) == normalized(expected.collect())
+
+
 def test_refresh_follows_late_rows_edges_and_fleet_sizes(spark):
     folder = data_dir("sf0.001")
     names = ["trajectories", "trajectory_files", "shelter_edges", "demand_states", "shelter_policies"]
