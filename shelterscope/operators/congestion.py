peak_link_load: sum up link loads in the order of seconds, without a table of all seconds

Symptom: peak_link_load spilled to disk while it counted the vehicles on each link: 635 MB for 14 million log rows (4 cores, 4 GB).
Evidence: the stage behind the shuffle held two sorts and, between them, a hash table with nearly every second at which a vehicle enters or leaves a link: 721 MB in the largest task.
Fix: the hash table is gone. The window that adds up the changes already takes all changes of a second together.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 948 -> 957 s, shuffle 2.14 -> 2.14 GB, spill 0.41 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 2517 -> 571 MB; at 6 GB of input CPU 4982 -> 4238 s, shuffle 13.32 -> 13.20 GB, spill 4.23 -> 0.00 GB, read 4.39 -> 4.40 GB, longest task 37 -> 11 s, peak JVM execution memory of a task 2617 -> 571 MB; with hot keys, at 1 GB of input CPU 938 -> 896 s, shuffle 2.02 -> 2.02 GB, spill 0.30 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 27 -> 11 s, peak JVM execution memory of a task 2181 -> 571 MB.

@@ -132,10 +132,11 @@ def peak_link_load(trajectories: DataFrame, files: DataFrame) -> DataFrame:
     )
     change = lambda second, by, new: F.struct(F.col(second).alias("second"), F.lit(by).alias("by"), new.alias("new"))
     changes = F.inline(F.array(change("start", 1, F.col("left").isNull().cast("int")), change("leaveTime", -1, F.lit(0))))
-    by_second = stays.select(*link, changes).groupBy(*link, "second").agg(F.sum("by").alias("by"), F.sum("new").alias("new"))
-    load = F.sum("by").over(Window.partitionBy(*link).orderBy("second"))
+    # The frame ends with the last change of the same second, so each change sees the load after all of them.
+    by_second = Window.partitionBy(*link).orderBy("second").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        by_second.withColumn("load", load)
+        stays.select(*link, changes)
+        .withColumn("load", F.sum("by").over(by_second))
         .groupBy(*link)
         .agg(F.max(F.struct("load", (-F.col("second")).alias("before"))).alias("peak"), F.sum("new").alias("n_vehicles"))
         .select(*link, F.col("peak.load").alias("peak_vehicles"), (-F.col("peak.before")).alias("peak_at"), "n_vehicles")

@@ -41,3 +41,17 @@ def test_peak_of_vehicles_on_a_link(spark):
     traj = spark.createDataFrame(rows, "src_file string, vehID long, linkID long, seq long, enterTime long, leaveTime long")
     files = spark.createDataFrame([(f, 1, dt.datetime(2026, 1, 1))], "src_file string, n_bytes long, written_at timestamp")
     assert [tuple(r) for r in peak_link_load(traj, files).collect()] == [(1, 2, 5, 2, 15, 4)]
+
+
+def test_link_loads_without_ids_and_at_shared_seconds(spark):
+    f = "simrun_1_2_trajectory.csv"
+    rows = [
+        (f, 1, None, 0, 0, 5), (f, None, None, 0, 2, 6), (f, None, None, 0, 2, 6),  # vehicles without a number count as one
+        (f, 1, 7, 0, 0, 4), (f, 2, 7, 0, 0, 4), (f, 3, 7, 0, 4, 9), (f, 4, 7, 0, 4, 9),  # two leave as two enter
+    ]
+    found = peak_link_load(*tables(spark, rows))
+    assert {tuple(r) for r in found.collect()} == {(1, 2, None, 2, 2, 2), (1, 2, 7, 2, 0, 4)}
+    # Changes are summed up in the order of seconds alone, with no table of all seconds in memory.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not [x for x in plan.splitlines() if "HashAggregate(keys=" in x and "second" in x.partition("functions=")[0]]
+    assert peak_link_load(*tables(spark, rows[:1])).where("linkID > 0").count() == 0
