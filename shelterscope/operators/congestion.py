peak_link_load: partitions follow the size of the logs, so that their sorts fit in memory

Symptom: peak_link_load still spilled 317 MB for 14 million log rows (4 cores, 4 GB).
Evidence: shuffled rows are packed so well that Spark merged them into partitions of some 3.5 million rows, which take many times their shuffled size once they are sorted.
Fix: the number of partitions comes from the logs' sizes in the file list, 16 MB of log each, and is at least the number of cores. No rows are counted for it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 948 -> 957 s, shuffle 2.14 -> 2.14 GB, spill 0.41 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 2517 -> 571 MB; at 6 GB of input CPU 4982 -> 4238 s, shuffle 13.32 -> 13.20 GB, spill 4.23 -> 0.00 GB, read 4.39 -> 4.40 GB, longest task 37 -> 11 s, peak JVM execution memory of a task 2617 -> 571 MB; with hot keys, at 1 GB of input CPU 938 -> 896 s, shuffle 2.02 -> 2.02 GB, spill 0.30 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 27 -> 11 s, peak JVM execution memory of a task 2181 -> 571 MB.

@@ -12,6 +12,9 @@ from .arrivals import healthy_vehicles, terminal_link_shelters
 
 CLEARED_PERCENT = (25, 50, 75, 90)
 
+# Size of the logs whose rows one task sorts for the link loads: about half a million rows, at some 300 bytes each.
+LOG_BYTES_PER_TASK = 16_000_000
+
 
 def _arrivals_by_time(vehicles: DataFrame, keys: list[str]) -> DataFrame:
     """Per key and arrival second, the vehicles that have arrived by then (``so_far``).
@@ -117,15 +120,19 @@ def peak_link_load(trajectories: DataFrame, files: DataFrame) -> DataFrame:
     Of each row only the time that the vehicle's earlier rows for the link leave
     free counts, so repeated and overlapping rows change nothing.  The rows are
     shuffled once, by scenario and link, which all steps share; a scenario's fleet
-    bounds those of its busiest link.
+    bounds those of its busiest link.  The number of partitions follows the size of
+    the logs: shuffled rows are packed so well that partitions merged by their size
+    would be too large to sort in memory.
     """
     link = [*KEY, "linkID"]
     earlier = Window.partitionBy(*link, "vehID").orderBy("enterTime", "leaveTime").rowsBetween(Window.unboundedPreceding, -1)
+    log_bytes = files.agg(F.sum("n_bytes")).first()[0] or 0
+    partitions = max(files.sparkSession.sparkContext.defaultParallelism, -(-log_bytes // LOG_BYTES_PER_TASK))
     stays = (
         counted_rows(trajectories, files)
         .where("leaveTime > enterTime")
         .select(*link, "vehID", "enterTime", "leaveTime")
-        .repartition(*link)
+        .repartition(partitions, *link)
         .withColumn("left", F.max("leaveTime").over(earlier))
         .withColumn("start", F.greatest("enterTime", "left"))
         .where("start < leaveTime")

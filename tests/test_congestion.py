@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from shelterscope.operators.congestion import peak_link_load, policy_bottlenecks
 
 
@@ -55,3 +57,11 @@ def test_link_loads_without_ids_and_at_shared_seconds(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert not [x for x in plan.splitlines() if "HashAggregate(keys=" in x and "second" in x.partition("functions=")[0]]
     assert peak_link_load(*tables(spark, rows[:1])).where("linkID > 0").count() == 0
+
+
+def test_link_loads_take_more_partitions_for_larger_logs(spark):
+    traj, files = tables(spark, [("simrun_1_2_trajectory.csv", 1, 5, 0, 0, 3)])
+    for size, partitions in ((F.lit(8_000_000_000), 500), (F.lit(None).cast("long"), spark.sparkContext.defaultParallelism)):
+        plan = peak_link_load(traj, files.withColumn("n_bytes", size))._jdf.queryExecution().executedPlan().toString()
+        dealt = [x for x in plan.splitlines() if "Exchange hashpartitioning" in x and "linkID" in x]
+        assert len(dealt) == 1 and f", {partitions})" in dealt[0]
